@@ -29,7 +29,9 @@ PAPERS_SCHEMA = (
     "updated timestamp, authors array<string>, categories array<string>, primary_category string"
 )
 
-NEWEST_FIRST = [F.col("published").desc_nulls_last(), F.col("paper_id").asc()]
+def newest_first():
+    """The feed's order: published descending with nulls last, then paper_id ascending."""
+    return [F.col("published").desc_nulls_last(), F.col("paper_id").asc()]
 
 
 # Names of the raw entry fields in feed_entries (the page's own category keeps its name).
@@ -176,8 +178,8 @@ def _ranked_top(papers: DataFrame, n: int, cols) -> DataFrame:
     ``orderBy().limit(n)`` plans as a top-k (TakeOrderedAndProject): each task keeps
     its n best rows and only those meet in one task, so nothing sorts the whole table.
     """
-    top = papers.orderBy(*NEWEST_FIRST).limit(n)
-    rank = F.row_number().over(Window.orderBy(*NEWEST_FIRST)).cast("int")
+    top = papers.orderBy(*newest_first()).limit(n)
+    rank = F.row_number().over(Window.orderBy(*newest_first())).cast("int")
     return top.select(rank.alias("rank"), *cols)
 
 
@@ -199,8 +201,8 @@ def papers_page(papers: DataFrame, start: int = 0, size: int = 100) -> DataFrame
     if start < 0 or size < 0:
         raise ValueError("start and size must not be negative")
     narrow = papers.select("paper_id", "published", "title")
-    top = narrow.orderBy(*NEWEST_FIRST).limit(start + size)
-    pos = (F.row_number().over(Window.orderBy(*NEWEST_FIRST)) - 1).cast("bigint")
+    top = narrow.orderBy(*newest_first()).limit(start + size)
+    pos = (F.row_number().over(Window.orderBy(*newest_first())) - 1).cast("bigint")
     return top.select(pos.alias("position"), "paper_id", "published", "title").where(
         F.col("position") >= start
     )
@@ -229,7 +231,7 @@ def latest_papers_per_category(papers: DataFrame, n: int = 1000) -> DataFrame:
     exploded = papers.select(
         F.explode(F.array_distinct("categories")).alias("category"), "paper_id", "published"
     )
-    w = Window.partitionBy("category").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("category").orderBy(*newest_first())
     return (
         exploded.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= n)
