@@ -20,6 +20,10 @@ WS_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 WS_RUN = WS_CLASS + "+"
+# The same runs, except one that is already a single plain space: a run that starts
+# with another whitespace character, or a space followed by more whitespace.
+# Replacing only these gives the same text with far fewer matches.
+WS_RUN_TO_FIX = "[" + WS_CLASS[1:-1] + "&&[^ ]]" + WS_CLASS + "*| " + WS_CLASS + "+"
 # One word: a run of anything but those code points.
 WORD_RUN = "[^" + WS_CLASS[1:-1] + "]+"
 
@@ -34,7 +38,7 @@ def clean_text(c) -> Column:
     The replacement runs first: afterwards every run is a single space, which is
     the only character ``trim`` removes.
     """
-    return F.trim(F.regexp_replace(F.coalesce(_col(c), F.lit("")), WS_RUN, " "))
+    return F.trim(F.regexp_replace(F.coalesce(_col(c), F.lit("")), WS_RUN_TO_FIX, " "))
 
 
 def word_count(c) -> Column:

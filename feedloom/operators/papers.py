@@ -57,9 +57,13 @@ def feed_entries(pages: DataFrame, fields=None) -> DataFrame:
     parsed = parse_pages(
         pages.select("page_id", "category", "start", "fetched_at", "status", "body"), fields=fields
     )
+    # Unusable pages have null entries. The outer explode and a filter on the generated
+    # position keep every filter above the parse: a filter on the parsed columns (or the
+    # one Spark infers for an inner explode) would be pushed below the repartition that
+    # spreads the pages and evaluate from_xml a second time in the scan tasks.
     return (
-        parsed.where("usable")
-        .select("page_id", "category", "start", "fetched_at", F.posexplode("entries").alias("position", "e"))
+        parsed.select("page_id", "category", "start", "fetched_at", F.posexplode_outer("entries").alias("position", "e"))
+        .where(F.col("position").isNotNull())
         .select(
             "page_id",
             "category",

@@ -22,33 +22,36 @@ WATERMARK_DELAY = "10 minutes"
 LATE_AFTER_MICROS = 15 * 60 * 1_000_000
 
 
-def parse_event(payload: Column) -> Column:
-    """One event payload as ``struct<delta, finish_reason, done, error, model>``.
+def parse_payload(payload: Column) -> Column:
+    """``struct<payload, j>``: an event payload beside its JSON parse (null for ``[DONE]``).
 
-    ``[DONE]`` gives done and nulls; otherwise the payload is JSON, and a payload
-    that does not parse reports ``invalid_json`` as its error.
+    The parse is kept in a column of its own so that every field below reads the
+    one parse: inside conditional branches and lambdas Spark does not share a
+    repeated ``from_json`` between its uses.
     """
-    j = F.from_json(payload, STREAM_EVENT_SCHEMA, JSON_OPTIONS)
-    is_done = payload == F.lit(DONE)
+    return F.struct(
+        payload.alias("payload"),
+        F.when(payload != F.lit(DONE), F.from_json(payload, STREAM_EVENT_SCHEMA, JSON_OPTIONS)).alias("j"),
+    )
+
+
+def event_fields(parsed: Column) -> Column:
+    """One event as ``struct<delta, finish_reason, done, error, model>`` from ``parse_payload``'s struct.
+
+    ``[DONE]`` gives done and nulls; a JSON payload that does not parse reports
+    ``invalid_json`` as its error.
+    """
+    j = parsed["j"]
+    is_done = parsed["payload"] == F.lit(DONE)
     first = F.get(j["choices"], 0)
-    bad = j["_corrupt_record"].isNotNull() | j.isNull()
-    return F.when(
-        is_done,
-        F.struct(
-            F.lit(None).cast("string").alias("delta"),
-            F.lit(None).cast("string").alias("finish_reason"),
-            F.lit(True).alias("done"),
-            F.lit(None).cast("string").alias("error"),
-            F.lit(None).cast("string").alias("model"),
-        ),
-    ).otherwise(
-        F.struct(
-            F.when(~bad, first["delta"]["content"]).alias("delta"),
-            F.when(~bad, first["finish_reason"]).alias("finish_reason"),
-            F.lit(False).alias("done"),
-            F.when(bad, F.lit("invalid_json")).otherwise(j["error"]["message"]).alias("error"),
-            F.when(~bad, j["model"]).alias("model"),
-        )
+    bad = ~is_done & (j.isNull() | j["_corrupt_record"].isNotNull())
+    good = ~is_done & ~bad
+    return F.struct(
+        F.when(good, first["delta"]["content"]).alias("delta"),
+        F.when(good, first["finish_reason"]).alias("finish_reason"),
+        is_done.alias("done"),
+        F.when(bad, F.lit("invalid_json")).when(good, j["error"]["message"]).alias("error"),
+        F.when(good, j["model"]).alias("model"),
     )
 
 
@@ -61,8 +64,8 @@ def body_events(body: Column) -> Column:
     """
     lines = F.transform(F.split(body, "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
     data = F.filter(lines, lambda l: l.startswith("data:"))
-    payloads = F.transform(data, lambda l: F.regexp_replace(l, "^data: ?", ""))
-    return F.transform(payloads, parse_event)
+    parsed = F.transform(data, lambda l: parse_payload(F.regexp_replace(l, "^data: ?", "")))
+    return F.transform(parsed, event_fields)
 
 
 def _parsable_bodies(bodies: DataFrame) -> Column:
@@ -120,8 +123,12 @@ def streamed_chat_inference(bodies: DataFrame) -> DataFrame:
 def chunk_events(chunks: DataFrame) -> DataFrame:
     """The chunk log with each payload parsed, plus its lag in microseconds and a late flag."""
     lag = F.unix_micros("ingested_at") - F.unix_micros("ts")
-    return chunks.withColumn("ev", parse_event(F.col("payload"))).withColumn("lag_us", lag).withColumn(
-        "late", F.col("lag_us") > LATE_AFTER_MICROS
+    return (
+        chunks.withColumn("_parsed", parse_payload(F.col("payload")))
+        .withColumn("ev", event_fields(F.col("_parsed")))
+        .drop("_parsed")
+        .withColumn("lag_us", lag)
+        .withColumn("late", F.col("lag_us") > LATE_AFTER_MICROS)
     )
 
 
