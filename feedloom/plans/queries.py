@@ -255,7 +255,9 @@ def stream_body_events(spark, root):
 
 
 def streamed_chat_inference(spark, root):
-    return R.streamed_chat_inference(_t(spark, root, "stream_bodies")).drop("status")
+    return R.streamed_chat_inference(_t(spark, root, "stream_bodies")).select(
+        "response_id", "job_id", "text", "finish_reason", "n_events", "done", "complete", "error"
+    )
 
 
 def chunk_assemble_batch(spark, root):
