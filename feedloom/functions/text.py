@@ -44,3 +44,10 @@ def clean_text(c) -> Column:
 def word_count(c) -> Column:
     """Number of whitespace-separated words; null counts as 0 words."""
     return F.regexp_count(F.coalesce(_col(c), F.lit("")), F.lit(WORD_RUN)).cast("long")
+
+
+def normalize_whitespace(df, cols):
+    """``df`` with each column of ``cols`` cleaned by :func:`clean_text`, in place."""
+    for c in ([cols] if isinstance(cols, str) else cols):
+        df = df.withColumn(c, clean_text(c))
+    return df

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import clean_text, seconds_between, utc_date, word_count
@@ -24,27 +24,43 @@ def clean_turn_text(turns: DataFrame) -> DataFrame:
     return turns.select("thread_id", "turn", "role", clean_text("content").alias("clean"))
 
 
-def thread_messages(turns: DataFrame) -> DataFrame:
-    """Each thread's turns as an ordered ``messages`` array.
+def chat_messages(turns: DataFrame, key: str = "thread_id", order=("turn", "sent_at", "role", "content")) -> DataFrame:
+    """Collect ``(role, content)`` rows into one ordered ``messages`` array per ``key``.
 
-    Exact repeated rows count once (a set of whole rows per thread). Turns are
-    ordered by turn, sent_at, role, then content with null first, which is the
-    natural ordering of the row struct. ``roles_ok`` checks that, after one
-    optional leading system turn, roles alternate user, assistant from user.
+    Rows equal in ``key``, ``order``, role and content count once. The sort is the
+    natural ordering of the struct of the ``order`` columns (nulls first).
     """
-    row = F.struct("turn", "sent_at", "role", "content")
-    grouped = turns.groupBy("thread_id").agg(F.array_sort(F.collect_set(row)).alias("rows"))
+    fields = list(dict.fromkeys(list(order) + ["role", "content"]))
+    row = F.struct(*fields)
+    grouped = turns.groupBy(key).agg(F.array_sort(F.collect_set(row)).alias("rows"))
     messages = F.transform("rows", lambda r: F.struct(r["role"].alias("role"), r["content"].alias("content")))
-    roles = F.transform("messages", lambda m: m["role"])
-    body = F.when(F.try_element_at(roles, F.lit(1)) == "system", F.slice(roles, 2, F.greatest(F.size(roles) - 1, F.lit(0)))).otherwise(roles)
-    alternate = F.forall(
+    return grouped.select(key, messages.alias("messages"))
+
+
+def roles_alternate(messages="messages") -> Column:
+    """True when, after one optional leading system turn, roles alternate user, assistant from user."""
+    roles = F.transform(messages, lambda m: m["role"])
+    body = F.when(
+        F.try_element_at(roles, F.lit(1)) == "system", F.slice(roles, 2, F.greatest(F.size(roles) - 1, F.lit(0)))
+    ).otherwise(roles)
+    return F.forall(
         F.transform(body, lambda r, i: F.struct(r.alias("r"), i.alias("i"))),
         lambda x: x["r"] == F.when(x["i"] % 2 == 0, F.lit("user")).otherwise(F.lit("assistant")),
     )
+
+
+def thread_messages(turns: DataFrame) -> DataFrame:
+    """Each thread's turns as an ordered ``messages`` array.
+
+    Exact repeated rows count once (a set of whole rows per thread). Turns are
+    ordered by turn, sent_at, role, then content with null first. ``roles_ok``
+    checks that, after one optional leading system turn, roles alternate user,
+    assistant from user.
+    """
     return (
-        grouped.select("thread_id", messages.alias("messages"))
+        chat_messages(turns, "thread_id", ("turn", "sent_at", "role", "content"))
         .withColumn("n_turns", F.size("messages").cast("int"))
-        .withColumn("roles_ok", alternate)
+        .withColumn("roles_ok", roles_alternate())
     )
 
 
@@ -161,6 +177,12 @@ def parse_completion(df: DataFrame) -> DataFrame:
     )
 
 
+def chat_responses(raw: DataFrame) -> DataFrame:
+    """Raw replies (``status``, ``body``, ``error`` and any key columns) with content,
+    finish reason, usage and error parsed; the body itself is dropped."""
+    return parse_completion(raw).drop("body")
+
+
 def is_retryable(status="status", error="error"):
     s = F.col(status)
     return F.coalesce((s == 429) | s.between(500, 599) | (s.isNull() & F.col(error).isNotNull()), F.lit(False))

@@ -195,6 +195,11 @@ def latest_papers_in_category(papers: DataFrame, category: str, n: int = 1000) -
     )
 
 
+def papers_latest(papers: DataFrame, n: int = 1000) -> DataFrame:
+    """The ``n`` newest papers with every column, ranked from 1."""
+    return _ranked_top(papers, n, [c for c in papers.columns])
+
+
 def newest_papers(papers: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` most recently submitted papers over all categories."""
     return _ranked_top(papers.select("paper_id", "published", "title"), n, ["paper_id", "published", "title"])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import millis_between
+from feedloom.session import spread
 from feedloom.functions.json import JSON_OPTIONS, STREAM_EVENT_SCHEMA
 
 DONE = "[DONE]"
@@ -74,6 +75,7 @@ def _parsable_bodies(bodies: DataFrame) -> Column:
 
 def stream_body_events(bodies: DataFrame) -> DataFrame:
     """One row per data event of bodies with status 200, numbered from 0 in body order."""
+    bodies = spread(bodies.select("response_id", "status", "body"))
     df = bodies.where(_parsable_bodies(bodies)).select("response_id", F.posexplode(body_events(F.col("body"))).alias("seq", "ev"))
     return df.select(
         "response_id",
@@ -96,6 +98,7 @@ def streamed_chat_inference(bodies: DataFrame) -> DataFrame:
     ``invalid_json`` for an unparsable event, else ``http <status>`` for a status
     other than 200. ``complete`` is a seen ``[DONE]`` and no error.
     """
+    bodies = spread(bodies.select("response_id", "job_id", "status", "body", "error"))
     events = F.when(_parsable_bodies(bodies), body_events(F.col("body"))).otherwise(F.array())
     df = bodies.withColumn("ev", events)
     event_errors = F.filter(F.transform("ev", lambda e: e["error"]), lambda x: x.isNotNull() & (x != "invalid_json"))
@@ -180,7 +183,7 @@ def chunk_assemble_batch(chunks: DataFrame, with_reasons: bool = False) -> DataF
     return g.select("request_id", "job_id", *[a[c].alias(c) for c in cols])
 
 
-def chunk_sessions(chunks: DataFrame) -> DataFrame:
+def chunk_sessions(chunks: DataFrame, gap: str = SESSION_GAP, late_after: int = LATE_AFTER_MICROS) -> DataFrame:
     """Replies assembled per request_id and session, late chunks dropped.
 
     A chunk is late when it arrived more than 15 minutes (session gap plus
@@ -188,8 +191,8 @@ def chunk_sessions(chunks: DataFrame) -> DataFrame:
     chunks within 5 minutes of the previous one. Works on a batch or a streaming
     DataFrame; on a stream the caller sets the watermark on ``ts`` first.
     """
-    live = chunk_events(chunks).where(~F.col("late"))
-    g = live.groupBy("request_id", F.session_window("ts", SESSION_GAP).alias("s")).agg(
+    live = chunk_events(chunks).where(F.col("lag_us") <= late_after)
+    g = live.groupBy("request_id", F.session_window("ts", gap).alias("s")).agg(
         F.first("job_id", ignorenulls=True).alias("job_id"), F.collect_set(_chunk_struct()).alias("cs")
     )
     a = _assemble(F.col("cs"))
@@ -286,3 +289,13 @@ def incomplete_replies(bodies: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     from_log = c.select(F.lit("log").alias("source"), F.col("request_id").alias("reply_id"), "job_id", log_reason.alias("reason"))
     return from_bodies.unionByName(from_log)
+
+
+def chat_chunks(raw: DataFrame) -> DataFrame:
+    """Streamed response bodies split into ordered delta rows (see :func:`stream_body_events`)."""
+    return stream_body_events(raw)
+
+
+def chat_assemble(chunks: DataFrame) -> DataFrame:
+    """One reply per request from a log of chunks, flagged when incomplete (see :func:`chunk_assemble_batch`)."""
+    return chunk_assemble_batch(chunks)

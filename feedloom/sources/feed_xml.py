@@ -113,3 +113,8 @@ def version_of(id_text) -> Column:
     """The version number at the end of the id tail, or null when there is none."""
     digits = F.regexp_extract(_id_tail(id_text), r"v(\d+)$", 1)
     return F.when(digits != "", digits.cast("int"))
+
+
+def feed_parse(raw_pages: DataFrame) -> DataFrame:
+    """Each raw page with its parse and usability flags (all entry fields); see :func:`parse_pages`."""
+    return parse_pages(raw_pages)

@@ -304,3 +304,35 @@ def test_raw_zone_and_database_keep_nulls_and_empty_arrays(spark, tmp_path):
     db = jdbc_roundtrip(df, "jdbc:derby:memory:edges;create=true", "PAPERS", key="paper_id", num_partitions=3)
     assert sorted(tuple(r) for r in db.collect()) == expect
     assert jdbc_roundtrip(df, "jdbc:derby:memory:edges;create=true", "PAPERS", key="paper_id").count() == 3
+
+
+def test_generic_forms(spark):
+    from feedloom.functions import normalize_whitespace
+    from feedloom.operators.chat import chat_messages
+
+    df = spark.createDataFrame([(" a\t b ", None)], "x string, y string")
+    assert normalize_whitespace(df, ["x", "y"]).collect()[0].asDict() == {"x": "a b", "y": ""}
+    turns = spark.createDataFrame(
+        [(1, 2, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (2, 5, "assistant", None)],
+        "conv long, pos long, role string, content string",
+    )
+    got = {r["conv"]: [m["content"] for m in r["messages"]] for r in chat_messages(turns, "conv", ["pos"]).collect()}
+    assert got == {1: ["a", "b"], 2: [None]}
+    papers = spark.createDataFrame([("a", T0, "x"), ("b", None, "y")], "paper_id string, published timestamp, title string")
+    assert [(r["rank"], r["paper_id"], r["title"]) for r in P.papers_latest(papers, 5).collect()] == [(1, "a", "x"), (2, "b", "y")]
+
+
+def test_assemble_stream_with_own_gap(spark, tmp_path):
+    from feedloom.streaming.assembly import chat_assemble_stream, start_to_parquet
+
+    rows = [("r", 1, i, T0 + dt.timedelta(seconds=40 * i), "[DONE]" if i == 2 else ev(str(i))[6:], T0 + dt.timedelta(seconds=40 * i)) for i in range(3)]
+    # a made-up far-later reply that closes the first one
+    rows += [("z", 2, 0, T0 + dt.timedelta(hours=2), "[DONE]", T0 + dt.timedelta(hours=2))]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(rows[:3], CHUNK_SCHEMA).coalesce(1).write.parquet(src)
+    spark.createDataFrame(rows[3:], CHUNK_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(CHUNK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    q = start_to_parquet(chat_assemble_stream(stream, gap="30 seconds", watermark="1 minute"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    out = spark.read.parquet(str(tmp_path / "out")).where("request_id = 'r'").collect()
+    assert len(out) == 3 and not any(r["complete"] for r in out)
