@@ -52,6 +52,8 @@ def spread(df, min_partitions: int | None = None):
     otherwise be parsed by a single task. Inputs that already have enough
     partitions are left alone, so a large table gets no extra shuffle.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -15,19 +15,31 @@ from pyspark.sql import types as T
 PART_SUFFIX = "_part"
 
 
-def write_raw_zone(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> None:
+def write_raw_zone(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    fmt: str = "parquet",
+    salt_buckets: int = 16,
+    salt_by: list | None = None,
+    max_records_per_file: int = 1_000_000,
+) -> None:
     """Write ``df`` to folder ``path``, replacing what a previous write left there.
 
-    With ``partition_by``, rows are clustered by that column before writing so each
-    task writes few files per partition value.
+    With ``partition_by``, rows are clustered by that column and a hash salt (of
+    ``salt_by``, default every column) before writing: each partition value is
+    written by at most ``salt_buckets`` tasks, so a value holding a large share of
+    the rows is still written in parallel, and no task writes many small files.
     """
     writer_df = df
     if partition_by:
         key = partition_by + PART_SUFFIX
-        writer_df = df.withColumn(key, F.col(partition_by)).repartition(F.col(key))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or df.columns)]), F.lit(salt_buckets))
+        writer_df = df.withColumn(key, F.col(partition_by)).repartition(F.col(key), salt)
         writer = writer_df.write.mode("overwrite").partitionBy(key)
     else:
         writer = writer_df.write.mode("overwrite")
+    writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "json":
