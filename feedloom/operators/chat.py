@@ -292,3 +292,14 @@ def reply_latency_quantiles(jobs: DataFrame, log: DataFrame, accuracy: int = 100
         .agg(F.count(F.lit(1)).alias("jobs"), q.alias("q"))
         .select("model", "jobs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+def token_usage_by_model_day(jobs: DataFrame, log: DataFrame) -> DataFrame:
+    """Prompt and completion tokens of answered buffered jobs per model and UTC day of submission."""
+    res = batch_chat_inference(jobs.select("job_id", "model"), log).where(F.col("error").isNull()).drop("model")
+    df = res.join(jobs.select("job_id", "model", "submitted_at"), "job_id")
+    return df.groupBy("model", utc_date("submitted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("answered"),
+        F.coalesce(F.sum("prompt_tokens"), F.lit(0)).cast("bigint").alias("prompt_tokens"),
+        F.coalesce(F.sum("completion_tokens"), F.lit(0)).cast("bigint").alias("completion_tokens"),
+    )

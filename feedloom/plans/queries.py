@@ -310,5 +310,21 @@ def threads_with_replies(spark, root):
     return L.threads_with_replies(_t(spark, root, "chat_turns"), _t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))
 
 
+def category_reply_coverage(spark, root):
+    """Per primary category: papers harvested, named by a job, and answered."""
+    return L.category_reply_coverage(
+        papers_table(spark, root),
+        _t(spark, root, "prompt_jobs"),
+        _t(spark, root, "completion_log"),
+        _t(spark, root, "stream_bodies"),
+        _t(spark, root, "chunk_log"),
+    )
+
+
+def token_usage_by_model_day(spark, root):
+    """Tokens spent by answered buffered jobs per model and day."""
+    return C.token_usage_by_model_day(_t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))
+
+
 def latest_paper_requests(spark, root, model: str = L.DEFAULT_MODEL):
     return L.summary_requests(latest_papers_in_category(spark, root), model)

@@ -83,3 +83,26 @@ def test_paper_reply_report_and_papers_without_reply(spark, folder):
     cols, got = rows_of_spark(Q.papers_without_reply(spark, root))
     missing, extra = diff([tuple(norm(d[c]) for c in cols) for d in exp2], got)
     assert not missing and not extra
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_reply_coverage(spark, folder):
+    root = data_dir(folder)
+    papers = R.papers(raw(folder, "feed_pages"))
+    jobs = pq.read_table(f"{root}/prompt_jobs.parquet").to_pylist()
+    pending = {r["job_id"] for r in Q.pending_jobs(spark, root).collect()}
+    named = {j["paper_id"] for j in jobs if j["paper_id"] is not None}
+    answered = {j["paper_id"] for j in jobs if j["paper_id"] is not None and j["job_id"] not in pending}
+    acc = collections.defaultdict(lambda: [0, 0, 0])
+    for p in papers:
+        a = acc[p["primary_category"]]
+        a[0] += 1
+        a[1] += p["paper_id"] in named
+        a[2] += p["paper_id"] in answered
+    exp = [
+        dict(primary_category=k, papers=v[0], papers_with_jobs=v[1], papers_answered=v[2], answered_share=v[2] / v[0])
+        for k, v in acc.items()
+    ]
+    cols, got = rows_of_spark(Q.category_reply_coverage(spark, root))
+    missing, extra = diff([tuple(norm(d[c]) for c in cols) for d in exp], got)
+    assert not missing and not extra
