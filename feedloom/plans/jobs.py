@@ -129,3 +129,45 @@ def run_streamed_inference(
     stored = spark.read.schema(SCHEMAS["stream_bodies"]).parquet(store_path)
     streamed_chat_inference(stored).write.mode("overwrite").parquet(replies_path)
     return spark.read.parquet(replies_path)
+
+
+def run_refetch(
+    spark: SparkSession,
+    specs: DataFrame,
+    store_path: str,
+    transport=None,
+    parallelism: int = 1,
+    policy: CallPolicy = CallPolicy(min_interval_s=3.0),
+    base_url: str | None = None,
+) -> DataFrame:
+    """Restart a harvest: fetch the planned pages that have no usable fetch in the raw
+    page store at ``store_path`` and append the new fetches to it.
+
+    Pages already stored as usable are skipped, so reruns only send what is still
+    missing. New rows get page ids above the greatest stored one. Returns the
+    new fetches as stored.
+    """
+    from feedloom.operators import feed as FD
+    from feedloom.operators.remote import feed_fetch
+
+    empty = spark.createDataFrame([], SCHEMAS["feed_pages"])
+    stored = spark.read.schema(SCHEMAS["feed_pages"]).parquet(store_path) if _path_exists(spark, store_path) else empty
+    todo = FD.pages_to_refetch(specs, stored).select("category", "start", "max_results")
+    requests = FD.feed_request_urls(todo, base_url or FD.FEED_API_URL)
+    fetched = feed_fetch(requests, transport, parallelism, policy)
+    top = stored.agg(F.max("page_id")).first()[0]
+    first_id = (top + 1) if top is not None else 0
+    new_rows = fetched.select(
+        (F.lit(first_id) + F.monotonically_increasing_id()).alias("page_id"),
+        "category",
+        "start",
+        "max_results",
+        "url",
+        "fetched_at",
+        "status",
+        "body",
+        "error",
+    )
+    marker = F.lit(first_id)
+    new_rows.write.mode("append").parquet(store_path)
+    return spark.read.schema(SCHEMAS["feed_pages"]).parquet(store_path).where(F.col("page_id") >= marker)

@@ -63,7 +63,7 @@ def _total_results(text: Column, root_tag: Column) -> Column:
     )
     pattern = F.concat(F.lit(r"<\Q"), prefix, F.lit(r"\E:totalResults(?:\s[^>]*)?>\s*(\d+)\s*</"))
     value = F.call_function("regexp_extract", text, pattern, F.lit(1))
-    return F.when((prefix != "") & (value != ""), value.cast("bigint"))
+    return F.when((prefix != "") & (value != ""), value.try_cast("bigint"))
 
 
 def parse_pages(pages: DataFrame, fields=None) -> DataFrame:
@@ -112,7 +112,7 @@ def paper_id_of(id_text) -> Column:
 def version_of(id_text) -> Column:
     """The version number at the end of the id tail, or null when there is none."""
     digits = F.regexp_extract(_id_tail(id_text), r"v(\d+)$", 1)
-    return F.when(digits != "", digits.cast("int"))
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def feed_parse(raw_pages: DataFrame) -> DataFrame:

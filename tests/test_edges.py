@@ -336,3 +336,12 @@ def test_assemble_stream_with_own_gap(spark, tmp_path):
     q.awaitTermination()
     out = spark.read.parquet(str(tmp_path / "out")).where("request_id = 'r'").collect()
     assert len(out) == 3 and not any(r["complete"] for r in out)
+
+
+def test_oversized_numbers_give_null(spark):
+    body = ATOM_HEAD.replace("xmlns:os=", "xmlns:os=") + "<os:totalResults>99999999999999999999999</os:totalResults>" + entry("9v99999999999", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z") + "</feed>"
+    pages = pages_df(spark, [(200, body)])
+    status = FD.feed_page_status(pages).collect()[0]
+    assert status["usable"] and status["total_results"] is None
+    paper = P.harvest_papers(pages).collect()[0]
+    assert paper["paper_id"] == "9" and paper["version"] is None
