@@ -345,3 +345,23 @@ def test_oversized_numbers_give_null(spark):
     assert status["usable"] and status["total_results"] is None
     paper = P.harvest_papers(pages).collect()[0]
     assert paper["paper_id"] == "9" and paper["version"] is None
+
+
+def test_saved_pages_replay(spark, tmp_path):
+    from feedloom.sources.saved_pages import read_saved_pages
+
+    (tmp_path / "x.A__0.xml").write_text(ATOM_HEAD + entry("5v2", "2024-01-01T00:00:00Z", "2024-01-02T00:00:00Z") + "</feed>")
+    (tmp_path / "x.A__5.xml").write_text(ATOM_HEAD + "<entry><id>broken")
+    pages = read_saved_pages(spark, str(tmp_path))
+    status = {r["start"]: r["problem"] for r in FD.feed_page_status(pages).collect()}
+    assert status == {0: None, 5: "not_xml"}
+    assert [(r["paper_id"], r["version"]) for r in P.harvest_papers(pages).collect()] == [("5", 2)]
+
+
+def test_raw_zone_json_round_trip(spark, tmp_path):
+    from feedloom.sources.raw_zone import raw_zone_roundtrip
+
+    rows = [("p1", None, "", None, None, None, [], [], None), ("p2", 3, "ü", "a\nb", T0, T0, ["a", ""], ["c"], "x")]
+    df = spark.createDataFrame(rows, P.PAPERS_SCHEMA)
+    back = raw_zone_roundtrip(df, str(tmp_path / "z"), partition_by="primary_category", fmt="json")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
