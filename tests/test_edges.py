@@ -1,4 +1,8 @@
-"""Edge cases of the operators on small rows built here."""
+"""Edge cases of the operators on small rows built here.
+
+All feed pages, chat turns, replies and event bodies in this module are made up
+for the tests, including the deliberately broken XML and JSON.
+"""
 
 import datetime as dt
 import json
@@ -71,7 +75,7 @@ def test_page_problems(spark):
     good = ATOM_HEAD + "<os:totalResults>7</os:totalResults>" + entry("1v1", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z") + "</feed>"
     rows = [
         (200, good),
-        (200, good[:-30]),  # truncated
+        (200, good[:-30]),  # made-up truncated page
         (200, "<html><head><title>x</title></head><body>busy</body></html>"),
         (200, '<feed xmlns="http://www.w3.org/2005/Atom"/>'),
         (503, "<html/>"),
@@ -192,6 +196,7 @@ def ev(content=None, finish=None, role=False):
 
 def test_stream_bodies(spark):
     b1 = sse(ev(role=True), ": keep-alive", ev(" a "), ev("b", "stop"), "data: [DONE]", crlf=True)
+    # made-up bodies: b2 carries a truncated JSON event, b3 an error event
     b2 = sse(ev(role=True), ev("x"), 'data: {"choices": [', "data: [DONE]")
     b3 = sse(ev(role=True), 'data: {"error": {"message": "overloaded"}}')
     bodies = spark.createDataFrame(

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedloom.plans import queries as Q
-from tests import feed_reference as R
+from tests import feed_bruteforce as R
 from tests.compare import diff, norm, rows_of_spark
 from tests.conftest import data_dir
 

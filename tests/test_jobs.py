@@ -1,4 +1,7 @@
-"""The stateful jobs: stores written before parsing, restarts that send only what is missing."""
+"""The stateful jobs: stores written before parsing, restarts that send only what is missing.
+
+The chunks, replies and feed pages here are made up for the tests.
+"""
 
 import datetime as dt
 import json

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import chat as C
 from feedloom.plans import queries as Q
-from tests import feed_reference as R
+from tests import feed_bruteforce as R
 from tests.compare import diff, norm, rows_of_spark
 from tests.conftest import data_dir
 from tests.test_feed_jobs import newest_key, raw
