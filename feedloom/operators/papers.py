@@ -205,16 +205,45 @@ def newest_papers(papers: DataFrame, n: int = 1000) -> DataFrame:
     return _ranked_top(papers.select("paper_id", "published", "title"), n, ["paper_id", "published", "title"])
 
 
-def papers_page(papers: DataFrame, start: int = 0, size: int = 100) -> DataFrame:
-    """Rows ``start`` to ``start + size - 1`` (0-based) of the newest-first order."""
+DEEP_PAGE_ROWS = 100_000
+
+
+def papers_page(papers: DataFrame, start: int = 0, size: int = 100, top_k_limit: int = DEEP_PAGE_ROWS) -> DataFrame:
+    """Rows ``start`` to ``start + size - 1`` (0-based) of the newest-first order.
+
+    Near the top of the order this is a top-k of ``start + size`` rows. Deeper
+    pages would make every task keep that many rows, so beyond ``top_k_limit``
+    the papers are sorted across the cluster once, checkpointed, and each row's
+    position is its partition's offset (from per-partition counts, one small row
+    per partition) plus its place in the partition.
+    """
     if start < 0 or size < 0:
         raise ValueError("start and size must not be negative")
     narrow = papers.select("paper_id", "published", "title")
+    if start + size > top_k_limit:
+        return _deep_page(narrow, start, size)
     top = narrow.orderBy(*newest_first()).limit(start + size)
     pos = (F.row_number().over(Window.orderBy(*newest_first())) - 1).cast("bigint")
-    return top.select(pos.alias("position"), "paper_id", "published", "title").where(
-        F.col("position") >= start
+    return top.select(pos.alias("position"), "paper_id", "published", "title").where(F.col("position") >= start)
+
+
+def _deep_page(narrow: DataFrame, start: int, size: int) -> DataFrame:
+    from feedloom.session import shared_dir
+
+    shared_dir(narrow.sparkSession)  # checkpoint() writes under the shared folder
+    local_bits = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
+    ordered = (
+        narrow.orderBy(*newest_first())
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(local_bits)))
+        .checkpoint()
     )
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition of the sorted table: a size bounded by the partition count.
+    placed = ordered.join(F.broadcast(offsets), "_part").withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
+    return placed.where(F.col("position").between(start, start + size - 1)).select("position", "paper_id", "published", "title")
 
 
 def papers_preview(papers: DataFrame, n: int = 5, width: int = 80) -> DataFrame:

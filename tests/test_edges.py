@@ -370,3 +370,12 @@ def test_raw_zone_json_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, P.PAPERS_SCHEMA)
     back = raw_zone_roundtrip(df, str(tmp_path / "z"), partition_by="primary_category", fmt="json")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_deep_pages_equal_top_k_pages(spark):
+    rows = [(f"p{i:04d}", None if i % 17 == 0 else T0 - dt.timedelta(hours=i % 50), f"t{i}") for i in range(700)]
+    papers = spark.createDataFrame(rows, "paper_id string, published timestamp, title string").repartition(7)
+    for start, size in [(0, 10), (95, 30), (640, 100), (800, 5)]:
+        near = [tuple(r) for r in P.papers_page(papers, start, size).orderBy("position").collect()]
+        deep = [tuple(r) for r in P.papers_page(papers, start, size, top_k_limit=0).orderBy("position").collect()]
+        assert near == deep and len(near) == max(0, min(size, 700 - start))
