@@ -56,6 +56,10 @@ def spread(df, min_partitions: int | None = None):
         return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (for example Spark Connect) keep their plan
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df

@@ -258,3 +258,23 @@ def test_store_round_trips(spark, folder):
     papers = R.papers(raw(folder, "feed_pages"))
     check(Q.papers_raw_zone_export(spark, data_dir(folder)), papers)
     check(Q.papers_to_database(spark, data_dir(folder)), papers)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fetch_health_reports(spark, folder):
+    pages = raw(folder, "feed_pages")
+    by_day = collections.Counter()
+    fresh = {}
+    for p in pages:
+        usable, problem, _ = R.page_status(p["status"], p["body"])
+        by_day[(p["category"], p["fetched_at"].date(), problem)] += 1
+        f = fresh.setdefault(p["category"], dict(category=p["category"], last_usable_at=None, last_attempt_at=None, starts=set()))
+        f["last_attempt_at"] = max(filter(None, [f["last_attempt_at"], p["fetched_at"]]))
+        if usable:
+            f["last_usable_at"] = max(filter(None, [f["last_usable_at"], p["fetched_at"]]))
+            f["starts"].add(p["start"])
+    check(Q.fetch_failures_by_day(spark, data_dir(folder)), [dict(category=c, day=d, problem=pr, fetches=n) for (c, d, pr), n in by_day.items()])
+    check(
+        Q.category_fetch_freshness(spark, data_dir(folder)),
+        [dict(f, usable_offsets=len(f["starts"])) for f in fresh.values()],
+    )

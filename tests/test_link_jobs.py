@@ -106,3 +106,28 @@ def test_category_reply_coverage(spark, folder):
     cols, got = rows_of_spark(Q.category_reply_coverage(spark, root))
     missing, extra = diff([tuple(norm(d[c]) for c in cols) for d in exp], got)
     assert not missing and not extra
+
+
+def test_latency_quantiles_within_rank_tolerance(spark):
+    root = data_dir("sf0.1")
+    batch = Q.batch_chat_inference(spark, root).where(F.col("error").isNull()).select("job_id", "model")
+    from feedloom.operators.chat import final_attempts
+    from feedloom.sources.tables import read_table
+
+    final = final_attempts(read_table(spark, root, "completion_log")).select("job_id", "received_at")
+    jobs = read_table(spark, root, "prompt_jobs").select("job_id", "submitted_at")
+    lat = collections.defaultdict(list)
+    for r in batch.join(final, "job_id").join(jobs, "job_id").collect():
+        lat[r["model"]].append((r["received_at"] - r["submitted_at"]).total_seconds())
+    got = {r["model"]: r for r in Q.reply_latency_quantiles(spark, root).collect()}
+    assert set(got) == set(lat)
+    for model, values in lat.items():
+        values.sort()
+        n = len(values)
+        assert got[model]["jobs"] == n
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            v = got[model][col]
+            lo = sum(1 for x in values if x < v - 1e-6)
+            hi = sum(1 for x in values if x <= v + 1e-6)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (model, col, v, lo, hi, target)
