@@ -259,22 +259,23 @@ def papers_preview(papers: DataFrame, n: int = 5, width: int = 80) -> DataFrame:
     )
 
 
-def latest_papers_per_category(papers: DataFrame, n: int = 1000) -> DataFrame:
-    """The ``n`` newest papers of every category, in one pass.
+def papers_latest_per_category(papers: DataFrame, n: int = 1000) -> DataFrame:
+    """The ``n`` newest papers of every category, in one pass, with every paper column.
 
     A paper belongs to each distinct value of its categories. The rank filter lets
     Spark insert a per-task group limit before the shuffle, so a category holding
     a large share of the papers sends at most ``n`` rows per task to its reducer.
+    Columns a caller does not select are pruned before the explode.
     """
-    exploded = papers.select(
-        F.explode(F.array_distinct("categories")).alias("category"), "paper_id", "published"
-    )
+    exploded = papers.select(F.explode(F.array_distinct("categories")).alias("category"), *papers.columns)
     w = Window.partitionBy("category").orderBy(*newest_first())
-    return (
-        exploded.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("category", "rank", "paper_id", "published")
-    )
+    ranked = exploded.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("category", "rank", *papers.columns)
+
+
+def latest_papers_per_category(papers: DataFrame, n: int = 1000) -> DataFrame:
+    """The ``n`` newest papers of every category: category, rank, id and submission time."""
+    return papers_latest_per_category(papers, n).select("category", "rank", "paper_id", "published")
 
 
 def monthly_submissions(papers: DataFrame) -> DataFrame:
