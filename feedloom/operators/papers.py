@@ -297,6 +297,34 @@ def author_paper_counts(papers: DataFrame) -> DataFrame:
     )
 
 
+def papers_by_author_category(papers: DataFrame) -> DataFrame:
+    """Papers per author name and primary category, to find who publishes where.
+
+    A name listed twice on one paper counts once. Each paper has one primary
+    category, so an author's rows add up to their papers and ``share`` is the
+    part of them in that category. The count is combined map-side before the
+    shuffle on (author, category); the share's window then sees one row per
+    category of an author, however many papers a prolific author has.
+    """
+    per_paper = papers.select(
+        "primary_category", "published", F.explode(F.array_distinct("authors")).alias("author")
+    )
+    counts = per_paper.groupBy("author", "primary_category").agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.min("published").alias("first_published"),
+        F.max("published").alias("last_published"),
+    )
+    total = F.sum("papers").over(Window.partitionBy("author"))
+    return counts.select(
+        "author",
+        "primary_category",
+        "papers",
+        "first_published",
+        "last_published",
+        (F.col("papers") / total).cast("double").alias("share"),
+    )
+
+
 def category_cross_listing(papers: DataFrame) -> DataFrame:
     """How many papers list each unordered pair of two different categories.
 

@@ -133,6 +133,11 @@ def author_paper_counts(spark, root):
     return P.author_paper_counts(papers_table(spark, root))
 
 
+def papers_by_author_category(spark, root):
+    """Papers per author and primary category, with the share of the author's papers."""
+    return P.papers_by_author_category(papers_table(spark, root))
+
+
 def category_cross_listing(spark, root):
     return P.category_cross_listing(papers_table(spark, root))
 
@@ -326,5 +331,10 @@ def token_usage_by_model_day(spark, root):
     return C.token_usage_by_model_day(_t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))
 
 
+def reply_cost_by_paper(spark, root):
+    """Prompt and completion tokens spent per paper over all its jobs."""
+    return L.reply_cost_by_paper(_t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))
+
+
 def latest_paper_requests(spark, root, model: str = L.DEFAULT_MODEL):
     return L.summary_requests(latest_papers_in_category(spark, root), model)

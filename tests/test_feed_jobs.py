@@ -278,3 +278,24 @@ def test_fetch_health_reports(spark, folder):
         Q.category_fetch_freshness(spark, data_dir(folder)),
         [dict(f, usable_offsets=len(f["starts"])) for f in fresh.values()],
     )
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_papers_by_author_category(spark, folder):
+    papers = R.papers(raw(folder, "feed_pages"))
+    groups = collections.defaultdict(list)
+    totals = collections.Counter()
+    for p in papers:
+        for a in set(p["authors"]):
+            groups[(a, p["primary_category"])].append(p)
+            totals[a] += 1
+    exp = [
+        dict(
+            author=a, primary_category=c, papers=len(ps),
+            first_published=min([p["published"] for p in ps if p["published"]], default=None),
+            last_published=max([p["published"] for p in ps if p["published"]], default=None),
+            share=len(ps) / totals[a],
+        )
+        for (a, c), ps in groups.items()
+    ]
+    check(Q.papers_by_author_category(spark, data_dir(folder)), exp)
