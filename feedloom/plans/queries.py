@@ -336,5 +336,12 @@ def reply_cost_by_paper(spark, root):
     return L.reply_cost_by_paper(_t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))
 
 
+def stream_vs_buffered_latency(spark, root):
+    """Buffered reply latency beside streamed first- and last-token latency, per model."""
+    return L.stream_vs_buffered_latency(
+        _t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"), _t(spark, root, "chunk_log")
+    )
+
+
 def latest_paper_requests(spark, root, model: str = L.DEFAULT_MODEL):
     return L.summary_requests(latest_papers_in_category(spark, root), model)

@@ -131,3 +131,45 @@ def test_latency_quantiles_within_rank_tolerance(spark):
             hi = sum(1 for x in values if x <= v + 1e-6)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (model, col, v, lo, hi, target)
+
+
+def _within_rank(values, v, q):
+    n = len(values)
+    lo = sum(1 for x in values if x < v - 1e-6)
+    hi = sum(1 for x in values if x <= v + 1e-6)
+    return lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_vs_buffered_latency(spark, folder):
+    from feedloom.operators.sql import oracle
+    from tests.compare import rows_of_duckdb
+
+    root = data_dir(folder)
+    buffered_sql = f"""
+        WITH b AS ({oracle("batch_chat_inference")}),
+        l AS (SELECT job_id, received_at,
+                     row_number() OVER (PARTITION BY job_id ORDER BY attempt DESC, received_at DESC, response_id DESC) AS rn
+              FROM completion_log)
+        SELECT j.model, 'buffered_reply' AS measure, (epoch_us(l.received_at) - epoch_us(j.submitted_at)) / 1e6 AS latency_s
+        FROM b JOIN l ON l.job_id = b.job_id AND l.rn = 1 JOIN prompt_jobs j ON j.job_id = b.job_id
+        WHERE b.error IS NULL"""
+    streamed_sql = f"""
+        WITH t AS ({oracle("time_to_first_token")})
+        SELECT j.model, m.measure, CASE m.measure WHEN 'first_token' THEN t.delay_ms ELSE t.total_ms END / 1000.0 AS latency_s
+        FROM t JOIN prompt_jobs j ON j.job_id = t.job_id
+        CROSS JOIN (VALUES ('first_token'), ('last_token')) AS m(measure)"""
+    lat = collections.defaultdict(list)
+    for sql in (buffered_sql, streamed_sql):
+        for model, measure, x in rows_of_duckdb(sql, root, ["model", "measure", "latency_s"])[1]:
+            if x is not None:
+                lat[(model, measure)].append(float(x))
+    got = {(r["model"], r["measure"]): r for r in Q.stream_vs_buffered_latency(spark, root).collect()}
+    assert set(got) == set(lat)
+    for key, values in lat.items():
+        values.sort()
+        r = got[key]
+        assert r["replies"] == len(values)
+        assert r["mean_s"] == pytest.approx(sum(values) / len(values), rel=1e-9, abs=1e-6)
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            assert _within_rank(values, r[col], q), (key, col, r[col])
