@@ -5,6 +5,7 @@ and downstream reads do not depend on a long lineage."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,14 @@ ENTRIES_SCHEMA = (
 QUARANTINE_SCHEMA = "page_id bigint, position int, paper_id string, raw_published string, raw_updated string"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _stored(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet table stored at ``path``, or None when nothing is stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def run_harvest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict:
@@ -72,9 +77,8 @@ def run_batch_inference(
     """
     buffered = jobs.where(~F.col("stream"))
     requests = build_chat_requests(buffered, turns)
-    prior = None
-    if _path_exists(spark, store_path):
-        prior = spark.read.schema(SCHEMAS["completion_log"]).parquet(store_path)
+    prior = _stored(spark, SCHEMAS["completion_log"], store_path)
+    if prior is not None:
         done = parse_completion(prior).where(F.col("error").isNull()).select("job_id").distinct()
         requests = requests.join(done, "job_id", "left_anti")
         counts = prior.groupBy("job_id").agg(F.max("attempt").alias("prior_attempts"))
@@ -114,8 +118,8 @@ def run_streamed_inference(
     event bodies first, then rebuild replies from the store into ``replies_path``."""
     streamed = jobs.where(F.col("stream"))
     requests = build_chat_requests(streamed, turns)
-    if _path_exists(spark, store_path):
-        prior = spark.read.schema(SCHEMAS["stream_bodies"]).parquet(store_path)
+    prior = _stored(spark, SCHEMAS["stream_bodies"], store_path)
+    if prior is not None:
         done = streamed_chat_inference(prior).where("complete").select("job_id").distinct()
         requests = requests.join(done, "job_id", "left_anti")
     raw = chat_complete(requests.select("job_id", "request"), backend, parallelism, policy)
@@ -150,8 +154,9 @@ def run_refetch(
     from feedloom.operators import feed as FD
     from feedloom.operators.remote import feed_fetch
 
-    empty = spark.createDataFrame([], SCHEMAS["feed_pages"])
-    stored = spark.read.schema(SCHEMAS["feed_pages"]).parquet(store_path) if _path_exists(spark, store_path) else empty
+    stored = _stored(spark, SCHEMAS["feed_pages"], store_path)
+    if stored is None:
+        stored = spark.createDataFrame([], SCHEMAS["feed_pages"])
     todo = FD.pages_to_refetch(specs, stored).select("category", "start", "max_results")
     requests = FD.feed_request_urls(todo, base_url or FD.FEED_API_URL)
     fetched = feed_fetch(requests, transport, parallelism, policy)

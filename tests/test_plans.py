@@ -1,5 +1,7 @@
 """Plan shapes: built-in operators only, top-k without a global sort, pushdown into the scan."""
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -20,7 +22,11 @@ JOBS = sorted(
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", [n for n in JOBS if n not in PYTHON_JOBS | STORING_JOBS])
