@@ -88,10 +88,14 @@ def repeated_turns(turns: DataFrame) -> DataFrame:
 def job_messages(jobs: DataFrame, turns: DataFrame) -> DataFrame:
     """Jobs with the messages they send: their thread's turns, or their prompt as one user message.
 
-    A job naming a thread without turns sends an empty array.
+    A job naming a thread without turns sends an empty array. Only jobs that name
+    a thread go through the join: prompt jobs have a null thread_id, and null keys
+    would all hash to one shuffle partition.
     """
     threads = thread_messages(turns).select("thread_id", F.col("messages").alias("thread_msgs"))
-    joined = jobs.join(threads, "thread_id", "left")
+    named = jobs.where(F.col("thread_id").isNotNull()).join(threads, "thread_id", "left")
+    unnamed = jobs.where(F.col("thread_id").isNull()).withColumn("thread_msgs", F.lit(None).cast(MESSAGE_TYPE))
+    joined = named.unionByName(unnamed)
     messages = F.when(
         F.col("thread_id").isNotNull(), F.coalesce(F.col("thread_msgs"), F.array().cast(MESSAGE_TYPE))
     ).otherwise(user_message("prompt"))
