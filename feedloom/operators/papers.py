@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions import clean_text, parse_instant, utc_date
+from feedloom.functions import clean_text, parse_instant, seconds_between, utc_date
 from feedloom.sources.feed_xml import paper_id_of, parse_pages, version_of
 
 PAPER_COLUMNS = [
@@ -390,6 +390,26 @@ def category_trend_7d(papers: DataFrame) -> DataFrame:
     )
 
 
+def revision_delay_by_category(papers: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per primary category: papers, revised papers and the days their revisions took.
+
+    A paper is revised when its latest version is above 1; its delay is the days
+    from first submission (``published``) to the latest version (``updated``).
+    Mean and greatest delay are exact; the median is approximate, from a
+    percentile sketch with ``accuracy`` that combines map-side. Revised papers
+    with a missing date count in ``revised`` but have no delay.
+    """
+    revised = F.col("version") > 1
+    days = F.when(revised, seconds_between("published", "updated") / F.lit(86400.0))
+    return papers.select("primary_category", revised.alias("revised"), days.alias("days")).groupBy("primary_category").agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.count(F.when(F.col("revised"), F.lit(1))).alias("revised"),
+        F.avg("days").cast("double").alias("mean_days"),
+        F.max("days").cast("double").alias("max_days"),
+        F.percentile_approx("days", 0.5, accuracy).cast("double").alias("median_days"),
+    )
+
+
 def distinct_authors_approx(papers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct author names per primary category (HyperLogLog++), exact paper count.
 

@@ -138,6 +138,11 @@ def papers_by_author_category(spark, root):
     return P.papers_by_author_category(papers_table(spark, root))
 
 
+def revision_delay_by_category(spark, root):
+    """Revised papers per primary category and the days their revisions took."""
+    return P.revision_delay_by_category(papers_table(spark, root))
+
+
 def category_cross_listing(spark, root):
     return P.category_cross_listing(papers_table(spark, root))
 
@@ -345,3 +350,8 @@ def stream_vs_buffered_latency(spark, root):
 
 def latest_paper_requests(spark, root, model: str = L.DEFAULT_MODEL):
     return L.summary_requests(latest_papers_in_category(spark, root), model)
+
+
+def summary_prompts_by_category(spark, root):
+    """Per primary category, papers whose summary prompt fits the context with the reply cap."""
+    return L.summary_prompts_by_category(papers_table(spark, root))

@@ -379,3 +379,35 @@ def test_deep_pages_equal_top_k_pages(spark):
         near = [tuple(r) for r in P.papers_page(papers, start, size).orderBy("position").collect()]
         deep = [tuple(r) for r in P.papers_page(papers, start, size, top_k_limit=0).orderBy("position").collect()]
         assert near == deep and len(near) == max(0, min(size, 700 - start))
+
+
+def test_summary_prompt_budget_boundary(spark):
+    from feedloom.operators import links as L
+
+    instruction_words = len(L.SUMMARY_INSTRUCTION.split())
+    at_limit = 1024 - 128 - instruction_words
+    rows = [
+        ("a", 1, "t", " ".join(["w"] * at_limit), T0, T0, [], ["x"], "x"),
+        ("b", 1, "t", " ".join(["w"] * (at_limit + 1)), T0, T0, [], ["x"], "x"),
+        ("c", 1, "t", "", T0, T0, [], ["y"], "y"),
+    ]
+    got = {r["primary_category"]: r.asDict() for r in L.summary_prompts_by_category(spark.createDataFrame(rows, P.PAPERS_SCHEMA)).collect()}
+    assert got["x"] == dict(
+        primary_category="x", papers=2, fitting=1, overflowing=1,
+        mean_words=instruction_words + at_limit + 0.5, max_words=instruction_words + at_limit + 1,
+    )
+    assert (got["y"]["fitting"], got["y"]["max_words"]) == (1, instruction_words)
+
+
+def test_revision_delay_with_missing_dates(spark):
+    day = dt.timedelta(days=1)
+    rows = [
+        ("a", 1, "t", "s", T0, T0, [], ["x"], "x"),
+        ("b", 2, "t", "s", T0, T0 + 3 * day, [], ["x"], "x"),
+        ("c", 3, "t", "s", None, T0 + day, [], ["x"], "x"),
+        ("d", None, "t", "s", T0, T0 + day, [], ["x"], "x"),
+        ("e", 1, "t", "s", T0, T0, [], ["y"], "y"),
+    ]
+    got = {r["primary_category"]: r.asDict() for r in P.revision_delay_by_category(spark.createDataFrame(rows, P.PAPERS_SCHEMA)).collect()}
+    assert got["x"] == dict(primary_category="x", papers=4, revised=2, mean_days=3.0, max_days=3.0, median_days=3.0)
+    assert got["y"] == dict(primary_category="y", papers=1, revised=0, mean_days=None, max_days=None, median_days=None)

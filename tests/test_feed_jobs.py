@@ -299,3 +299,48 @@ def test_papers_by_author_category(spark, folder):
         for (a, c), ps in groups.items()
     ]
     check(Q.papers_by_author_category(spark, data_dir(folder)), exp)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_revision_delay_by_category(spark, folder):
+    groups = collections.defaultdict(list)
+    for p in R.papers(raw(folder, "feed_pages")):
+        groups[p["primary_category"]].append(p)
+    got = {r["primary_category"]: r for r in Q.revision_delay_by_category(spark, data_dir(folder)).collect()}
+    assert set(got) == set(groups)
+    for cat, ps in groups.items():
+        revised = [p for p in ps if p["version"] is not None and p["version"] > 1]
+        days = sorted(
+            (p["updated"] - p["published"]).total_seconds() / 86400.0
+            for p in revised
+            if p["published"] is not None and p["updated"] is not None
+        )
+        r = got[cat]
+        assert (r["papers"], r["revised"]) == (len(ps), len(revised)), cat
+        if not days:
+            assert r["mean_days"] is None and r["max_days"] is None and r["median_days"] is None, cat
+            continue
+        assert r["mean_days"] == pytest.approx(sum(days) / len(days), rel=1e-9), cat
+        assert r["max_days"] == pytest.approx(days[-1], rel=1e-12), cat
+        # The median comes from a sketch: its rank may be off by 1% of the values.
+        n = len(days)
+        below = sum(1 for d in days if d < r["median_days"] - 1e-9)
+        upto = sum(1 for d in days if d <= r["median_days"] + 1e-9)
+        assert below - 0.01 * n - 1 <= 0.5 * n <= upto + 0.01 * n + 1, cat
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_summary_prompts_by_category(spark, folder):
+    from feedloom.operators.links import SUMMARY_INSTRUCTION
+
+    groups = collections.defaultdict(list)
+    for p in R.papers(raw(folder, "feed_pages")):
+        groups[p["primary_category"]].append(len(f"{SUMMARY_INSTRUCTION}\n\n{p['abstract']}".split()))
+    exp = [
+        dict(
+            primary_category=c, papers=len(ws), fitting=sum(1 for w in ws if w + 128 <= 1024),
+            overflowing=sum(1 for w in ws if w + 128 > 1024), mean_words=sum(ws) / len(ws), max_words=max(ws),
+        )
+        for c, ws in groups.items()
+    ]
+    check(Q.summary_prompts_by_category(spark, data_dir(folder)), exp)
