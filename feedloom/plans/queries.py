@@ -61,6 +61,11 @@ def category_fetch_freshness(spark, root):
     return FD.category_fetch_freshness(_t(spark, root, "feed_pages"))
 
 
+def feed_total_drift(spark, root):
+    """Per category, the reported feed total at first and last usable fetch and its growth."""
+    return FD.feed_total_drift(_t(spark, root, "feed_pages"))
+
+
 def feed_order_violations(spark, root):
     return FD.feed_order_violations(_t(spark, root, "feed_pages"))
 

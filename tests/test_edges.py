@@ -411,3 +411,16 @@ def test_revision_delay_with_missing_dates(spark):
     got = {r["primary_category"]: r.asDict() for r in P.revision_delay_by_category(spark.createDataFrame(rows, P.PAPERS_SCHEMA)).collect()}
     assert got["x"] == dict(primary_category="x", papers=4, revised=2, mean_days=3.0, max_days=3.0, median_days=3.0)
     assert got["y"] == dict(primary_category="y", papers=1, revised=0, mean_days=None, max_days=None, median_days=None)
+
+
+def test_total_drift_skips_failed_and_uncounted_fetches(spark):
+    def page(total):
+        count = "" if total is None else f"<os:totalResults>{total}</os:totalResults>"
+        return ATOM_HEAD + count + entry("1v1", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z") + "</feed>"
+
+    # Fetched in this order, one hour apart: a failure first and last, a page without a count between.
+    rows = [(503, "<html/>"), (200, page(7)), (200, page(None)), (200, page(12)), (None, None)]
+    (got,) = FD.feed_total_drift(pages_df(spark, rows)).collect()
+    assert got.asDict() == dict(
+        category="x.A", usable_pages=3, totals_seen=2, first_total=7, last_total=12, min_total=7, max_total=12, growth=5
+    )

@@ -344,3 +344,31 @@ def test_summary_prompts_by_category(spark, folder):
         for c, ws in groups.items()
     ]
     check(Q.summary_prompts_by_category(spark, data_dir(folder)), exp)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_total_drift(spark, folder):
+    groups = collections.defaultdict(list)
+    for p in raw(folder, "feed_pages"):
+        usable, _, root = R.page_status(p["status"], p["body"])
+        total = None
+        if usable:
+            el = root.find(R.OPENSEARCH + "totalResults")
+            total = int(el.text) if el is not None and el.text and el.text.strip().isdigit() else None
+        groups[p["category"]].append((usable, total, p["fetched_at"], p["page_id"]))
+    exp = []
+    for cat, rows in groups.items():
+        counted = sorted((f, pid, t) for u, t, f, pid in rows if u and t is not None)
+        totals = [t for _, _, t in counted]
+        first = counted[0][2] if counted else None
+        last = counted[-1][2] if counted else None
+        exp.append(
+            dict(
+                category=cat, usable_pages=sum(1 for u, *_ in rows if u), totals_seen=len(set(totals)),
+                first_total=first, last_total=last, min_total=min(totals, default=None),
+                max_total=max(totals, default=None), growth=None if first is None else last - first,
+            )
+        )
+    check(Q.feed_total_drift(spark, data_dir(folder)), exp)
+    # The check means something only if some fetch in the tables failed.
+    assert any(not u for rows in groups.values() for u, *_ in rows)
