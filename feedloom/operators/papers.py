@@ -77,8 +77,42 @@ def feed_entries(pages: DataFrame, fields=None) -> DataFrame:
     )
 
 
+# The raw entry field each paper column is cleaned from (paper_id and version both come from the id).
+PAPER_SOURCE_FIELDS = {
+    "paper_id": "id",
+    "version": "id",
+    "title": "title",
+    "abstract": "summary",
+    "published": "published",
+    "updated": "updated",
+    "authors": "author",
+    "categories": "category",
+    "primary_category": "`px:primary_category`",
+}
+
+
+def entry_fields_for(columns) -> list:
+    """The raw entry fields to parse for paper ``columns``; id and updated always, as the copies need them."""
+    wanted = {"id", "updated"} | {PAPER_SOURCE_FIELDS[c] for c in columns}
+    return [f for f in ENTRY_COLUMN_NAMES if f in wanted]
+
+
 def clean_entries(entries: DataFrame, keep_raw_dates: bool = False) -> DataFrame:
-    """Typed, cleaned paper fields of each entry copy (plus its page coordinates)."""
+    """Typed, cleaned paper fields of each entry copy (plus its page coordinates).
+
+    Only the paper columns whose raw field ``entries`` carries are produced, so a
+    caller that parsed fewer fields gets fewer columns.
+    """
+    have = set(entries.columns)
+    cleaned = {
+        "title": lambda: clean_text("raw_title"),
+        "abstract": lambda: clean_text("raw_summary"),
+        "published": lambda: parse_instant("raw_published"),
+        "updated": lambda: parse_instant("raw_updated"),
+        "authors": lambda: F.transform(F.coalesce(F.col("raw_authors"), F.array()), lambda a: clean_text(a["name"])),
+        "categories": lambda: F.transform(F.coalesce(F.col("raw_categories"), F.array()), lambda c: c["_term"]),
+        "primary_category": lambda: F.col("raw_primary_category._term"),
+    }
     raw_dates = ["raw_published", "raw_updated"] if keep_raw_dates else []
     return entries.select(
         "page_id",
@@ -89,31 +123,37 @@ def clean_entries(entries: DataFrame, keep_raw_dates: bool = False) -> DataFrame
         "paper_id",
         "version",
         *raw_dates,
-        clean_text("raw_title").alias("title"),
-        clean_text("raw_summary").alias("abstract"),
-        parse_instant("raw_published").alias("published"),
-        parse_instant("raw_updated").alias("updated"),
-        F.transform(F.coalesce(F.col("raw_authors"), F.array()), lambda a: clean_text(a["name"])).alias("authors"),
-        F.transform(F.coalesce(F.col("raw_categories"), F.array()), lambda c: c["_term"]).alias("categories"),
-        F.col("raw_primary_category._term").alias("primary_category"),
+        *[
+            make().alias(c)
+            for c, make in cleaned.items()
+            if ENTRY_COLUMN_NAMES[PAPER_SOURCE_FIELDS[c]] in have
+        ],
     )
 
 
-def harvest_papers(pages: DataFrame) -> DataFrame:
+def harvest_papers(pages: DataFrame, columns=None) -> DataFrame:
     """One clean row per paper over all entries of usable pages.
 
     Among copies the latest parsed ``updated`` wins, then the latest ``fetched_at``,
     then the lowest ``page_id`` (and the first position on that page). ``max_by``
     is a partial aggregate, so copies are reduced before the shuffle on
     ``paper_id`` and a paper with very many copies does not land whole in one task.
+
+    ``columns`` (default: all of ``PAPER_COLUMNS``) names the paper columns to
+    keep. The XML parser then reads only the entry fields behind them, which
+    matters because titles and abstracts are most of a page; the winning copy
+    does not depend on the columns, so the rows are the same.
     """
-    return harvest_papers_from_entries(clean_entries(feed_entries(pages)))
+    columns = [c for c in PAPER_COLUMNS if c in set(columns or PAPER_COLUMNS) | {"paper_id"}]
+    entries = feed_entries(pages, fields=entry_fields_for(columns))
+    return harvest_papers_from_entries(clean_entries(entries)).select(*columns)
 
 
 def harvest_papers_from_entries(rows: DataFrame) -> DataFrame:
-    """The de-duplication step of the harvest over cleaned entry copies."""
+    """The de-duplication step of the harvest over cleaned entry copies (any subset of paper columns)."""
+    kept = [c for c in PAPER_COLUMNS[1:] if c in rows.columns]
     winner = F.max_by(
-        F.struct(*[F.col(c) for c in PAPER_COLUMNS[1:]]),
+        F.struct(*[F.col(c) for c in kept]),
         F.struct(
             F.col("updated"),
             F.col("fetched_at"),

@@ -29,9 +29,13 @@ def _t(spark, root, name):
     return read_table(spark, root, name)
 
 
-def papers_table(spark: SparkSession, root: str) -> DataFrame:
-    """The harvested papers of all fetched pages under ``root``."""
-    return P.harvest_papers(_t(spark, root, "feed_pages"))
+def papers_table(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """The harvested papers of all fetched pages under ``root``, with ``columns`` (default: all).
+
+    Each report names the paper columns it reads, so the pages' XML is parsed
+    only for the entry fields behind them.
+    """
+    return P.harvest_papers(_t(spark, root, "feed_pages"), columns)
 
 
 # Feed: orders, plans, pages -------------------------------------------------
@@ -104,64 +108,65 @@ def latest_papers_in_category(spark, root, category: str | None = None, n: int =
     pages = _t(spark, root, "feed_pages")
     if category is None:
         category = P.default_category(pages)
-    return P.latest_papers_in_category(P.harvest_papers(pages), category, n)
+    cols = ["paper_id", "title", "abstract", "published", "updated", "authors", "categories"]
+    return P.latest_papers_in_category(P.harvest_papers(pages, cols), category, n)
 
 
 def papers_in_category(spark, root, category: str | None = None):
     pages = _t(spark, root, "feed_pages")
     if category is None:
         category = P.default_category(pages)
-    return P.papers_in_category(P.harvest_papers(pages), category)
+    return P.papers_in_category(P.harvest_papers(pages, ["paper_id", "title", "published", "categories"]), category)
 
 
 def newest_papers(spark, root, n: int = 1000):
-    return P.newest_papers(papers_table(spark, root), n)
+    return P.newest_papers(papers_table(spark, root, ["paper_id", "published", "title"]), n)
 
 
 def papers_page(spark, root, start: int = 0, size: int = 100):
-    return P.papers_page(papers_table(spark, root), start, size)
+    return P.papers_page(papers_table(spark, root, ["paper_id", "published", "title"]), start, size)
 
 
 def papers_preview(spark, root, n: int = 5, width: int = 80):
-    return P.papers_preview(papers_table(spark, root), n, width)
+    return P.papers_preview(papers_table(spark, root, ["paper_id", "published", "title", "abstract", "authors"]), n, width)
 
 
 def latest_papers_per_category(spark, root, n: int = 1000):
-    return P.latest_papers_per_category(papers_table(spark, root), n)
+    return P.latest_papers_per_category(papers_table(spark, root, ["paper_id", "published", "categories"]), n)
 
 
 def monthly_submissions(spark, root):
-    return P.monthly_submissions(papers_table(spark, root))
+    return P.monthly_submissions(papers_table(spark, root, ["primary_category", "published", "version"]))
 
 
 def author_paper_counts(spark, root):
-    return P.author_paper_counts(papers_table(spark, root))
+    return P.author_paper_counts(papers_table(spark, root, ["paper_id", "published", "authors"]))
 
 
 def papers_by_author_category(spark, root):
     """Papers per author and primary category, with the share of the author's papers."""
-    return P.papers_by_author_category(papers_table(spark, root))
+    return P.papers_by_author_category(papers_table(spark, root, ["primary_category", "published", "authors"]))
 
 
 def revision_delay_by_category(spark, root):
     """Revised papers per primary category and the days their revisions took."""
-    return P.revision_delay_by_category(papers_table(spark, root))
+    return P.revision_delay_by_category(papers_table(spark, root, ["primary_category", "version", "published", "updated"]))
 
 
 def category_cross_listing(spark, root):
-    return P.category_cross_listing(papers_table(spark, root))
+    return P.category_cross_listing(papers_table(spark, root, ["categories"]))
 
 
 def paper_field_quality(spark, root):
-    return P.paper_field_quality(papers_table(spark, root))
+    return P.paper_field_quality(papers_table(spark, root, ["primary_category", "abstract", "authors", "published"]))
 
 
 def category_trend_7d(spark, root):
-    return P.category_trend_7d(papers_table(spark, root))
+    return P.category_trend_7d(papers_table(spark, root, ["published", "categories"]))
 
 
 def distinct_authors_approx(spark, root):
-    return P.distinct_authors_approx(papers_table(spark, root))
+    return P.distinct_authors_approx(papers_table(spark, root, ["primary_category", "authors"]))
 
 
 def papers_raw_zone_export(spark, root):
@@ -309,7 +314,7 @@ def pending_jobs(spark, root):
 
 def papers_without_reply(spark, root):
     return L.papers_without_reply(
-        papers_table(spark, root),
+        papers_table(spark, root, ["paper_id", "primary_category", "published"]),
         _t(spark, root, "prompt_jobs"),
         _t(spark, root, "completion_log"),
         _t(spark, root, "stream_bodies"),
@@ -318,7 +323,7 @@ def papers_without_reply(spark, root):
 
 
 def paper_reply_report(spark, root):
-    return L.paper_reply_report(papers_table(spark, root), _t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))
+    return L.paper_reply_report(papers_table(spark, root, ["paper_id", "title", "primary_category"]), _t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))
 
 
 def threads_with_replies(spark, root):
@@ -328,7 +333,7 @@ def threads_with_replies(spark, root):
 def category_reply_coverage(spark, root):
     """Per primary category: papers harvested, named by a job, and answered."""
     return L.category_reply_coverage(
-        papers_table(spark, root),
+        papers_table(spark, root, ["paper_id", "primary_category"]),
         _t(spark, root, "prompt_jobs"),
         _t(spark, root, "completion_log"),
         _t(spark, root, "stream_bodies"),
@@ -359,4 +364,4 @@ def latest_paper_requests(spark, root, model: str = L.DEFAULT_MODEL):
 
 def summary_prompts_by_category(spark, root):
     """Per primary category, papers whose summary prompt fits the context with the reply cap."""
-    return L.summary_prompts_by_category(papers_table(spark, root))
+    return L.summary_prompts_by_category(papers_table(spark, root, ["primary_category", "abstract"]))

@@ -85,6 +85,9 @@ def test_page_problems(spark):
     ]
     got = {r["page_id"]: r for r in FD.feed_page_status(pages_df(spark, rows)).collect()}
     assert [got[i]["problem"] for i in range(8)] == [None, "not_xml", "not_feed", None, "http", "transport", "not_xml", "not_feed"]
+    # Parsing only the fields a narrow harvest reads finds the same problems.
+    narrow = parse_pages(pages_df(spark, rows), fields=["id", "updated"]).select("page_id", "problem").collect()
+    assert {r["page_id"]: r["problem"] for r in narrow} == {i: got[i]["problem"] for i in range(8)}
     assert got[0]["total_results"] == 7 and got[0]["n_entries"] == 1
     assert got[3]["n_entries"] == 0 and got[3]["total_results"] is None
     assert got[1]["n_entries"] is None
