@@ -254,6 +254,36 @@ def job_outcomes_by_model(jobs: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def attempt_problem(status="status", raw_error="raw_error", error="error") -> Column:
+    """Why a buffered attempt failed, from its status, transport error and parsed error (null: answered)."""
+    st, e = F.col(status), F.col(error)
+    return (
+        F.when(e.isNull(), F.lit(None).cast("string"))
+        .when(st.isNull() | F.col(raw_error).isNotNull(), F.lit("transport"))
+        .when(st == 429, F.lit("rate_limited"))
+        .when(st.between(500, 599), F.lit("server_error"))
+        .when(st != 200, F.lit("client_error"))
+        .when(e == "invalid_json", F.lit("invalid_json"))
+        .when(e == "empty_choices", F.lit("empty_choices"))
+        .otherwise(F.lit("error_body"))
+    )
+
+
+def attempt_failures_by_day(jobs: DataFrame, log: DataFrame) -> DataFrame:
+    """Stored buffered responses per model, UTC day of receipt and problem, to watch the chat service.
+
+    Every row of the log counts (``responses``), with the distinct jobs behind
+    them; a null problem counts the answered ones. The model comes from the job
+    (null for a response whose job is unknown). Partial aggregates only.
+    """
+    parsed = parse_completion(log.select("job_id", "status", "received_at", "body", F.col("error").alias("raw_error"), "error"))
+    df = parsed.join(jobs.select("job_id", "model"), "job_id", "left")
+    return df.groupBy("model", utc_date("received_at").alias("day"), attempt_problem().alias("problem")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_distinct("job_id").alias("jobs"),
+    )
+
+
 def retry_chains(log: DataFrame) -> DataFrame:
     """Each buffered job's statuses in arrival order, first and last arrival, and whether any attempt succeeded."""
     parsed = parse_completion(log)

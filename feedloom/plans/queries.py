@@ -365,3 +365,8 @@ def latest_paper_requests(spark, root, model: str = L.DEFAULT_MODEL):
 def summary_prompts_by_category(spark, root):
     """Per primary category, papers whose summary prompt fits the context with the reply cap."""
     return L.summary_prompts_by_category(papers_table(spark, root, ["primary_category", "abstract"]))
+
+
+def attempt_failures_by_day(spark, root):
+    """Stored buffered responses per model, UTC day and problem kind."""
+    return C.attempt_failures_by_day(_t(spark, root, "prompt_jobs"), _t(spark, root, "completion_log"))

@@ -427,3 +427,34 @@ def test_total_drift_skips_failed_and_uncounted_fetches(spark):
     assert got.asDict() == dict(
         category="x.A", usable_pages=3, totals_seen=2, first_total=7, last_total=12, min_total=7, max_total=12, growth=5
     )
+
+
+def test_attempt_failures_by_kind(spark):
+    ok = json.dumps({"choices": [{"message": {"content": "x"}, "finish_reason": "stop"}]})
+    day2 = T0 + dt.timedelta(days=1)
+    rows = [
+        (1, 1, 1, 200, T0, ok, None),
+        (2, 1, 2, 200, T0, ok, None),
+        (3, 2, 1, 429, T0, '{"error": {"message": "slow down"}}', None),
+        (4, 2, 2, 502, T0, "<html/>", None),
+        (5, 3, 1, 400, T0, '{"error": {"message": "bad"}}', None),
+        (6, 3, 2, None, T0, None, "reset"),
+        (7, 4, 1, 200, T0, "{", None),
+        (8, 4, 2, 200, T0, '{"choices": []}', None),
+        (9, 4, 3, 200, T0, '{"error": {"message": "oops"}}', None),
+        (10, 9, 1, 200, day2, ok, None),
+    ]
+    jobs = jobs_df(spark, [(j, None, None, "p", "m", None, None, False, T0) for j in (1, 2, 3, 4)])
+    got = {(r["model"], r["day"], r["problem"]): (r["responses"], r["jobs"]) for r in C.attempt_failures_by_day(jobs, log_df(spark, rows)).collect()}
+    d1, d2 = T0.date(), day2.date()
+    assert got == {
+        ("m", d1, None): (2, 1),
+        ("m", d1, "rate_limited"): (1, 1),
+        ("m", d1, "server_error"): (1, 1),
+        ("m", d1, "client_error"): (1, 1),
+        ("m", d1, "transport"): (1, 1),
+        ("m", d1, "invalid_json"): (1, 1),
+        ("m", d1, "empty_choices"): (1, 1),
+        ("m", d1, "error_body"): (1, 1),
+        (None, d2, None): (1, 1),
+    }
