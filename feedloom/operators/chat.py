@@ -123,9 +123,13 @@ def build_chat_requests(jobs: DataFrame, turns: DataFrame) -> DataFrame:
 
 
 def context_budget(df: DataFrame, tokens_col: str = "tokens", max_tokens_col: str = "max_tokens", context: int = CONTEXT_TOKENS) -> DataFrame:
-    """Add ``fits`` (prompt plus reply cap within the context) and ``overflow`` (tokens over it)."""
+    """Add ``fits`` (prompt plus reply cap within the context) and ``overflow`` (tokens over it).
+
+    Both are null when the count or the cap is (``greatest`` alone would skip the null).
+    """
     total = F.col(tokens_col) + F.col(max_tokens_col)
-    return df.withColumn("fits", total <= context).withColumn("overflow", F.greatest(total - context, F.lit(0)).cast("bigint"))
+    overflow = F.when(total.isNotNull(), F.greatest(total - context, F.lit(0)))
+    return df.withColumn("fits", total <= context).withColumn("overflow", overflow.cast("bigint"))
 
 
 def message_words(messages="messages"):

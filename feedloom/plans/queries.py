@@ -65,6 +65,11 @@ def category_fetch_freshness(spark, root):
     return FD.category_fetch_freshness(_t(spark, root, "feed_pages"))
 
 
+def short_pages(spark, root):
+    """Usable fetches with fewer entries than the feed's reported total promises at their offset."""
+    return FD.short_pages(_t(spark, root, "feed_pages"))
+
+
 def feed_total_drift(spark, root):
     """Per category, the reported feed total at first and last usable fetch and its growth."""
     return FD.feed_total_drift(_t(spark, root, "feed_pages"))

@@ -118,9 +118,9 @@ def test_order_ties_nulls_and_pages(spark):
 
 
 def test_budget_edges(spark):
-    df = spark.createDataFrame([(1, 896, 128), (2, 897, 128)], "job_id long, tokens long, max_tokens long")
+    df = spark.createDataFrame([(1, 896, 128), (2, 897, 128), (3, None, 128)], "job_id long, tokens long, max_tokens long")
     got = {r["job_id"]: (r["fits"], r["overflow"]) for r in C.context_budget(df).collect()}
-    assert got == {1: (True, 0), 2: (False, 1)}
+    assert got == {1: (True, 0), 2: (False, 1), 3: (None, None)}
 
 
 def jobs_df(spark, rows):
@@ -458,3 +458,15 @@ def test_attempt_failures_by_kind(spark):
         ("m", d1, "error_body"): (1, 1),
         (None, d2, None): (1, 1),
     }
+
+
+def test_short_pages_at_the_end_of_the_feed(spark):
+    def page(total, n):
+        entries = "".join(entry(f"{i}v1", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z") for i in range(n))
+        count = "" if total is None else f"<os:totalResults>{total}</os:totalResults>"
+        return ATOM_HEAD + count + entries + "</feed>"
+
+    # All pages are at start 0 with 25 per page (see pages_df): full, short, short past the total, no total, failed.
+    rows = [(200, page(30, 25)), (200, page(30, 20)), (200, page(3, 2)), (200, page(None, 1)), (503, "<html/>")]
+    got = {(r["page_id"], r["expected_entries"], r["missing_entries"]) for r in FD.short_pages(pages_df(spark, rows).withColumn("max_results", F.lit(25).cast("bigint"))).collect()}
+    assert got == {(1, 25, 5), (2, 3, 1)}

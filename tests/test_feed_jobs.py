@@ -372,3 +372,28 @@ def test_feed_total_drift(spark, folder):
     check(Q.feed_total_drift(spark, data_dir(folder)), exp)
     # The check means something only if some fetch in the tables failed.
     assert any(not u for rows in groups.values() for u, *_ in rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_short_pages(spark, folder):
+    exp = []
+    for p in raw(folder, "feed_pages"):
+        usable, _, root = R.page_status(p["status"], p["body"])
+        if not usable:
+            continue
+        el = root.find(R.OPENSEARCH + "totalResults")
+        total = int(el.text) if el is not None and el.text and el.text.strip().isdigit() else None
+        n = len(root.findall(R.ATOM + "entry"))
+        if total is None or p["max_results"] is None or p["start"] is None:
+            continue
+        expected = max(0, min(p["max_results"], total - p["start"]))
+        if n < expected:
+            exp.append(
+                dict(
+                    page_id=p["page_id"], category=p["category"], start=p["start"], fetched_at=p["fetched_at"],
+                    max_results=p["max_results"], total_results=total, n_entries=n,
+                    expected_entries=expected, missing_entries=expected - n,
+                )
+            )
+    assert exp, "the tables hold short pages"
+    check(Q.short_pages(spark, data_dir(folder)), exp)
