@@ -235,6 +235,48 @@ def latest_papers_in_category(papers: DataFrame, category: str, n: int = 1000) -
     )
 
 
+# Up to this many winning pages are named to the page scan as a pushed-down IN filter.
+PAGE_FILTER_LIMIT = 10_000
+
+
+def latest_papers_in_category_from_pages(pages: DataFrame, category: str, n: int = 1000) -> DataFrame:
+    """The flagship straight from raw pages, in two passes.
+
+    The first pass parses only ids, dates and categories, picks each paper's
+    winning copy (as :func:`harvest_papers` does) with its page and position,
+    and keeps the ``n`` newest papers of ``category``; that top-k is checkpointed
+    to the shared folder. The second pass parses every field of only the pages
+    holding those winners: at most ``n`` pages, named to the scan as a pushed
+    IN filter up to ``PAGE_FILTER_LIMIT`` and joined otherwise. So the full text
+    of the whole feed is neither parsed nor shuffled for a result of ``n`` rows.
+    """
+    from feedloom.session import shared_dir
+
+    shared_dir(pages.sparkSession)  # checkpoint() writes under the shared folder
+    narrow = clean_entries(feed_entries(pages, fields=["id", "published", "updated", "category"]))
+    winner = F.max_by(
+        F.struct("published", "categories", "page_id", "position"),
+        F.struct(
+            F.col("updated"),
+            F.col("fetched_at"),
+            (-F.col("page_id")).alias("neg_page"),
+            (-F.col("position")).alias("neg_position"),
+        ),
+    )
+    winners = narrow.groupBy("paper_id").agg(winner.alias("w")).select("paper_id", "w.*")
+    matches = winners.where(F.array_contains("categories", F.lit(category)))
+    top = _ranked_top(matches, n, ["paper_id", "page_id", "position"]).checkpoint()
+    if n <= PAGE_FILTER_LIMIT:
+        ids = [r["page_id"] for r in top.select("page_id").distinct().collect()]
+        wanted = pages.where(F.col("page_id").isin(ids))
+    else:
+        wanted = pages.join(top.select("page_id").distinct(), "page_id", "left_semi")
+    full = clean_entries(feed_entries(wanted))
+    return full.join(top.select("rank", "page_id", "position"), ["page_id", "position"]).select(
+        "rank", "paper_id", "title", "abstract", "published", "updated", "authors", "categories"
+    )
+
+
 def papers_latest(papers: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` newest papers with every column, ranked from 1."""
     return _ranked_top(papers, n, [c for c in papers.columns])

@@ -113,8 +113,7 @@ def latest_papers_in_category(spark, root, category: str | None = None, n: int =
     pages = _t(spark, root, "feed_pages")
     if category is None:
         category = P.default_category(pages)
-    cols = ["paper_id", "title", "abstract", "published", "updated", "authors", "categories"]
-    return P.latest_papers_in_category(P.harvest_papers(pages, cols), category, n)
+    return P.latest_papers_in_category_from_pages(pages, category, n)
 
 
 def papers_in_category(spark, root, category: str | None = None):

@@ -470,3 +470,19 @@ def test_short_pages_at_the_end_of_the_feed(spark):
     rows = [(200, page(30, 25)), (200, page(30, 20)), (200, page(3, 2)), (200, page(None, 1)), (503, "<html/>")]
     got = {(r["page_id"], r["expected_entries"], r["missing_entries"]) for r in FD.short_pages(pages_df(spark, rows).withColumn("max_results", F.lit(25).cast("bigint"))).collect()}
     assert got == {(1, 25, 5), (2, 3, 1)}
+
+
+@pytest.mark.parametrize("page_filter_limit", [P.PAGE_FILTER_LIMIT, 0])
+def test_flagship_from_pages_follows_the_winning_copy(spark, monkeypatch, page_filter_limit):
+    monkeypatch.setattr(P, "PAGE_FILTER_LIMIT", page_filter_limit)
+    d = "2024-01-0{}T00:00:00Z"
+    # Paper 1 left x.A in its newer copy; paper 2's newer copy has a new title; paper 3 is only on the first page.
+    first = ATOM_HEAD + entry("1v1", d.format(1), d.format(1)) + entry("2v1", d.format(2), d.format(2), title="Old") + entry("3v1", d.format(3), d.format(3)) + "</feed>"
+    second = ATOM_HEAD + entry("1v2", d.format(1), d.format(5), cats=("y.B",)) + entry("2v2", d.format(2), d.format(6), title="New") + "</feed>"
+    pages = pages_df(spark, [(200, first), (200, second)])
+    got = [(r["rank"], r["paper_id"], r["title"]) for r in P.latest_papers_in_category_from_pages(pages, "x.A", 10).orderBy("rank").collect()]
+    assert got == [(1, "3", "T"), (2, "2", "New")]
+    stored = P.latest_papers_in_category(P.harvest_papers(pages), "x.A", 10)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(
+        tuple(r) for r in P.latest_papers_in_category_from_pages(pages, "x.A", 10).collect()
+    )
