@@ -244,15 +244,14 @@ def latest_papers_in_category_from_pages(pages: DataFrame, category: str, n: int
 
     The first pass parses only ids, dates and categories, picks each paper's
     winning copy (as :func:`harvest_papers` does) with its page and position,
-    and keeps the ``n`` newest papers of ``category``; that top-k is checkpointed
-    to the shared folder. The second pass parses every field of only the pages
-    holding those winners: at most ``n`` pages, named to the scan as a pushed
-    IN filter up to ``PAGE_FILTER_LIMIT`` and joined otherwise. So the full text
-    of the whole feed is neither parsed nor shuffled for a result of ``n`` rows.
+    and keeps the ``n`` newest papers of ``category``. The second pass parses every field of only the pages
+    holding those winners: at most ``n`` pages. Up to ``PAGE_FILTER_LIMIT`` the
+    winners (rank, page, position) are collected and the pages named to the scan
+    as a pushed IN filter; beyond it the top-k is checkpointed and joined. So the
+    full text of the whole feed is neither parsed nor shuffled for ``n`` rows.
     """
     from feedloom.session import shared_dir
 
-    shared_dir(pages.sparkSession)  # checkpoint() writes under the shared folder
     narrow = clean_entries(feed_entries(pages, fields=["id", "published", "updated", "category"]))
     winner = F.max_by(
         F.struct("published", "categories", "page_id", "position"),
@@ -265,14 +264,18 @@ def latest_papers_in_category_from_pages(pages: DataFrame, category: str, n: int
     )
     winners = narrow.groupBy("paper_id").agg(winner.alias("w")).select("paper_id", "w.*")
     matches = winners.where(F.array_contains("categories", F.lit(category)))
-    top = _ranked_top(matches, n, ["paper_id", "page_id", "position"]).checkpoint()
+    top = _ranked_top(matches, n, ["page_id", "position"])
     if n <= PAGE_FILTER_LIMIT:
-        ids = [r["page_id"] for r in top.select("page_id").distinct().collect()]
-        wanted = pages.where(F.col("page_id").isin(ids))
+        # At most PAGE_FILTER_LIMIT small rows: kept on the driver, they name the pages to the scan.
+        rows = top.select("rank", "page_id", "position").collect()
+        top = pages.sparkSession.createDataFrame(rows, "rank int, page_id bigint, position int")
+        wanted = pages.where(F.col("page_id").isin(sorted({r["page_id"] for r in rows})))
     else:
+        shared_dir(pages.sparkSession)  # checkpoint() writes under the shared folder
+        top = top.select("rank", "page_id", "position").checkpoint()
         wanted = pages.join(top.select("page_id").distinct(), "page_id", "left_semi")
     full = clean_entries(feed_entries(wanted))
-    return full.join(top.select("rank", "page_id", "position"), ["page_id", "position"]).select(
+    return full.join(top, ["page_id", "position"]).select(
         "rank", "paper_id", "title", "abstract", "published", "updated", "authors", "categories"
     )
 
