@@ -239,22 +239,25 @@ def latest_papers_in_category(papers: DataFrame, category: str, n: int = 1000) -
 PAGE_FILTER_LIMIT = 10_000
 
 
-def latest_papers_in_category_from_pages(pages: DataFrame, category: str, n: int = 1000) -> DataFrame:
-    """The flagship straight from raw pages, in two passes.
-
-    The first pass parses only ids, dates and categories, picks each paper's
-    winning copy (as :func:`harvest_papers` does) with its page and position,
-    and keeps the ``n`` newest papers of ``category``. The second pass parses every field of only the pages
-    holding those winners: at most ``n`` pages. Up to ``PAGE_FILTER_LIMIT`` the
-    winners (rank, page, position) are collected and the pages named to the scan
-    as a pushed IN filter; beyond it the top-k is checkpointed and joined. So the
-    full text of the whole feed is neither parsed nor shuffled for ``n`` rows.
+def newest_with_full_text(pages: DataFrame, n: int, cols, category: str | None = None) -> DataFrame:
+    """The ``n`` newest papers (of ``category`` when given) straight from raw pages, in two passes.
+
+    The first pass parses only ids, dates (and categories when filtering), picks
+    each paper's winning copy (as :func:`harvest_papers` does) with its page and
+    position, and keeps the ``n`` newest. The second pass parses every field of
+    only the pages holding those winners: at most ``n`` pages. Up to
+    ``PAGE_FILTER_LIMIT`` the winners (rank, page, position) are collected and
+    the pages named to the scan as a pushed IN filter; beyond it the top-k is
+    checkpointed and joined. So the full text of the whole feed is neither
+    parsed nor shuffled for ``n`` rows. Returns ``rank`` and paper ``cols``.
     """
     from feedloom.session import shared_dir
 
-    narrow = clean_entries(feed_entries(pages, fields=["id", "published", "updated", "category"]))
+    fields = ["id", "published", "updated"] + (["category"] if category is not None else [])
+    narrow = clean_entries(feed_entries(pages, fields=fields))
+    kept = ["published", "page_id", "position"] + (["categories"] if category is not None else [])
     winner = F.max_by(
-        F.struct("published", "categories", "page_id", "position"),
+        F.struct(*kept),
         F.struct(
             F.col("updated"),
             F.col("fetched_at"),
@@ -263,21 +266,31 @@ def latest_papers_in_category_from_pages(pages: DataFrame, category: str, n: int
         ),
     )
     winners = narrow.groupBy("paper_id").agg(winner.alias("w")).select("paper_id", "w.*")
-    matches = winners.where(F.array_contains("categories", F.lit(category)))
-    top = _ranked_top(matches, n, ["page_id", "position"])
+    if category is not None:
+        winners = winners.where(F.array_contains("categories", F.lit(category)))
+    top = _ranked_top(winners, n, ["page_id", "position"])
     if n <= PAGE_FILTER_LIMIT:
         # At most PAGE_FILTER_LIMIT small rows: kept on the driver, they name the pages to the scan.
-        rows = top.select("rank", "page_id", "position").collect()
+        rows = top.collect()
         top = pages.sparkSession.createDataFrame(rows, "rank int, page_id bigint, position int")
         wanted = pages.where(F.col("page_id").isin(sorted({r["page_id"] for r in rows})))
     else:
         shared_dir(pages.sparkSession)  # checkpoint() writes under the shared folder
-        top = top.select("rank", "page_id", "position").checkpoint()
+        top = top.checkpoint()
         wanted = pages.join(top.select("page_id").distinct(), "page_id", "left_semi")
     full = clean_entries(feed_entries(wanted))
-    return full.join(top, ["page_id", "position"]).select(
-        "rank", "paper_id", "title", "abstract", "published", "updated", "authors", "categories"
-    )
+    return full.join(top, ["page_id", "position"]).select("rank", *cols)
+
+
+def latest_papers_in_category_from_pages(pages: DataFrame, category: str, n: int = 1000) -> DataFrame:
+    """The flagship straight from raw pages (see :func:`newest_with_full_text`)."""
+    cols = ["paper_id", "title", "abstract", "published", "updated", "authors", "categories"]
+    return newest_with_full_text(pages, n, cols, category)
+
+
+def papers_preview_from_pages(pages: DataFrame, n: int = 5, width: int = 80) -> DataFrame:
+    """The preview straight from raw pages: full text is parsed on at most ``n`` pages."""
+    return _preview(newest_with_full_text(pages, n, ["paper_id", "published", "title", "abstract", "authors"]), width)
 
 
 def papers_latest(papers: DataFrame, n: int = 1000) -> DataFrame:
@@ -333,7 +346,10 @@ def _deep_page(narrow: DataFrame, start: int, size: int) -> DataFrame:
 
 def papers_preview(papers: DataFrame, n: int = 5, width: int = 80) -> DataFrame:
     """The ``n`` newest papers with title and abstract cut to ``width`` code points."""
-    top = _ranked_top(papers, n, ["paper_id", "published", "title", "abstract", "authors"])
+    return _preview(_ranked_top(papers, n, ["paper_id", "published", "title", "abstract", "authors"]), width)
+
+
+def _preview(top: DataFrame, width: int) -> DataFrame:
     return top.select(
         "rank",
         "paper_id",

@@ -132,7 +132,7 @@ def papers_page(spark, root, start: int = 0, size: int = 100):
 
 
 def papers_preview(spark, root, n: int = 5, width: int = 80):
-    return P.papers_preview(papers_table(spark, root, ["paper_id", "published", "title", "abstract", "authors"]), n, width)
+    return P.papers_preview_from_pages(_t(spark, root, "feed_pages"), n, width)
 
 
 def latest_papers_per_category(spark, root, n: int = 1000):

@@ -39,22 +39,27 @@ def test_token_counts_use_an_arrow_stage(spark):
     assert "ArrowEvalPython" in plan_of(Q.prompt_token_counts(spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["newest_papers", "papers_page", "papers_preview"])
+@pytest.mark.parametrize("name", ["newest_papers", "papers_page"])
 def test_top_k_has_no_global_sort(spark, name):
     plan = plan_of(getattr(Q, name)(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
     assert not re.search(r"Sort \[[^\]]*\], true", plan), plan
 
 
-def test_flagship_parses_full_text_only_on_the_winning_pages(spark):
+@pytest.mark.parametrize("name", ["latest_papers_in_category", "papers_preview"])
+def test_newest_reports_parse_full_text_only_on_the_winning_pages(spark, name):
+    plan = plan_of(getattr(Q, name)(spark, data_dir("sf0.001")))
+    # One winning page makes Spark write the IN list as an equality.
+    assert re.search(r"PushedFilters: \[[^\]]*(In\(page_id,|EqualTo\(page_id,)", plan), plan
+    assert not re.search(r"Sort \[[^\]]*\], true", plan), plan
+
+
+def test_newest_reports_over_a_stored_table_are_top_k(spark):
     from feedloom.operators import papers as P
 
-    plan = plan_of(Q.latest_papers_in_category(spark, data_dir("sf0.001")))
-    assert re.search(r"PushedFilters: \[In\(page_id,", plan), plan
-    assert not re.search(r"Sort \[[^\]]*\], true", plan), plan
-    # Over a stored papers table the same report is a top-k.
     stored = Q.papers_table(spark, data_dir("sf0.001"))
     assert "TakeOrderedAndProject" in plan_of(P.latest_papers_in_category(stored, "x", 10))
+    assert "TakeOrderedAndProject" in plan_of(P.papers_preview(stored))
 
 
 def test_top_n_per_category_limits_before_the_shuffle(spark):
