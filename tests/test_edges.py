@@ -489,3 +489,4 @@ def test_flagship_from_pages_follows_the_winning_copy(spark, monkeypatch, page_f
     preview = sorted(tuple(r) for r in P.papers_preview_from_pages(pages, 2, 2).collect())
     assert preview == sorted(tuple(r) for r in P.papers_preview(P.harvest_papers(pages), 2, 2).collect())
     assert [r[1] for r in preview] == ["3", "2"]
+    assert P.latest_papers_in_category_from_pages(pages, "z.Z", 10).count() == 0
