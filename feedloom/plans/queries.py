@@ -57,6 +57,11 @@ def pages_to_refetch(spark, root):
     return FD.pages_to_refetch(_t(spark, root, "feed_specs"), _t(spark, root, "feed_pages"))
 
 
+def pages_to_repair(spark, root):
+    """Planned pages without a usable fetch or with only short ones, with the reason."""
+    return FD.pages_to_repair(_t(spark, root, "feed_specs"), _t(spark, root, "feed_pages"))
+
+
 def fetch_failures_by_day(spark, root):
     return FD.fetch_failures_by_day(_t(spark, root, "feed_pages"))
 

@@ -490,3 +490,20 @@ def test_flagship_from_pages_follows_the_winning_copy(spark, monkeypatch, page_f
     assert preview == sorted(tuple(r) for r in P.papers_preview(P.harvest_papers(pages), 2, 2).collect())
     assert [r[1] for r in preview] == ["3", "2"]
     assert P.latest_papers_in_category_from_pages(pages, "z.Z", 10).count() == 0
+
+
+def test_pages_to_repair_reasons(spark):
+    def page(total, n):
+        entries = "".join(entry(f"{i}v1", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z") for i in range(n))
+        count = "" if total is None else f"<os:totalResults>{total}</os:totalResults>"
+        return ATOM_HEAD + count + entries + "</feed>"
+
+    specs = spark.createDataFrame([("x.A", 10, 2)], "category string, n_papers bigint, batch_size bigint")
+    # Offsets 0..8 step 2: short then full; only short; failed only; no total; never fetched (8).
+    fetches = [(0, 200, page(10, 1)), (0, 200, page(10, 2)), (2, 200, page(10, 1)), (4, 503, "<html/>"), (6, 200, page(None, 0))]
+    pages = spark.createDataFrame(
+        [(i, "x.A", start, T0 + dt.timedelta(hours=i), 2, s, b.encode()) for i, (start, s, b) in enumerate(fetches)],
+        "page_id bigint, category string, start bigint, fetched_at timestamp, max_results bigint, status int, body binary",
+    )
+    got = {r["start"]: (r["reason"], r["attempts"]) for r in FD.pages_to_repair(specs, pages).collect()}
+    assert got == {2: ("short", 1), 4: ("missing", 1), 8: ("missing", 0)}
