@@ -1,4 +1,4 @@
-"""Token ids of whole texts with a ``tokenizer.json`` that never joins words across white space.
+"""Token ids of whole texts, looked up word by word.
 
 Words repeat, so each worker keeps the ids of those it has met and only asks the
 tokenizer for new ones.
@@ -7,6 +7,7 @@ tokenizer for new ones.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,44 +18,54 @@ from feedloom.llm.common import words_of
 REMEMBERED = 600_000
 
 
-class WordEncoder:
-    """Encodes texts word by word; equal to encoding them whole."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+class Memory:
+    """The ids of words met so far; ``learn`` gives those of a list of new words."""
 
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, learn: Callable[[list[str]], list[list[int]]]):
+        self.learn = learn
         self._forget()
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids, self.stops = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _add(self, words: list[str]) -> None:
+        ids = self.learn(words)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for each in ids for i in each), np.uint32, int(sizes.sum()))
         self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
         self.ids = np.concatenate([self.ids, flat])
         self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, and how many belong to each text."""
-        words, counts = words_of(texts)
+    def encode(self, words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words`` one after another, and how many belong to each text of ``counts`` words."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.rows) > REMEMBERED:
             self._forget()
         if new := [w for w in distinct if w not in self.rows]:
-            self._learn(new)
+            self._add(new)
         rows = np.fromiter((self.rows[w] for w in distinct), np.int64, len(distinct))
         rows = rows[coded.indices.to_numpy(zero_copy_only=False)] if len(distinct) else rows
         sizes = self.stops[rows + 1] - self.stops[rows]
         begin = np.cumsum(sizes) - sizes
         ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.stops[rows] - begin, sizes)]
-        ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts)]]
-        return ids, np.diff(ends)
+        return ids, np.diff(np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts)]])
+
+
+class WordEncoder:
+    """Encodes with a ``tokenizer.json`` that never joins words across white space, as if whole."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        self.memory = Memory(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and how many belong to each text."""
+        return self.memory.encode(*words_of(texts))
 
 
 _encoders: dict[str, WordEncoder] = {}

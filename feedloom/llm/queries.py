@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.neighbours import nearest
 from feedloom.llm.packing import packed_sequences
+from feedloom.llm.pieces import decoded, encoded
 from feedloom.llm.quality import judged
 from feedloom.llm.simhash import near_duplicates
 from feedloom.llm.suffixes import without_repeats
@@ -58,3 +60,20 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packed_sequences(_table(spark, root, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SentencePiece ids (number and checksum) and the text that they decode to (a hash)."""
+    return decoded(encoded(_table(spark, root, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_ids"),
+        F.crc32(F.array_join("ids", " ")).alias("ids_crc32"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "parity",
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
