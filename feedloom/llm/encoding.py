@@ -11,11 +11,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from feedloom.llm.common import words_of
 
 #: Words whose ids a worker keeps; beyond that it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class Memory:
@@ -30,7 +31,8 @@ class Memory:
         self.ids, self.stops = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _add(self, words: list[str]) -> None:
-        ids = self.learn(words)
+        # A few at a time: the tokenizer's own results take about a kilobyte for each word.
+        ids = [each for i in range(0, len(words), 5000) for each in self.learn(words[i : i + 5000])]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for each in ids for i in each), np.uint32, int(sizes.sum()))
         self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
@@ -54,17 +56,31 @@ class Memory:
 
 
 class WordEncoder:
-    """Encodes with a ``tokenizer.json`` that never joins words across white space, as if whole."""
+    """Encodes as a whole text would be by a ``tokenizer.json`` that lower-cases, drops white space
+    and splits letters from punctuation before it merges."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        self.memory = Memory(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self.tokenizer = Tokenizer.from_file(path)
+        #: For words of a-z, which pass normaliser and splitter unchanged.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.memory = Memory(self._learn)
+
+    def _learn(self, words: list[str]) -> list[list[int]]:
+        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
+        ids = {}
+        for tokenizer, kind in ((self.merger, True), (self.tokenizer, False)):
+            some = [w for w, p in zip(words, plain) if p is kind]
+            ids.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        return [ids[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many belong to each text."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
+            # The tokenizer lower-cases and parts letters from punctuation anyway; done first, fewer words differ.
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
         return self.memory.encode(*words_of(texts))
 
 
