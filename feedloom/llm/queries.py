@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm import attention
 from feedloom.llm.neighbours import nearest
 from feedloom.llm.packing import packed_sequences
 from feedloom.llm.pieces import decoded, encoded
@@ -77,3 +78,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, root, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is by the attention model and by word counts, learnt from nine in ten."""
+    docs = _table(spark, root, "documents")
+    return attention.scored(docs, ~held_out(10)).select(
+        "doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
