@@ -9,20 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A buffered chat-completion reply; an error may be nested under `error` or be a top-level `message`.
-CHAT_RESPONSE_SCHEMA = (
-    "choices array<struct<message:struct<role:string,content:string>, finish_reason:string>>, "
-    "usage struct<prompt_tokens:bigint, completion_tokens:bigint>, "
-    "error struct<message:string>, message string, _corrupt_record string"
-)
-
-# The payload of one streamed `data:` event.
-STREAM_EVENT_SCHEMA = (
-    "model string, choices array<struct<delta:struct<role:string,content:string>, finish_reason:string>>, "
-    "error struct<message:string>, _corrupt_record string"
-)
-
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+def whole_json(text) -> Column:
+    """``text`` as a variant for :func:`json_field`; null unless it is one JSON value and nothing else.
+
+    The text is parsed inside brackets, because the parser ignores what follows a complete value.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.try_variant_get(v, "$[0]", "variant").isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.when(one, v)
+
+
+def json_field(value: Column, path: str, kind: str = "string") -> Column:
+    """The field at ``path`` (as in ``.choices[0].finish_reason``); null if missing or of another type."""
+    return F.try_variant_get(value, "$[0]" + path, kind)
+
 
 MESSAGE_TYPE = "array<struct<role:string,content:string>>"
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import clean_text, seconds_between, utc_date, word_count
 from feedloom.functions.json import (
-    CHAT_RESPONSE_SCHEMA,
     DEFAULT_MAX_TOKENS,
     DEFAULT_TEMPERATURE,
-    JSON_OPTIONS,
     MESSAGE_TYPE,
     chat_request_json,
+    json_field,
     user_message,
+    whole_json,
 )
 
 CONTEXT_TOKENS = 1024
@@ -162,25 +162,22 @@ def parse_completion(df: DataFrame) -> DataFrame:
     error message, a top-level message, ``invalid_json``, ``empty_choices``.
     Content is never trimmed, and is null whenever ``error`` is set.
     """
-    j = F.from_json(F.col("body"), CHAT_RESPONSE_SCHEMA, JSON_OPTIONS)
-    df = df.withColumn("_j", j)
-    parsed = F.col("body").isNotNull() & F.col("_j._corrupt_record").isNull()
-    first = F.get(F.col("_j.choices"), 0)
-    has_choices = F.coalesce(F.size(F.col("_j.choices")) > 0, F.lit(False))
-    ok = (F.col("status") == 200) & parsed & has_choices
+    df = df.withColumn("_j", whole_json(F.col("body")))
+    j = F.col("_j")
+    ok = (F.col("status") == 200) & json_field(j, ".choices[0]", "variant").isNotNull()
     error = F.when(~F.coalesce(ok, F.lit(False)), F.coalesce(
         F.col("error"),
-        F.when(parsed, F.col("_j.error.message")),
-        F.when(parsed, F.col("_j.message")),
-        F.when(~parsed, F.lit("invalid_json")),
+        json_field(j, ".error.message"),
+        json_field(j, ".message"),
+        F.when(j.isNull(), F.lit("invalid_json")),
         F.lit("empty_choices"),
     ))
     return (
         df.withColumn("error", error)
-        .withColumn("content", F.when(F.col("error").isNull(), first["message"]["content"]))
-        .withColumn("finish_reason", F.when(F.col("error").isNull(), first["finish_reason"]))
-        .withColumn("prompt_tokens", F.col("_j.usage.prompt_tokens"))
-        .withColumn("completion_tokens", F.col("_j.usage.completion_tokens"))
+        .withColumn("content", F.when(F.col("error").isNull(), json_field(j, ".choices[0].message.content")))
+        .withColumn("finish_reason", F.when(F.col("error").isNull(), json_field(j, ".choices[0].finish_reason")))
+        .withColumn("prompt_tokens", json_field(j, ".usage.prompt_tokens", "bigint"))
+        .withColumn("completion_tokens", json_field(j, ".usage.completion_tokens", "bigint"))
         .drop("_j")
     )
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import millis_between
 from feedloom.session import spread
-from feedloom.functions.json import JSON_OPTIONS, STREAM_EVENT_SCHEMA
+from feedloom.functions.json import json_field, whole_json
 
 DONE = "[DONE]"
-# A chunk is late when it arrives more than the session gap plus the watermark delay after it was emitted.
+# A chunk is late when it arrives more than the watermark delay after it was emitted. A shorter delay would
+# close sessions for which chunks may still arrive in time.
 SESSION_GAP = "5 minutes"
-WATERMARK_DELAY = "10 minutes"
+WATERMARK_DELAY = "15 minutes"
 LATE_AFTER_MICROS = 15 * 60 * 1_000_000
 
 
@@ -28,11 +29,11 @@ def parse_payload(payload: Column) -> Column:
 
     The parse is kept in a column of its own so that every field below reads the
     one parse: inside conditional branches and lambdas Spark does not share a
-    repeated ``from_json`` between its uses.
+    repeated parse between its uses.
     """
     return F.struct(
         payload.alias("payload"),
-        F.when(payload != F.lit(DONE), F.from_json(payload, STREAM_EVENT_SCHEMA, JSON_OPTIONS)).alias("j"),
+        F.when(payload != F.lit(DONE), whole_json(payload)).alias("j"),
     )
 
 
@@ -44,15 +45,13 @@ def event_fields(parsed: Column) -> Column:
     """
     j = parsed["j"]
     is_done = parsed["payload"] == F.lit(DONE)
-    first = F.get(j["choices"], 0)
-    bad = ~is_done & (j.isNull() | j["_corrupt_record"].isNotNull())
-    good = ~is_done & ~bad
+    bad = ~is_done & j.isNull()
     return F.struct(
-        F.when(good, first["delta"]["content"]).alias("delta"),
-        F.when(good, first["finish_reason"]).alias("finish_reason"),
+        json_field(j, ".choices[0].delta.content").alias("delta"),
+        json_field(j, ".choices[0].finish_reason").alias("finish_reason"),
         is_done.alias("done"),
-        F.when(bad, F.lit("invalid_json")).when(good, j["error"]["message"]).alias("error"),
-        F.when(good, j["model"]).alias("model"),
+        F.when(bad, F.lit("invalid_json")).otherwise(json_field(j, ".error.message")).alias("error"),
+        json_field(j, ".model").alias("model"),
     )
 
 

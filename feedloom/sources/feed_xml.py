@@ -7,9 +7,10 @@ whole page, so dates are parsed per entry afterwards.
 ``from_xml`` does not check the root element and ignores namespaces, so two
 regular-expression checks complete it:
 
-* the root must be ``feed`` in the Atom namespace, declared as the default one;
-* the opensearch ``totalResults`` count is found through whatever prefix the page
-  binds to the opensearch namespace URI, not through a fixed prefix.
+* the root must be ``feed`` in the Atom namespace, with or without a prefix, and nothing
+  but comments and instructions may follow it;
+* the opensearch ``totalResults`` count is found through the opensearch namespace
+  URI, declared on the root or on the element itself, not through a fixed prefix.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ XML_OPTIONS = {
 }
 
 # Prolog: optional declaration, comments, processing instructions and a doctype, then the root tag.
-_PROLOG = r"^\s*(?:<\?[^>]*\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^>]*>\s*)*"
+_PROLOG = r"^\s*(?:<\?[^>]*\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^>\[]*(?:\[(?s:.*?)\]\s*)?>\s*)*"
 _ROOT_TAG = _PROLOG + r"(<[A-Za-z_][\w.:-]*(?:\s[^>]*)?/?>)"
 
 
@@ -52,18 +53,40 @@ def entry_schema(fields=None) -> str:
     return f"entry array<struct<{wanted}>>, _corrupt_record string"
 
 
+def _match(text: Column, pattern: Column, group: int) -> Column:
+    """``regexp_extract`` with a pattern that differs from row to row."""
+    return F.call_function("regexp_extract", text, pattern, F.lit(group))
+
+
+def _prefix(root_tag: Column) -> Column:
+    """The root's namespace prefix with its colon, or ''."""
+    return F.regexp_extract(root_tag, r"^<([\w.-]+:)", 1)
+
+
 def _root_is_atom_feed(root_tag: Column) -> Column:
-    default_ns = F.regexp_extract(root_tag, r"\sxmlns\s*=\s*[\"']([^\"']*)[\"']", 1)
-    return root_tag.rlike(r"^<feed[\s/>]") & (default_ns == F.lit(ATOM_NS))
+    attribute = F.concat(F.lit("xmlns"), F.regexp_replace(_prefix(root_tag), "^(.+):$", ":$1"))
+    namespace = _match(root_tag, F.concat(F.lit(r"\s\Q"), attribute, F.lit(r"""\E\s*=\s*["']([^"']*)["']""")), 1)
+    return root_tag.rlike(r"^<(?:[\w.-]+:)?feed[\s/>]") & (namespace == F.lit(ATOM_NS))
+
+
+def _text_after_root(text: Column, root_tag: Column) -> Column:
+    """Whether anything but comments, instructions and white space follows the root element."""
+    close = F.concat(F.lit("</"), F.regexp_extract(root_tag, r"^<([\w.:-]+)", 1))
+    rest = F.call_function("substring_index", text, close, F.lit(-1))
+    return text.contains(close) & ~rest.rlike(r"^\s*>(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*$")
 
 
 def _total_results(text: Column, root_tag: Column) -> Column:
-    prefix = F.regexp_extract(
-        root_tag, r"\sxmlns:([\w.-]+)\s*=\s*[\"']" + OPENSEARCH_NS.replace(".", r"\.") + "[\"']", 1
-    )
+    uri = r"\s*=\s*[\"']" + OPENSEARCH_NS.replace(".", r"\.") + r"[\"']"
+    number = r"[^>]*>\s*(\d+)\s*</"
+    prefix = F.regexp_extract(root_tag, r"\sxmlns:([\w.-]+)" + uri, 1)
     pattern = F.concat(F.lit(r"<\Q"), prefix, F.lit(r"\E:totalResults(?:\s[^>]*)?>\s*(\d+)\s*</"))
-    value = F.call_function("regexp_extract", text, pattern, F.lit(1))
-    return F.when((prefix != "") & (value != ""), value.try_cast("bigint"))
+    found = [
+        F.when(prefix != "", _match(text, pattern, 1)),
+        F.regexp_extract(text, r"<([\w.-]+):totalResults\s(?:[^>]*\s)?xmlns:\1" + uri + number, 2),
+        F.regexp_extract(text, r"<totalResults\s(?:[^>]*\s)?xmlns" + uri + number, 1),
+    ]
+    return F.coalesce(*(F.when(value != "", value) for value in found)).try_cast("bigint")
 
 
 def parse_pages(pages: DataFrame, fields=None) -> DataFrame:
@@ -76,15 +99,18 @@ def parse_pages(pages: DataFrame, fields=None) -> DataFrame:
     Only pages with status 200 are parsed at all.
     """
     pages = spread(pages)
-    text = F.col("body").cast("string")
+    text = F.regexp_replace(F.col("body").cast("string"), "^\uFEFF", "")
     root_tag = F.regexp_extract(text, _ROOT_TAG, 1)
+    # ``from_xml`` knows elements by name, prefix included, so the feed's own prefix is taken off.
+    own = F.concat(F.lit(r"(</?)\Q"), _prefix(root_tag), F.lit(r"\E"))
+    plain = F.when(_prefix(root_tag) == "", text).otherwise(F.regexp_replace(text, own, F.lit("$1")))
     ok_status = F.col("status") == 200
-    parsed = F.when(ok_status & F.col("body").isNotNull(), F.from_xml(text, entry_schema(fields), XML_OPTIONS))
+    parsed = F.when(ok_status & F.col("body").isNotNull(), F.from_xml(plain, entry_schema(fields), XML_OPTIONS))
     df = pages.withColumn("_xml", parsed).withColumn("_root", F.when(ok_status, root_tag))
     problem = (
         F.when(F.col("status").isNull(), F.lit("transport"))
         .when(F.col("status") != 200, F.lit("http"))
-        .when(F.col("body").isNull() | F.col("_xml._corrupt_record").isNotNull() | (F.col("_root") == ""), F.lit("not_xml"))
+        .when(F.col("body").isNull() | F.col("_xml._corrupt_record").isNotNull() | (F.col("_root") == "") | _text_after_root(text, F.col("_root")), F.lit("not_xml"))
         .when(~_root_is_atom_feed(F.col("_root")), F.lit("not_feed"))
     )
     df = df.withColumn("problem", problem).withColumn("usable", F.col("problem").isNull())
