@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from feedloom.llm.common import words_of
 
 #: Words whose ids a worker keeps; beyond that it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class Memory:
