@@ -360,17 +360,24 @@ def _preview(top: DataFrame, width: int) -> DataFrame:
     )
 
 
+#: Parts of a category that are ranked on their own before the best of each are ranked together.
+CATEGORY_PARTS = 64
+
+
 def papers_latest_per_category(papers: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` newest papers of every category, in one pass, with every paper column.
 
-    A paper belongs to each distinct value of its categories. The rank filter lets
-    Spark insert a per-task group limit before the shuffle, so a category holding
-    a large share of the papers sends at most ``n`` rows per task to its reducer.
+    A paper belongs to each distinct value of its categories. Papers are ranked within
+    a part of their category first and only the ``n`` best of each part meet, so a category
+    holding a large share of the papers is never sorted in one task, whatever ``n`` is.
     Columns a caller does not select are pruned before the explode.
     """
     exploded = papers.select(F.explode(F.array_distinct("categories")).alias("category"), *papers.columns)
-    w = Window.partitionBy("category").orderBy(*newest_first())
-    ranked = exploded.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    part = F.pmod(F.xxhash64("paper_id"), F.lit(CATEGORY_PARTS))
+    ranked = exploded
+    for keys in (["category", part], ["category"]):
+        w = Window.partitionBy(*keys).orderBy(*newest_first())
+        ranked = ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("category", "rank", *papers.columns)
 
 

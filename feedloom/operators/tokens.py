@@ -1,31 +1,28 @@
 """Token counts with a tokenizer file, as an Arrow-batched iterator UDF.
 
-The file is shipped to executors with ``addFile`` and loaded once per Python
-worker; texts are encoded whole, in batches, with truncation and padding off.
+The file's content is broadcast and loaded once per Python worker, so files of one name
+from several folders can be used side by side; texts are encoded whole, in batches, with
+truncation and padding off.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 from typing import Iterator
 
 import pandas as pd
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LOADED = {}
 
 
-def _tokenizer(name: str):
+def _tokenizer(name: str, content):
     tok = _LOADED.get(name)
     if tok is None:
         from tokenizers import Tokenizer
 
-        path = SparkFiles.get(name)
-        if not os.path.exists(path):
-            raise FileNotFoundError(path)
-        tok = Tokenizer.from_file(path)
+        tok = Tokenizer.from_str(content.value)
         tok.no_truncation()
         tok.no_padding()
         _LOADED[name] = tok
@@ -35,12 +32,13 @@ def _tokenizer(name: str):
 def token_counter(spark, tokenizer_path: str):
     """A column function: the total token count of an ``array<string>`` column with
     ``tokenizer_path`` (a tokenizer.json). Null elements and null arrays count 0."""
-    spark.sparkContext.addFile(tokenizer_path)
-    name = os.path.basename(tokenizer_path)
+    with open(tokenizer_path, encoding="utf-8") as f:
+        text = f.read()
+    name, content = hashlib.sha256(text.encode()).hexdigest(), spark.sparkContext.broadcast(text)
 
     @F.pandas_udf("long")
     def count_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tok = _tokenizer(name)
+        tok = _tokenizer(name, content)
         for texts in batches:
             owners, flat = [], []
             for i, arr in enumerate(texts):

@@ -5,6 +5,9 @@ and downstream reads do not depend on a long lineage."""
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,37 +72,51 @@ def run_batch_inference(
     store_path: str,
     parallelism: int = 1,
     policy: CallPolicy = CallPolicy(),
+    waves: int = 8,
 ) -> DataFrame:
     """Buffered inference: send every non-streamed job still lacking a success, append the
     raw replies to ``store_path`` and return the parsed replies read from the store.
 
-    On restart only jobs without a successful stored reply are sent again.
+    Jobs are sent in ``waves``, each stored before the next starts, so a run that dies loses
+    one wave at most; on restart only jobs without a successful stored reply are sent again.
+    Every attempt is stored as a row of its own: jobs whose last reply may be retried are sent
+    again once all waves are through, up to ``policy.retries`` times.
     """
+    once = replace(policy, retries=0)
     buffered = jobs.where(~F.col("stream"))
-    requests = build_chat_requests(buffered, turns)
-    prior = _stored(spark, SCHEMAS["completion_log"], store_path)
-    if prior is not None:
-        done = parse_completion(prior).where(F.col("error").isNull()).select("job_id").distinct()
-        requests = requests.join(done, "job_id", "left_anti")
-        counts = prior.groupBy("job_id").agg(F.max("attempt").alias("prior_attempts"))
-        requests = requests.join(counts, "job_id", "left")
-    else:
-        requests = requests.withColumn("prior_attempts", F.lit(None).cast("int"))
-    raw = chat_complete(requests.select("job_id", "request", "prior_attempts"), backend, parallelism, policy)
-    attempt = (F.coalesce(F.col("prior_attempts"), F.lit(0)) + F.col("attempts")).cast("int")
-    (
-        raw.select(
-            F.xxhash64("job_id", "received_at", attempt).alias("response_id"),
-            "job_id",
-            attempt.alias("attempt"),
-            "status",
-            "received_at",
-            "body",
-            "error",
-        )
-        .write.mode("append")
-        .parquet(store_path)
-    )
+    for retry in range(policy.retries + 1):
+        pending = buffered
+        prior = _stored(spark, SCHEMAS["completion_log"], store_path)
+        if prior is not None:
+            done = parse_completion(prior).where(F.col("error").isNull()).select("job_id").distinct()
+            last = prior.groupBy("job_id").agg(F.max("attempt").alias("prior_attempts"), F.max_by("status", "attempt").alias("last_status"))
+            pending = pending.join(done, "job_id", "left_anti").join(last, "job_id", "left")
+            if retry:
+                status = F.col("last_status")
+                pending = pending.where(status.isNull() | (status == 429) | status.between(500, 599))
+                if pending.isEmpty():
+                    break
+                time.sleep(policy.backoff_s * 2 ** (retry - 1))
+        else:
+            pending = pending.withColumn("prior_attempts", F.lit(None).cast("int"))
+        for wave in range(waves):
+            part = pending.where(F.pmod(F.xxhash64("job_id"), F.lit(waves)) == wave)
+            requests = build_chat_requests(part.select(jobs.columns), turns).join(part.select("job_id", "prior_attempts"), "job_id")
+            raw = chat_complete(requests.select("job_id", "request", "prior_attempts"), backend, parallelism, once)
+            attempt = (F.coalesce(F.col("prior_attempts"), F.lit(0)) + 1).cast("int")
+            (
+                raw.select(
+                    F.xxhash64("job_id", "received_at", attempt).alias("response_id"),
+                    "job_id",
+                    attempt.alias("attempt"),
+                    "status",
+                    "received_at",
+                    "body",
+                    "error",
+                )
+                .write.mode("append")
+                .parquet(store_path)
+            )
     stored = spark.read.schema(SCHEMAS["completion_log"]).parquet(store_path)
     return batch_chat_inference(jobs, stored)
 

@@ -507,3 +507,31 @@ def test_pages_to_repair_reasons(spark):
     )
     got = {r["start"]: (r["reason"], r["attempts"]) for r in FD.pages_to_repair(specs, pages).collect()}
     assert got == {2: ("short", 1), 4: ("missing", 1), 8: ("missing", 0)}
+
+
+def test_tokenizer_files_of_one_name_work_in_one_session(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    from feedloom.operators.tokens import count_tokens
+
+    df = spark.createDataFrame([("a-b c",)], "text string")
+    for folder, splitter, expected in (("one", pre_tokenizers.WhitespaceSplit(), 2), ("two", pre_tokenizers.Whitespace(), 4)):
+        tok = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+        tok.pre_tokenizer = splitter
+        (tmp_path / folder).mkdir()
+        tok.save(str(tmp_path / folder / "tokenizer.json"))
+        assert count_tokens(df, "text", str(tmp_path / folder / "tokenizer.json")).first()["tokens"] == expected
+
+
+def test_database_keeps_instants_when_clocks_change(spark):
+    from feedloom.sources.jdbc import jdbc_roundtrip
+
+    zone = spark._jvm.java.util.TimeZone
+    before = zone.getDefault()
+    df = spark.sql("SELECT 'p' AS id, timestamp_micros(1730611800000001) AS at")  # 2024-11-03 05:30 UTC
+    try:
+        zone.setDefault(zone.getTimeZone("America/New_York"))
+        back = jdbc_roundtrip(df, "jdbc:derby:memory:clocks;create=true", "T", key="id")
+        assert back.selectExpr("unix_micros(at)").first()[0] == 1730611800000001
+    finally:
+        zone.setDefault(before)

@@ -6,6 +6,7 @@ The chunks, replies and feed pages here are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators.remote import CallPolicy
@@ -79,3 +80,46 @@ def test_refetch_appends_only_missing_pages(spark, tmp_path):
     assert all_pages.count() == 3 and all_pages.select("page_id").distinct().count() == 3
     out = run_harvest(spark, all_pages, str(tmp_path / "harvest"))
     assert out["papers"].count() == 1 and out["quarantine"].count() == 0
+
+
+class Busy(Counting):
+    """A made-up chat service that is busy for the first two calls of every job."""
+
+    def __init__(self, folder):
+        super().__init__()
+        self.folder = str(folder)
+
+    def __call__(self, request, timeout):
+        with open(f"{self.folder}/{request['job_id']}", "a+") as calls:
+            calls.write("x")
+            calls.seek(0)
+            if len(calls.read()) <= 2:
+                return 503, '{"object": "error", "message": "busy"}', None
+        return super().__call__(request, timeout)
+
+
+def test_every_attempt_is_stored(spark, tmp_path):
+    jobs = jobs_df(spark, [(1, None, None, "p", "m", None, None, False, T0)])
+    store = str(tmp_path / "replies")
+    got = run_batch_inference(spark, jobs, turns_df(spark, []), Busy(tmp_path), store, policy=CallPolicy(retries=2, backoff_s=0.0), waves=2).collect()
+    assert [(r["attempts"], r["content"]) for r in got] == [(3, "P")]
+    assert sorted((r["attempt"], r["status"]) for r in spark.read.parquet(store).collect()) == [(1, 503), (2, 503), (3, 200)]
+
+
+def test_a_run_that_dies_keeps_its_earlier_waves(spark, tmp_path):
+    jobs = jobs_df(spark, [(i, None, None, f"p{i}", "m", None, None, False, T0) for i in range(10)])
+    wave = F.pmod(F.xxhash64("job_id"), F.lit(4))
+    last = jobs.orderBy(wave.desc(), "job_id").first()["job_id"]
+    store = str(tmp_path / "replies")
+
+    class Dying(Counting):
+        def __call__(self, request, timeout):
+            return (None, None, "gone") if request["job_id"] == last else super().__call__(request, timeout)
+
+    with pytest.raises(Exception, match="call failed"):
+        run_batch_inference(spark, jobs, turns_df(spark, []), Dying(), store, policy=CallPolicy(retries=0, on_error="raise"), waves=4)
+    kept = spark.read.parquet(store).count()
+    assert 0 < kept < 10
+    got = run_batch_inference(spark, jobs, turns_df(spark, []), Counting(), store, policy=FAST, waves=4).collect()
+    assert all(r["attempts"] == 1 and r["error"] is None for r in got) and len(got) == 10
+    assert spark.read.parquet(store).count() == 10
