@@ -1,7 +1,7 @@
 """Token ids of whole texts, looked up word by word.
 
-Words repeat, so each worker keeps the ids of those it has met and only asks the
-tokenizer for new ones.
+Words repeat, so each task keeps the ids of those it has met and only asks the
+tokenizer for new ones. Workers outlive their tasks, so a task clears that memory at its end.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from feedloom.llm.common import words_of
 
-#: Words whose ids a worker keeps; beyond that it starts anew.
+#: Words whose ids a task keeps; beyond that it starts anew.
 REMEMBERED = 500_000
 
 
@@ -24,11 +24,13 @@ class Memory:
 
     def __init__(self, learn: Callable[[list[str]], list[list[int]]]):
         self.learn = learn
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all words, and hand free memory back to the system."""
         self.rows: dict[str, int] = {}
         self.ids, self.stops = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        pa.default_memory_pool().release_unused()
 
     def _add(self, words: list[str]) -> None:
         # A few at a time: the tokenizer's own results take about a kilobyte for each word.
@@ -44,7 +46,7 @@ class Memory:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.rows) > REMEMBERED:
-            self._forget()
+            self.forget()
         if new := [w for w in distinct if w not in self.rows]:
             self._add(new)
         rows = np.fromiter((self.rows[w] for w in distinct), np.int64, len(distinct))

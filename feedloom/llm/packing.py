@@ -79,6 +79,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacit
             columns = [start, length, cut, sizes[doc], first + sequence, offset]
             yield pa.record_batch([batch.column("doc_id").take(pa.array(doc)), *map(pa.array, columns)], names=names)
             first += int(sequence.max()) + 1
+        encoder(path).memory.forget()
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     names = [c.split()[0] for c in schema.split(", ")]
