@@ -65,9 +65,11 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        # Small parts: the shingles of a text take many times its size.
+        for batch in text_batches(batches, 1 << 20):
             bits = fingerprint_batch(batch.column("text"), shingle).view(np.int64)
             yield pa.record_batch([batch.column("doc_id"), pa.array(bits)], names=["doc_id", "bits"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
 
