@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 LINES = 64
 #: Share of the lines on which a vector must collide with the query to be verified.
-COLLISIONS = 0.6
+COLLISIONS = 0.5
 #: Half widths of the windows, one after another, as distances between unit vectors.
 RADII = (0.3, 0.8, 1.15, 1.6, 2.3)
-#: The search ends once this share of a shard has been verified.
-VERIFIED = 0.1
 SHARD, BLOCK = 16_384, 4_096
 
 
@@ -68,7 +66,7 @@ class CollisionIndex:
                 products = self.vectors[found] @ query
                 least = np.partition(products, len(found) - k)[len(found) - k]
                 distance = np.sqrt(max(0.0, 2 - 2 * least / (self.longest * length[i])))
-                if distance <= radius or len(found) >= VERIFIED * len(self.ids):
+                if distance <= radius:
                     break
             else:
                 found = np.flatnonzero(self.ids != own[i])

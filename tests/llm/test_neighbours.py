@@ -1,6 +1,6 @@
 import numpy as np
 
-from feedloom.llm.neighbours import nearest
+from feedloom.llm.neighbours import CollisionIndex, nearest
 
 
 def plain(rows, asked, k):
@@ -25,6 +25,16 @@ def test_recall_against_brute_force(spark, monkeypatch):
     assert all(abs(got[p] - expected[p]) < 1e-9 for p in got.keys() & expected.keys())
 
 
+def test_recall_when_all_vectors_are_far_apart():
+    data = np.random.default_rng(1).standard_normal((500, 64))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    products = data @ data.T
+    np.fill_diagonal(products, -np.inf)
+    best = np.argsort(-products, axis=1)[:, :20]
+    found = CollisionIndex(np.arange(500), data, 1.0).search(np.arange(500), data, 20)
+    assert sum(len(np.intersect1d(ids, best[own])) for own, ids, _ in found) >= 0.98 * best.size
+
+
 def test_ties_and_odd_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(6)] + [(6, [0.5, 1.0]), (7, None), (8, [0.0, 0.0]), (9, [1.0, None])]
     rows += [(10, [float("nan"), 1.0]), (11, [float("inf"), 1.0]), (12, []), (13, [1.0]), (14, [-3.0, 0.0])]
