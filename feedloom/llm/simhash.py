@@ -237,7 +237,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with only the document of smallest doc_id of each group of near duplicates.
 
-    All columns stay as they are. Of repeated rows with that doc_id each is kept.
+    All columns stay as they are. Of repeated rows with that doc_id each is kept. Documents without a doc_id
+    come after all others: one of them is kept if no document of its group has a doc_id.
     """
-    best = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(best, "doc_id", "left_semi").select(docs.columns)
+    named = docs.where("doc_id IS NOT NULL")
+    # The key is stored, so that it names the same row in both uses.
+    nameless = stored(
+        docs.where("doc_id IS NULL").select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")),
+        "simhash",
+    )
+    keyed = fingerprints(nameless.select(F.col("key").alias("doc_id"), "row.text"), shingle)
+    none = F.lit(None).cast("long")
+    prints = fingerprints(named, shingle).select("bits", "doc_id", none.alias("key")).unionAll(
+        keyed.select("bits", none, "doc_id")
+    )
+    least = [F.min(c).alias(c) for c in ("doc_id", "key")]
+    nodes = stored(prints.groupBy("bits").agg(*least), "simhash")
+    linked = connected_components(link_fingerprints(nodes.select(F.col("bits").alias("node"), "bits"), max_bits))
+    group = F.coalesce("component", "bits").alias("group")
+    best = stored(nodes.join(linked, F.col("bits") == F.col("node"), "left").groupBy(group).agg(*least), "simhash")
+    return named.join(best.select("doc_id"), "doc_id", "left_semi").select(docs.columns).unionAll(
+        nameless.join(best.where("doc_id IS NULL"), "key", "left_semi").select("row.*")
+    )

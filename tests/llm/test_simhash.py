@@ -44,6 +44,17 @@ def test_one_document_of_each_group_stays(spark):
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_stay_unless_they_repeat_others(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in ("a", "b", "c"))
+    rows = [(1, one, "x"), (None, one, "x"), (None, two, "y"), (None, two, "y"), (None, three, "z"), (4, "alone", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string").repartition(3)
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, one, "x"), (None, two, "y"), (None, three, "z"), (4, "alone", "x")], key=str
+    )
+
+
 def test_bit_planes_find_every_close_pair():
     rng = np.random.default_rng(3)
     bits = rng.integers(0, 2**64, 12, dtype=np.uint64)[rng.integers(0, 12, 700)]
