@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +45,41 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:size]
 
 
-def http_body(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers (lower-case names) and decoded body of an HTTP response."""
+def _values(headers: list[tuple[str, str]], name: str) -> list[str]:
+    """The comma-separated values of all headers of a name, in lower case."""
+    return [v for k, some in headers if k == name for part in some.split(",") if (v := part.strip().lower())]
+
+
+def _decoded(body: bytes, coding: str) -> tuple[bytes, str | None]:
+    """``body`` without one content coding, and what is wrong if it ends early; ValueError if it can't be decoded."""
+    if coding == "identity" or not body:
+        return body, None
+    if coding in ("gzip", "x-gzip", "deflate"):
+        # Servers send deflate with and without the zlib header; gzip may have several members.
+        bare = coding == "deflate" and (body[0] & 15 != 8 or int.from_bytes(body[:2]) % 31)
+        out = []
+        while body:
+            member = zlib.decompressobj(-15 if bare else 47)
+            out.append(member.decompress(body) + member.flush())
+            if not member.eof:
+                return b"".join(out), f"the {coding} body is cut short"
+            body = member.unused_data if member.unused_data[:2] == b"\x1f\x8b" else b""
+        return b"".join(out), None
+    if coding in ("br", "zstd"):
+        try:
+            with pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)) as stream:
+                return stream.read(), None
+        except OSError as problem:
+            raise ValueError(f"the {coding} body can't be decoded: {problem}") from problem
+    raise ValueError(f"unknown content encoding {coding}")
+
+
+def http_body(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers (lower-case names, repeated ones too) and body of an HTTP response, content codings left on."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-    if "chunked" in headers.get("transfer-encoding", "").lower():
+    headers = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)]
+    if "chunked" in _values(headers, "transfer-encoding"):
         parts = []
         while body:
             size, _, body = body.partition(b"\r\n")
@@ -59,8 +89,6 @@ def http_body(block: bytes) -> tuple[str, dict[str, str], bytes]:
             parts.append(body[:n])
             body = body[n + 2 :]
         body = b"".join(parts)
-    if headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
-        body = zlib.decompressobj(47).decompress(body)
     return status, headers, body
 
 
@@ -101,27 +129,37 @@ def derive(record: bytes | None) -> list[dict]:
         if source.get("warc-type") != "response":
             return [empty | {"refers_to": source.get("warc-record-id"), "error": f"a {source.get('warc-type')} record"}]
         status, headers, body = http_body(block)
-    except (ValueError, zlib.error) as problem:
+    except ValueError as problem:
         return [empty | {"error": str(problem)}]
-    charset = re.search(r"charset=[\"']?([\w-]+)", headers.get("content-type", "") + str(body[:1024]), re.I)
+    error, readable = None, True
+    try:
+        for coding in reversed(_values(headers, "content-encoding")):
+            body, early = _decoded(body, coding)
+            error = error or early
+    except (ValueError, zlib.error) as problem:
+        error, readable = str(problem), False
+    charset = re.search(r"charset=[\"']?([\w-]+)", " ".join(_values(headers, "content-type")) + str(body[:1024]), re.I)
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = body.decode("utf-8", "replace")
-    title = re.search(r"(?is)<title[^>]*>(.*?)</title\s*>", page)
-    about = {
-        "http-status": status,
-        **{f"http-{k}": v for k, v in headers.items()},
-        "source-payload-digest": source.get("warc-payload-digest") or digest(body),
-        "source-ip-address": source.get("warc-ip-address"),
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
-    }
-    lines = "".join(f"{k}: {json.dumps(v, ensure_ascii=False) if chr(10) in v else v}\r\n" for k, v in about.items() if v)
-    out = [
-        _record("metadata", source, "application/warc-fields", lines.encode()),
-        _record("conversion", source, "text/plain; charset=utf-8", plain_text(page).encode("utf-8", "replace")),
+    title = re.search(r"(?is)<title[^>]*>(.*?)</title\s*>", page) if readable else None
+    payload = source.get("warc-payload-digest") or digest(body)
+    about = [
+        ("http-status", status),
+        *((f"http-{k}", v) for k, v in headers),
+        ("source-payload-digest", payload),
+        ("source-ip-address", source.get("warc-ip-address")),
+        ("title", " ".join(html.unescape(title[1]).split()) if title else None),
     ]
-    return [r | {"source_digest": about["source-payload-digest"]} for r in out]
+    lines = "".join(f"{k}: {json.dumps(v, ensure_ascii=False) if chr(10) in v else v}\r\n" for k, v in about if v)
+    out = [_record("metadata", source, "application/warc-fields", lines.encode())]
+    if readable:
+        text = _record("conversion", source, "text/plain; charset=utf-8", plain_text(page).encode("utf-8", "replace"))
+        out.append(text | {"error": error})
+    else:
+        out.append(empty | {k: out[0][k] for k in ("refers_to", "target_uri", "warc_date")} | {"error": error})
+    return [r | {"source_digest": payload} for r in out]
 
 
 def derivatives(records: DataFrame, column: str = "record") -> DataFrame:
@@ -129,7 +167,8 @@ def derivatives(records: DataFrame, column: str = "record") -> DataFrame:
 
     Input rows come as struct ``row`` (without the record). ``refers_to`` names the response,
     ``source_digest`` its payload; both are in the records too, with the response's URI, date and HTTP
-    headers. A row that isn't a whole response record gives one row with the reason in ``error``.
+    headers. A row that isn't a whole response record gives one row with the reason in ``error``. If only the
+    body can't be decoded, such a row stands in place of the plain text; if the body ends early, the text so far has an ``error``.
     """
     rest = [F.col(c) for c in records.columns if c != column] or [F.lit(None).cast("string").alias("none")]
     rows = records.select(F.struct(*rest).alias("row"), F.col(column).alias("source"))

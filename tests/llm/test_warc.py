@@ -1,7 +1,10 @@
 import gzip
+import zlib
 from pathlib import Path
 
-from feedloom.llm.warc import derivatives, digest, parse_record, plain_text, write_warc
+import pyarrow as pa
+
+from feedloom.llm.warc import derivatives, derive, digest, parse_record, plain_text, write_warc
 
 PAGE = "<html><head><title>A &amp; B</title><script>x('</p>')</script></head><body><p>One <b>two</b>&nbsp;é</p><!-- no --><div>1 < 2</div></body></html>"
 
@@ -20,6 +23,30 @@ def test_text_keeps_what_a_reader_sees():
     assert plain_text("") == ""
 
 
+def test_repeated_headers_are_all_kept():
+    meta, _ = derive(response(headers="Via: one\r\nSet-Cookie: a=1\r\nset-cookie: b=2\r\nVia: two"))
+    lines = bytes(meta["record"]).decode().split("\r\n")
+    assert [x for x in lines if x.startswith(("http-via", "http-set-cookie"))] == [
+        "http-via: one", "http-set-cookie: a=1", "http-set-cookie: b=2", "http-via: two"
+    ]
+
+
+def test_every_content_encoding_is_decoded_or_reported():
+    page = PAGE.encode()
+    packed = {name: pa.compress(page, codec, asbytes=True) for name, codec in (("br", "brotli"), ("zstd", "zstd"))}
+    packed |= {"deflate": zlib.compress(page), "Deflate": zlib.compress(page, wbits=-15), "identity": page}
+    packed |= {"x-gzip": gzip.compress(page[:50]) + gzip.compress(page[50:]), "gzip, br": pa.compress(gzip.compress(page), "brotli", asbytes=True)}
+    for name, body in packed.items():
+        _, text = derive(response(body, f"Content-Encoding: {name}"))
+        assert parse_record(bytes(text["record"]))[1].decode() == "One two é\n1 < 2", name
+    for name in ("compress", "br", "zstd", "gzip"):
+        meta, row = derive(response(page, f"Content-Encoding: {name}"))
+        assert f"http-content-encoding: {name}\r\n" in bytes(meta["record"]).decode()
+        assert row["error"] and row["record"] is None, name
+    _, text = derive(response(gzip.compress(page)[:-20], "Content-Encoding: gzip"))
+    assert text["error"] and b"One" in text["record"]
+
+
 def test_derivatives_refer_to_their_response(spark, tmp_path):
     chunked = b"5\r\n" + PAGE.encode()[:5] + b"\r\n" + f"{len(PAGE.encode()) - 5:x}".encode() + b"\r\n" + PAGE.encode()[5:] + b"\r\n0\r\n\r\n"
     rows = [response(), response(gzip.compress(PAGE.encode()), "Content-Encoding: gzip"), response(chunked, "Transfer-Encoding: chunked")]
