@@ -13,20 +13,71 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.common import stored, text_batches, words_of
 
-#: Usual notices, by SPDX identifier.
+_GNU = [
+    ("GPL-1.0", "General", "1", "February 1989"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+_CC = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = (
+    f"{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_ADVERTS = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+_MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+_APACHE = "Licensed under the Apache License, Version 2.0"
+_MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+
+#: Usual notices, and the passages by which full licence texts are known, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("MIT", "The MIT License"),
+    ("MIT", _MIT),
+    ("MIT", f"{_MIT} (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Released under the ISC License."),
+    ("Apache-2.0", f"{_APACHE}."),
+    ("Apache-2.0", f"{_APACHE} (the License); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version, _ in _GNU),
+    *((name, f"{_FREE} {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, kind, version, _ in _GNU),
+    *((name, f"{_FREE} {kind} Public License version {version} as published by the Free Software Foundation.") for name, kind, version, _ in _GNU),
+    *((name, f"GNU {kind} Public License Version {version}, {date}") for name, kind, version, date in _GNU),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"{_BSD_2} {_NAMES}"),
+    ("BSD-3-Clause", _NAMES),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD-4-Clause", f"{_BSD_2} {_ADVERTS} {_NAMES}"),
+    ("BSD-4-Clause", _ADVERTS),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use this file except in compliance with the License."),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", _MPL),
+    ("MPL-2.0", f"{_MPL} If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.") for kind in _CC for version in ("3.0", "4.0")),
+    *((f"CC-{kind}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for kind, name in _CC.items()),
 ]
+#: Clauses that turn the licence around them into another: they count before any other passage, the later ones first.
+DECIDING = [_NAMES, _ADVERTS]
 #: Names of files whose licence holds for their directory and all below.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 
@@ -46,6 +97,10 @@ class Templates:
         for row, some in enumerate(words):
             np.add.at(self.counts[row], [self.terms[t] for t in some], 1)
         self.weights = np.ones(len(self.terms))
+        self.decides = np.array([DECIDING.index(text) + 1 if text in DECIDING else 0 for _, text in templates])
+        # A passage that lacks a template's version is of another version.
+        number = np.array([bool(re.fullmatch(r"v?\d[\d.]*", t)) for t in sorted(self.terms)])
+        self.versions = [np.flatnonzero((row > 0) & number) for row in self.counts]
         self.rare = 1.0
 
     def weigh(self, documents: int, with_term: dict[int, int]) -> None:
@@ -67,10 +122,11 @@ class Templates:
         pairs = np.unique(owner[ids >= 0] * len(self.terms) + ids[ids >= 0])
         return np.bincount(pairs % len(self.terms), minlength=len(self.terms))
 
-    def best(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, texts: pa.Array, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Each text's closest template (-1: none) and the cosine with the passage that matches it best.
 
-        A passage is a line that has mostly words of the templates, or a run of such lines.
+        A passage is a line that has mostly words of the templates, or a run of such lines. One that
+        reaches ``least`` with a deciding clause counts before the others.
         """
         lists = pc.split_pattern(texts, "\n")
         owner = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
@@ -79,7 +135,7 @@ class Templates:
         known = np.bincount(line[ids >= 0], minlength=len(owner))
         close = (known >= 2) & (2 * known >= np.bincount(line[ids >= -1], minlength=len(owner)))
         new = close & ~(np.r_[False, close[:-1]] & np.r_[False, owner[1:] == owner[:-1]])
-        template, cosine = np.full(len(texts), -1), np.zeros(len(texts))
+        template, cosine, rank = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         # Each line alone, and together with its neighbours.
         for starts in (close, new):
             if not starts.any():
@@ -87,10 +143,11 @@ class Templates:
             passage = np.where(close, np.cumsum(starts) - 1, -1)
             closest, value = self._cosines(passage[line], ids, int(starts.sum()))
             text = owner[starts]
-            order = np.lexsort((-value, text))
+            place = value + 2 * self.decides[closest] * (value >= least)
+            order = np.lexsort((-place, text))
             first = order[np.r_[True, np.diff(text[order]) != 0]]
-            better = first[value[first] > cosine[text[first]]]
-            template[text[better]], cosine[text[better]] = closest[better], value[better]
+            better = first[place[first] > rank[text[first]]]
+            template[text[better]], cosine[text[better]], rank[text[better]] = closest[better], value[better], place[better]
         return template, cosine
 
     def _cosines(self, passage: np.ndarray, ids: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +161,10 @@ class Templates:
         vectors = self.counts * self.weights
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         cosines = np.stack([np.bincount(row, weights=value * v[column], minlength=total) for v in vectors]) / norm
+        for term in np.unique(np.concatenate(self.versions)):
+            lacking = np.ones(total, bool)
+            lacking[row[column == term]] = False
+            cosines[np.ix_([term in some for some in self.versions], lacking)] = 0
         return cosines.argmax(axis=0), cosines.max(axis=0)
 
 
@@ -130,7 +191,7 @@ def licences(files: DataFrame, templates: list[tuple[str, str]] | None = None, l
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            template, cosine = known.best(batch.column("text"))
+            template, cosine = known.best(batch.column("text"), least)
             names = [known.names[t] if c >= least else None for t, c in zip(template.tolist(), cosine.tolist())]
             yield pa.record_batch([batch.column("row"), pa.array(names, pa.string()), pa.array(cosine)], names=["row", "own", "cosine"])
 
