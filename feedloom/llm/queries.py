@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import attention
+from feedloom.llm.alignment import aligned, with_pair_counts
+from feedloom.llm.common import stored
 from feedloom.llm.neighbours import nearest
 from feedloom.llm.packing import packed_sequences
 from feedloom.llm.pieces import decoded, encoded
@@ -86,3 +88,12 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return attention.scored(docs, ~held_out(10)).select(
         "doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers share the bytes of each document, with corpus-wide counts of the linked ids."""
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = aligned(_table(spark, root, "documents")).select("row", "doc_id", "n_a", "n_b", "n_groups", groups, "links")
+    return with_pair_counts(stored(found, "alignment")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
