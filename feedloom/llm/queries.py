@@ -14,6 +14,7 @@ from feedloom.llm.alignment import aligned, with_pair_counts
 from feedloom.llm.common import stored
 from feedloom.llm.neighbours import nearest
 from feedloom.llm.packing import packed_sequences
+from feedloom.llm.phrases import collocations
 from feedloom.llm.pieces import decoded, encoded
 from feedloom.llm.quality import judged
 from feedloom.llm.simhash import near_duplicates
@@ -97,3 +98,8 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     return with_pair_counts(stored(found, "alignment")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(_table(spark, root, "documents"))
