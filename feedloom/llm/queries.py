@@ -17,6 +17,7 @@ from feedloom.llm.packing import packed_sequences
 from feedloom.llm.phrases import collocations
 from feedloom.llm.pieces import decoded, encoded
 from feedloom.llm.quality import judged
+from feedloom.llm.setsketch import similar_documents
 from feedloom.llm.simhash import near_duplicates
 from feedloom.llm.suffixes import without_repeats
 from feedloom.llm.toxicity import fit, scored
@@ -103,3 +104,8 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return collocations(_table(spark, root, "documents"))
+
+
+def similar_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near duplicates by the similarity of their sets of 2-word shingles."""
+    return similar_documents(_table(spark, root, "documents"), shingle=2, similarity=0.8)
