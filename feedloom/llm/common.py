@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.session import new_run_dir
 
@@ -53,6 +54,37 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), np.bincount(owner, minlength=len(texts)).astype(np.int64)
 
 
+#: Bits of the maps that tell which keys a table may hold: their size doesn't grow with it.
+MAP_BITS = 1 << 26
+
+
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """A map of ``MAP_BITS`` bits in which those of all ``key`` (long, a hash) are set."""
+    slot = F.col("key").bitwiseAND(F.lit(MAP_BITS - 1)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
+    for part, some in parts.collect():  # one row for each 32,768 bits
+        bits[part - 1] = np.frombuffer(some, np.uint8)
+    return bits.ravel()
+
+
+def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key (uint64) is set; a few bits are those of other keys."""
+    at = keys & np.uint64(MAP_BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def with_keys_in(df: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in a map, and a few others, to join less afterwards."""
+    shared = df.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_map(shared.value, batch.column("key").to_numpy().view(np.uint64))))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit hashes over all their bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -20,12 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import RollingHash, mixed, stored, text_batches
+from feedloom.llm.common import RollingHash, bitmap, in_map, mixed, stored, text_batches
 
 #: Phrases, at most, that one trie holds; further ones are counted by further tries.
 PHRASES = 1 << 20
-#: Bits of the maps that tell which words or pairs may be frequent.
-MAP_BITS = 1 << 26
 #: Parts of a language that are ranked on their own before the best of each are ranked together.
 PARTS = 64
 #: What stands in the place of a third word in phrases of two.
@@ -71,21 +69,6 @@ def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed(a * np.uint64(0x9E3779B97F4A7C15) + b)
 
 
-def _allowed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(MAP_BITS - 1)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A map of ``MAP_BITS`` bits in which those of all ``key`` (long) are set."""
-    slot = F.col("key").bitwiseAND(F.lit(MAP_BITS - 1)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros((max(MAP_BITS // 32768, 1), 4096), np.uint8)
-    for part, some in parts.collect():  # one row for each 32,768 bits
-        bits[part - 1] = np.frombuffer(some, np.uint8)
-    return bits.ravel()
-
-
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Positions, np.ndarray]]:
     """The words of all texts, some texts at a time, and the texts' languages."""
     for batch in text_batches(batches, 2 << 20):
@@ -117,7 +100,7 @@ def _candidates(docs: DataFrame, bits: np.ndarray, length: int, least: int) -> D
         for at, _ in _positions(batches):
             w, i = at.words, at.follows(length - 1)
             parts = [w[i + k] if length == 2 else _pair_key(w[i + k], w[i + k + 1]) for k in range(2)]
-            i = i[_allowed(shared.value, parts[0]) & _allowed(shared.value, parts[1])]
+            i = i[in_map(shared.value, parts[0]) & in_map(shared.value, parts[1])]
             key = _pair_key(w[i], w[i + 1])
             if length == 3:
                 key = _pair_key(key, w[i + 2])
@@ -272,8 +255,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, covered: int
     texts = texts.select("text", "lang_key")
     words = stored(_words(texts), "phrase-words")
     common = words.where(F.col("n") >= least)
-    pairs = stored(_candidates(texts, _bitmap(common), 2, least), "phrase-pairs")
-    triples = stored(_candidates(texts, _bitmap(pairs), 3, least), "phrase-triples")
+    pairs = stored(_candidates(texts, bitmap(common), 2, least), "phrase-pairs")
+    triples = stored(_candidates(texts, bitmap(pairs), 3, least), "phrase-triples")
     found = _counted(texts, pairs.unionAll(triples))
 
     pairs, triples = found.where(F.col("c") == NONE).drop("c"), found.where(F.col("c") != NONE)

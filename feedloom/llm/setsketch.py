@@ -6,8 +6,9 @@ similar sets. Sets that agree on a band of registers meet in a bucket. There, th
 higher, lower and equal are judged together by their likelihood given both sets' sizes, and the pairs
 that pass are confirmed on the full sets.
 
-Sets in a bucket are first held against one of them, so that a large group costs no more than its size. Only
-sets that are then still unconnected are compared with each other.
+Sets in a bucket are first held against the one that meets most others, so that a large group costs no more than its
+size. Only sets that are then still unconnected are compared with each other, and such pairs are never listed: a set is
+sent to the groups that may hold one like it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import RollingHash, mixed, stored, text_batches
+from feedloom.llm.common import RollingHash, bitmap, mixed, stored, text_batches, with_keys_in
 from feedloom.llm.components import connected_components
 
 #: Registers of a sketch, and how many of them make a band: of sets with similarity 0.8, one pair in 10^8 shares no band.
@@ -30,9 +31,9 @@ REGISTERS, BAND = 240, 5
 BASE, RATE = 1.001, 20.0
 #: Standard errors by which an estimate may fall short before a pair is given up unconfirmed.
 MARGIN = 5
-#: Sets of a bucket that are compared in one task; larger buckets are dealt out.
+#: Sets of a bucket whose registers are compared in one task; larger buckets are dealt out.
 TILE = 4096
-#: Texts that are confirmed against one other in a group of rows.
+#: Texts, or so, that are confirmed together against others.
 STAR = 256
 _rolling = RollingHash(17)
 _gaps = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -153,53 +154,75 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(run, "u long, v long")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (u, v: rows of ``texts``) whose full sets are similar enough.
+def _confirmed(rows: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links (u, v) between texts of like sets in the same ``part`` of a ``team``.
 
-    A text that is part of many pairs is sent once for every ``STAR`` of them or so.
+    ``rows`` (team, part, node, asks) name texts. Those that ask are held against all others of the part, on full sets,
+    and linked with one that is similar enough.
     """
-    parts = pairs.groupBy("u").agg(F.ceil(F.count("*") / STAR).alias("parts"))
-    dealt = pairs.join(parts, "u").select("u", F.pmod(F.xxhash64("v"), "parts").alias("part"), "v")
-    wanted = dealt.unionAll(dealt.select("u", "part", F.col("u").alias("v")).distinct())
-    rows = (
-        wanted.join(texts.select(F.col("row").alias("v"), "text"), "v")
-        .repartition("u", "part")
-        .sortWithinPartitions("u", "part", F.col("u") != F.col("v"))
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = np.zeros(0, np.uint64)
+        place, held, nodes, index = None, [], [], None
         for batch in text_batches(batches, 1 << 20):
             keys, sizes = shingle_sets(batch.column("text"), shingle)
-            stops = np.cumsum(sizes)
-            u, v, near = batch.column("u").to_numpy(), batch.column("v").to_numpy(), np.zeros(len(sizes), bool)
-            for i in range(len(sizes)):
-                own = keys[stops[i] - sizes[i] : stops[i]]
-                if u[i] == v[i]:
-                    first = own
+            stops, links = np.cumsum(sizes), []
+            columns = (batch.column(c).to_pylist() for c in ("team", "part", "node", "asks"))
+            for stop, size, team, part, node, asks in zip(stops.tolist(), sizes.tolist(), *columns):
+                own = keys[stop - size : stop]
+                if place != (team, part):
+                    place, held, nodes, index = (team, part), [], [], None
+                if not asks:
+                    held.append(own)
+                    nodes.append(node)
                     continue
-                both = int((first[np.minimum(np.searchsorted(first, own), len(first) - 1)] == own).sum())
-                near[i] = both >= similarity * (len(first) + len(own) - both) - 1e-9
-            yield pa.record_batch([pa.array(u[near]), pa.array(v[near])], names=["u", "v"])
-
-    return rows.select("u", "v", "text").mapInArrow(run, "u long, v long")
+                if not held:
+                    continue
+                if index is None:
+                    counts = np.array([len(h) for h in held])
+                    known, ids = np.unique(np.concatenate(held), return_inverse=True)
+                    index, marks = (known, ids, counts, np.cumsum(counts) - counts), np.zeros(len(known), np.int64)
+                known, ids, counts, begin = index
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                at = at[known[at] == own]
+                marks[at] = 1
+                both = np.add.reduceat(marks[ids], begin)
+                marks[at] = 0
+                near = np.flatnonzero(both >= similarity * (counts + size - both) - 1e-9)
+                if len(near):
+                    links.append((node, nodes[near[0]]))
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["u", "v"])
+
+    rows = rows.join(texts.withColumnRenamed("row", "node"), "node").repartition("team", "part")
+    return rows.sortWithinPartitions("team", "part", "asks").mapInArrow(run, "u long, v long")
+
+
+def _around_centres(keyed: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Every set of a bucket asks the one that meets most others, if that is likely to be similar enough."""
+    met = keyed.groupBy("node").agg(F.sum("size").alias("met"))
+    centres = keyed.join(met, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("u"))
+    pairs = keyed.join(centres, "bucket").where("node <> u").select("u", F.col("node").alias("v")).distinct()
+    pairs = stored(_likely(pairs, nodes, similarity), "shingle-pairs")
+    parts = pairs.groupBy("u").agg(F.ceil(F.count("*") / STAR).alias("parts"))
+    asking = pairs.join(parts, "u").select(F.col("u").alias("team"), F.pmod(F.xxhash64("v"), "parts").alias("part"), F.col("v").alias("node"), F.lit(True).alias("asks"))
+    return asking.unionAll(asking.select("team", "part", F.col("team").alias("node"), F.lit(False)).distinct())
 
 
-def _unconnected(keyed: DataFrame, nodes: DataFrame, components: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Pairs (u, v) of sets that share a bucket but no component, and may be similar enough.
+def _unconnected(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Sets (``node``) and other components (``team``) with which they share a bucket and that may hold a similar one.
 
-    For each set outside its bucket's largest component the ``most`` likeliest partners of a tile are returned; ``left``
-    counts those that aren't. Sets of the largest component are not held against each other.
+    ``members`` are the buckets' sets with their components. Those of a bucket's largest component needn't ask.
     """
-    members = keyed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = members.groupBy("bucket", "component").count()
-    mixed_up = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("largest"))
-    mixed_up = mixed_up.where(F.col("all") > F.col("largest")).select(
+    several = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("largest")
+    )
+    several = several.where(F.col("all") > F.col("largest")).select(
         "bucket", "main", F.ceil(F.col("all") / TILE).alias("across"), F.ceil((F.col("all") - F.col("largest")) / TILE).alias("down")
     )
     deal = lambda n: F.pmod(F.xxhash64("node"), n)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    members = members.join(mixed_up, "bucket")
+    members = members.join(several, "bucket")
     held = members.select("bucket", "node", "component", deal("across").alias("x"), every("down").alias("y"), F.lit(False).alias("asks"))
     asking = members.where(F.col("component") != F.col("main")).select(
         "bucket", "node", "component", every("across").alias("x"), deal("down").alias("y"), F.lit(True).alias("asks")
@@ -214,29 +237,21 @@ def _unconnected(keyed: DataFrame, nodes: DataFrame, components: DataFrame, simi
     def near(table: pa.Table) -> pa.RecordBatch:
         node, component, n, asks = (table[c].to_numpy() for c in ("node", "component", "n", "asks"))
         registers = _registers(table["registers"].combine_chunks())
-        tile = np.cumsum(np.r_[True, np.any([table[c].to_numpy()[1:] != table[c].to_numpy()[:-1] for c in ("bucket", "x", "y")], axis=0)])
-        begin = np.searchsorted(tile, tile)
+        places = [table[c].to_numpy() for c in ("bucket", "x", "y")]
+        tile = np.cumsum(np.r_[True, np.any([p[1:] != p[:-1] for p in places], axis=0)])
         asking = np.flatnonzero(asks)
-        held = np.searchsorted(tile * 2 + asks, tile[asking] * 2 + 1) - begin[asking]
-        found, left = [], []
-        step = max((1 << 14) // max(int(np.max(held, initial=1)), 1), 1)
+        begin = np.searchsorted(tile, tile[asking])
+        held = np.searchsorted(tile * 2 + asks, tile[asking] * 2 + 1) - begin
+        found = [np.zeros((2, 0), np.int64)]
+        step = max((1 << 14) // int(np.max(held, initial=1)), 1)
         for part in range(0, len(asking), step):
-            i, sizes = asking[part : part + step], held[part : part + step]
-            a, b = np.repeat(i, sizes), _ranges(begin[i], sizes)
+            sizes = held[part : part + step]
+            a, b = np.repeat(asking[part : part + step], sizes), _ranges(begin[part : part + step], sizes)
             apart = component[a] != component[b]
             a, b = a[apart], b[apart]
             close = may_reach(registers[a], registers[b], n[a], n[b], similarity)
-            a, b = a[close], b[close]
-            order = np.lexsort((node[b], -(registers[a] == registers[b]).sum(axis=1), a))
-            a, b = a[order], b[order]
-            place = np.arange(len(a)) - np.searchsorted(a, a)
-            total = np.searchsorted(a, a, side="right") - np.searchsorted(a, a)
-            some = place < most
-            found.append(np.stack([a[some], b[some]]))
-            left.append(np.where(place[some] == 0, np.maximum(total[some] - most, 0), 0))
-        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-        columns = np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), np.concatenate([np.zeros(0, np.int64), *left])
-        return pa.record_batch([pa.array(c) for c in columns], names=["u", "v", "left"])
+            found.append(np.unique(np.stack([node[a[close]], component[b[close]]]), axis=1))
+        return pa.record_batch([pa.array(c) for c in np.concatenate(found, axis=1)], names=["node", "team"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
@@ -245,15 +260,24 @@ def _unconnected(keyed: DataFrame, nodes: DataFrame, components: DataFrame, simi
             if sum(b.num_rows for b in kept) < TILE:
                 continue
             table = pa.Table.from_batches(kept)
-            keys = [table[c].to_numpy() for c in ("bucket", "x", "y")]
-            last = np.flatnonzero(np.any([k != k[-1] for k in keys], axis=0))
+            last = np.flatnonzero(np.any([table[c].to_numpy() != table[c][-1].as_py() for c in ("bucket", "x", "y")], axis=0))
             if len(last):
                 yield near(table.slice(0, last[-1] + 1))
                 kept = table.slice(last[-1] + 1).to_batches()
         if sum(b.num_rows for b in kept):
             yield near(pa.Table.from_batches(kept))
 
-    return rows.mapInArrow(run, "u long, v long, left long")
+    return rows.mapInArrow(run, "node long, team long").distinct()
+
+
+def _against_components(labels: DataFrame, asked: DataFrame) -> DataFrame:
+    """Every ``node`` of ``asked`` asks all members of its ``team``, a component of ``labels``."""
+    held = labels.select(F.col("component").alias("team"), "node").join(asked.select("team").distinct(), "team")
+    parts = held.groupBy("team").agg(F.ceil(F.count("*") / STAR).alias("parts"))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    return asked.join(parts, "team").select("team", each, "node", F.lit(True).alias("asks")).unionAll(
+        held.join(parts, "team").select("team", F.pmod(F.xxhash64("node"), "parts"), "node", F.lit(False))
+    )
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -274,25 +298,19 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
     same = stored(filled.groupBy("key", "other").agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), "shingle-sets")
     nodes = stored(filled.join(same.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "n", "registers"), "shingle-sets")
     bands = nodes.mapInArrow(_bands, "bucket long, node long")
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size")).where(F.col("size") > 1)
-    keyed = stored(bands.join(shared.drop("size"), "bucket"), "shingle-bands")
-
-    pairs = keyed.where(F.col("node") != F.col("first")).select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
-    tested = stored(_likely(pairs, nodes, similarity), "shingle-pairs")
-    links = stored(_confirmed(tested, table, shingle, similarity), "shingle-links")
-    components, most = connected_components(links), 4
-    while True:
-        found = stored(_unconnected(keyed.drop("first"), nodes, components, similarity, most), "shingle-pairs")
-        new = stored(found.select("u", "v").distinct().join(tested, ["u", "v"], "left_anti"), "shingle-pairs")
-        if not new.isEmpty():
-            more = stored(_confirmed(new, table, shingle, similarity), "shingle-links")
-            tested = tested.unionAll(new)
-            if not more.isEmpty():
-                links = links.unionAll(more)
-                components = connected_components(links)
-        if not found.agg(F.sum("left")).first()[0]:
-            break
-        most *= 8
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    keyed = stored(bands.join(shared, "bucket"), "shingle-bands")
+    met = same.join(keyed.select("node").distinct(), "node")
+    texts = stored(with_keys_in(table.select("key", "row", "text"), bitmap(met)).join(met.select(F.col("node").alias("row")), "row").drop("key"), "shingle-texts")
+
+    links = stored(_confirmed(_around_centres(keyed, nodes, similarity), texts, shingle, similarity), "shingle-links")
+    components = connected_components(links)
+    component = F.coalesce("component", "node").alias("component")
+    members = stored(keyed.join(components, "node", "left").select("bucket", "node", component), "shingle-bands")
+    asked = stored(_unconnected(members, nodes, similarity), "shingle-pairs")
+    more = stored(_confirmed(_against_components(members.drop("bucket").distinct(), asked), texts, shingle, similarity), "shingle-links")
+    if not more.isEmpty():
+        components = connected_components(links.unionAll(more))
 
     named = same.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
