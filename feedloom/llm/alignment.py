@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.common import stored, text_batches
-from feedloom.llm.encoding import Memory
+from feedloom.llm.encoding import REMEMBERED
 from feedloom.llm.pieces import BYTE, CONTROL, MARK, UNKNOWN, PieceModel
 
-#: Second tokenizer's ids are kept apart by this in lists that hold both; ``UNLIKE`` marks a run whose bytes aren't kept.
-SECOND = 1 << 24
-UNLIKE = SECOND - 1
+#: Stands for the ids of a run whose bytes the tokens don't give back.
+UNLIKE = 2**32 - 1
 #: Pairs of ids, at most, whose counts are sent to every task.
 FREQUENT = 1 << 20
 #: White space, as the byte-level tokenizer's splitter knows it, beyond ASCII.
@@ -38,16 +37,6 @@ _space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _wide = [[int.from_bytes(c.encode(), "big") for c in WIDE if len(c.encode()) == n] for n in (2, 3)]
 
 
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Visible Latin-1 characters stand for themselves; the other bytes take, in order, those from U+0100 on.
-    """
-    shown = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
-    others = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def runs_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """``texts`` cut before every space or line feed that follows other than white space, and each text's number of runs."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
@@ -66,6 +55,11 @@ def runs_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs, np.diff(np.searchsorted(begin, offsets)).astype(np.int64)
 
 
+def _ranges(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, ``sizes`` of them, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+
+
 class PairEncoder:
     """Encodes runs with a byte-level ``tokenizer.json`` and a SentencePiece model that keeps white space."""
 
@@ -86,42 +80,72 @@ class PairEncoder:
         joins = any(re.search(f".\n|[^{MARK}]{MARK}", p, re.S) for p, _, kind in model.pieces if kind not in (CONTROL, UNKNOWN))
         if joins or model.charsmap or not model.dummy_prefix or model.single_spaces:
             raise ValueError("the second tokenizer must keep texts as they are, put a space before them and join no words")
-        codes = byte_characters()
         vocabulary = self.first.get_vocab(with_added_tokens=True)
-        self.texts = [[b""] * (max(vocabulary.values()) + 1), []]
+        first = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
-            self.texts[0][i] = bytes(codes[c] for c in token) if all(c in codes for c in token) else token.encode()
-        for piece, _, kind in model.pieces:
-            self.texts[1].append(bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARK, " ").encode())
-        self.lengths = [np.array([len(t) for t in texts]) for texts in self.texts]
+            first[i] = len(token)
+        #: Bytes of each token; in the first vocabulary every character stands for one.
+        self.lengths = [first, np.array([1 if kind == BYTE else len(p.replace(MARK, " ").encode()) for p, _, kind in model.pieces])]
         self.mark = self.second.piece_to_id(MARK)
-        self.memory = Memory(self._learn)
-
-    def _learn(self, runs: list[str]) -> list[list[int]]:
-        first = [e.ids for e in self.first.encode_batch_fast(runs, add_special_tokens=False)]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all runs, and hand free memory back to the system."""
+        self.rows: dict[str, int] = {}
+        self.ids, self.sizes = ([np.zeros(0, np.uint32)] * 2, [np.zeros(0, np.int64)] * 2)
+        pa.default_memory_pool().release_unused()
+
+    def _pieces(self, runs: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Both tokenizers' ids of some runs, encoded as one text, and how many each run has."""
+        text = "".join(runs)
+        first = self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids
         # The model puts a space before each text: the run's own, or one that is taken off again.
-        second = self.second.encode([r[1:] if r[0] == " " else r for r in runs], num_threads=1)
+        second = [self.mark] if text == " " else self.second.encode(text[1:]) if text[0] == " " else self.second.encode(text)[1:]
+        stops = np.cumsum([len(r.encode()) for r in runs])
         out = []
-        for run, a, b in zip(runs, first, second):
-            b = [self.mark] if run == " " else b if run[0] == " " else b[1:]
-            data = run.encode()
-            same = b"".join([self.texts[0][i] for i in a]) == data == b"".join([self.texts[1][i] for i in b])
-            out.append(a + [i + SECOND for i in b] if same else [UNLIKE])
+        for ids, lengths in zip((first, second), self.lengths):
+            ends = np.cumsum(lengths[ids])
+            last = np.searchsorted(ends, stops)
+            if not len(ends) or ends[-1] != stops[-1] or (ends[last] != stops).any():
+                if len(runs) == 1:
+                    return [(np.array([UNLIKE], np.uint32), np.ones(1, np.int64)), (np.zeros(0, np.uint32), np.zeros(1, np.int64))]
+                each = [self._pieces([r]) for r in runs]
+                return [tuple(np.concatenate(c) for c in zip(*(e[side] for e in each))) for side in (0, 1)]
+            out.append((np.array(ids, np.uint32), np.diff(last, prepend=-1)))
         return out
 
+    def _add(self, runs: list[str]) -> None:
+        # White space at the end of a run would join that of the next; marks come back as spaces.
+        alone = [r for r in runs if r[-1].isspace() or MARK in r]
+        plain = sorted(set(runs).difference(alone)) if alone else runs
+        found = [self._pieces(plain[i : i + 500]) for i in range(0, len(plain), 500)] + [self._pieces([r]) for r in alone]
+        self.rows.update(zip([*plain, *alone], range(len(self.rows), len(self.rows) + len(runs))))
+        for side in (0, 1):
+            self.ids[side] = np.concatenate([self.ids[side], *(f[side][0] for f in found)])
+            self.sizes[side] = np.concatenate([self.sizes[side], *(f[side][1] for f in found)])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Both tokenizers' ids of a space and each text, and how many each text has.
 
         Texts that are empty, or whose bytes the tokens don't give back, have none.
         """
-        ids, sizes = self.memory.encode(*runs_of(pc.binary_join_element_wise(pa.scalar(" "), texts, pa.scalar(""))))
-        owner = np.repeat(np.arange(len(texts)), sizes)
+        runs, counts = runs_of(pc.binary_join_element_wise(pa.scalar(" "), texts, pa.scalar("")))
+        coded = runs.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.rows) > REMEMBERED:
+            self.forget()
+        if new := [r for r in distinct if r not in self.rows]:
+            self._add(new)
+        rows = np.fromiter((self.rows[r] for r in distinct), np.int64, len(distinct))[coded.indices.to_numpy(zero_copy_only=False)]
+        owner = np.repeat(np.arange(len(texts)), counts)
         keep = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
-        keep[owner[ids == UNLIKE]] = False
+        begin = [np.cumsum(sizes) - sizes for sizes in self.sizes]
+        unlike = self.ids[0][np.minimum(begin[0][rows], len(self.ids[0]) - 1)] == UNLIKE
+        keep[owner[unlike]] = False
+        rows, owner = rows[keep[owner]], owner[keep[owner]]
         out = []
-        for side in (ids < SECOND, ids >= SECOND):
-            side = side & keep[owner]
-            out += [ids[side].astype(np.int64) % SECOND, np.bincount(owner[side], minlength=len(texts))]
+        for ids, sizes, start in zip(self.ids, self.sizes, begin):
+            out += [ids[_ranges(start[rows], sizes[rows])].astype(np.int64), np.bincount(owner, sizes[rows], len(texts)).astype(np.int64)]
         return tuple(out)
 
 
@@ -150,11 +174,6 @@ def coalesced(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nda
     return group[: len(first)], group[len(first) :]
 
 
-def _ranges(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each ``begin`` on, ``sizes`` of them, one after another."""
-    return np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
-
-
 class _Numerals:
     """The decimal digits of all numbers below a bound, one after another."""
 
@@ -216,7 +235,7 @@ def _aligned(paths: tuple[str, str], most: int = 1 << 20):
             }
             yield pa.record_batch(list(columns.values()), names=list(columns))
             row += len(n_a)
-        coder.memory.forget()
+        coder.forget()
 
     return run
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from feedloom.llm import alignment
-from feedloom.llm.alignment import aligned, byte_characters, with_pair_counts
+from feedloom.llm.alignment import aligned, with_pair_counts
 from feedloom.llm.common import stored
 from feedloom.llm.queries import tokenizer_alignment
 from tests.llm.samples import documents, texts
@@ -16,6 +16,13 @@ ODD = [
 ]
 
 
+def byte_characters():
+    """The character that stands for each byte: visible ones for themselves, the others by those from U+0100 on."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    others = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 def plain_alignment(rows):
     """Every document's groups and links, from whole texts by the two libraries."""
     from sentencepiece import SentencePieceProcessor
