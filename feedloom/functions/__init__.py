@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All are built-in Spark SQL functions."""
 
-from feedloom.functions.text import WS_RUN, clean_text, normalize_whitespace, word_count
+from feedloom.functions.text import WS_RUN, clean_text, normalize_whitespace, search_words, word_count
 from feedloom.functions.time import parse_instant, utc_date, millis_between, seconds_between
 from feedloom.functions.urls import form_encode
 
@@ -8,6 +8,7 @@ __all__ = [
     "WS_RUN",
     "clean_text",
     "normalize_whitespace",
+    "search_words",
     "word_count",
     "parse_instant",
     "utc_date",

@@ -46,6 +46,11 @@ def word_count(c) -> Column:
     return F.regexp_count(F.coalesce(_col(c), F.lit("")), F.lit(WORD_RUN)).cast("long")
 
 
+def search_words(*texts) -> Column:
+    """The words of ``texts`` in order: the longest runs of letters, marks and numbers, lower-cased; null texts have none."""
+    return F.regexp_extract_all(F.lower(F.concat_ws("\n", *map(_col, texts))), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
 def normalize_whitespace(df, cols):
     """``df`` with each column of ``cols`` cleaned by :func:`clean_text`, in place."""
     for c in ([cols] if isinstance(cols, str) else cols):

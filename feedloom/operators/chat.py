@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import clean_text, seconds_between, utc_date, word_count
+from feedloom.functions.text import WORD_RUN
 from feedloom.functions.json import (
     DEFAULT_MAX_TOKENS,
     DEFAULT_TEMPERATURE,
@@ -143,6 +144,54 @@ def prompt_budget_check(jobs: DataFrame, turns: DataFrame, context: int = CONTEX
     return context_budget(df, context=context).select("job_id", "tokens", "max_tokens", "fits", "overflow")
 
 
+def _last_that_fit(messages: Column, room: Column) -> Column:
+    """How many of the last ``messages`` hold ``room`` words or fewer in all."""
+    start = F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(0).alias("n"), F.lit(True).alias("fits"))
+
+    def take(acc: Column, message: Column) -> Column:
+        words = acc["words"] + word_count(message["content"])
+        fits = acc["fits"] & (words <= room)
+        return F.struct(words.alias("words"), (acc["n"] + fits.cast("int")).alias("n"), fits.alias("fits"))
+
+    return F.aggregate(F.reverse(messages), start, take)["n"]
+
+
+def requests_within_context(jobs: DataFrame, turns: DataFrame, context: int = CONTEXT_TOKENS) -> DataFrame:
+    """Requests that fit the context, for jobs whose own request is too long: ``job_id``, ``part``, ``messages``, ``words``.
+
+    A thread keeps its leading system message, if any, and as many of its last messages as fit beside it. A prompt is
+    split: each part repeats the instruction (the prompt through its first line feed) and carries on with the words after
+    those of the part before, so every word is sent once. A job that can't be made to fit has one row without messages.
+    """
+    df = with_defaults(job_messages(jobs, turns)).withColumn("room", F.lit(context) - F.col("max_tokens"))
+    df = df.where(message_words() > F.col("room"))
+    nothing = F.lit(None).cast(MESSAGE_TYPE)
+
+    head = F.when(F.get("messages", F.lit(0))["role"] == "system", F.slice("messages", 1, 1)).otherwise(F.array().cast(MESSAGE_TYPE))
+    threads = df.where(F.col("thread_id").isNotNull()).select("job_id", "room", "messages", head.alias("head"))
+    rest = F.slice("messages", F.size("head") + 1, F.size("messages"))
+    threads = threads.withColumn("rest", rest).withColumn("kept", _last_that_fit(F.col("rest"), F.col("room") - message_words("head")))
+    last = F.slice("rest", F.size("rest") - F.col("kept") + 1, F.greatest("kept", F.lit(1)))
+    threads = threads.select("job_id", F.lit(0).alias("part"), F.when(F.col("kept") > 0, F.concat("head", last)).otherwise(nothing).alias("messages"))
+
+    text = F.coalesce("prompt", F.lit(""))
+    after = F.locate("\n", text)
+    prompts = df.where(F.col("thread_id").isNull()).select(
+        "job_id",
+        F.substring(text, F.lit(1), after).alias("instruction"),
+        F.regexp_extract_all(F.substring(text, after + 1, F.length(text)), F.lit(WORD_RUN), F.lit(0)).alias("rest"),
+        "room",
+    )
+    prompts = prompts.withColumn("room", (F.col("room") - word_count("instruction")).cast("int"))
+    starts = F.when((F.col("room") > 0) & (F.size("rest") > 0), F.sequence(F.lit(0), F.size("rest") - 1, F.greatest("room", F.lit(1))))
+    parts = prompts.select("job_id", "instruction", "rest", "room", F.posexplode_outer(starts).alias("part", "start"))
+    words = F.array_join(F.slice("rest", F.col("start") + 1, F.greatest("room", F.lit(0))), " ")
+    parts = parts.select(
+        "job_id", F.coalesce("part", F.lit(0)).alias("part"), F.when(F.col("start").isNotNull(), user_message(F.concat("instruction", words))).alias("messages")
+    )
+    return threads.unionByName(parts).withColumn("words", F.when(F.col("messages").isNotNull(), message_words()))
+
+
 def prompt_size_by_model(jobs: DataFrame, turns: DataFrame) -> DataFrame:
     """Request size distribution per model: jobs, mean and greatest token count, overflowing jobs."""
     budget = prompt_budget_check(jobs, turns).join(jobs.select("job_id", "model"), "job_id")

@@ -97,7 +97,7 @@ def streamed_chat_inference(bodies: DataFrame) -> DataFrame:
     ``invalid_json`` for an unparsable event, else ``http <status>`` for a status
     other than 200. ``complete`` is a seen ``[DONE]`` and no error.
     """
-    bodies = spread(bodies.select("response_id", "job_id", "status", "body", "error"))
+    bodies = spread(bodies.select("response_id", "job_id", "status", "received_at", "body", "error"))
     events = F.when(_parsable_bodies(bodies), body_events(F.col("body"))).otherwise(F.array())
     df = bodies.withColumn("ev", events)
     event_errors = F.filter(F.transform("ev", lambda e: e["error"]), lambda x: x.isNotNull() & (x != "invalid_json"))
@@ -112,6 +112,7 @@ def streamed_chat_inference(bodies: DataFrame) -> DataFrame:
             "response_id",
             "job_id",
             "status",
+            "received_at",
             F.array_join(F.transform("ev", lambda e: F.coalesce(e["delta"], F.lit(""))), "").alias("text"),
             _last_non_null(F.transform("ev", lambda e: e["finish_reason"])).alias("finish_reason"),
             F.size("ev").cast("int").alias("n_events"),
@@ -165,21 +166,24 @@ def _chunk_struct() -> Column:
     )
 
 
-def chunk_assemble_batch(chunks: DataFrame, with_reasons: bool = False) -> DataFrame:
+def chunk_assemble_batch(chunks: DataFrame, with_reasons: bool = False, with_time: bool = False) -> DataFrame:
     """One reply per request_id from the chunk log read as a table.
 
     Arrival order and repeats do not matter: chunks are de-duplicated by value and
     sorted by seq. A reply is complete when ``[DONE]`` was seen, the seqs are
-    exactly 0 to the greatest and no chunk has an error.
+    exactly 0 to the greatest and no chunk has an error. ``with_time`` adds when the
+    last chunk was emitted, as ``replied_at``.
     """
     g = chunk_events(chunks).groupBy("request_id").agg(
-        F.first("job_id", ignorenulls=True).alias("job_id"), F.collect_set(_chunk_struct()).alias("cs")
+        F.first("job_id", ignorenulls=True).alias("job_id"),
+        F.collect_set(_chunk_struct()).alias("cs"),
+        F.max("ts").alias("replied_at"),
     )
     a = _assemble(F.col("cs"))
     cols = ["text", "finish_reason", "n_chunks", "done", "complete"]
     if with_reasons:
         cols += ["gap", "error_event", "invalid_json"]
-    return g.select("request_id", "job_id", *[a[c].alias(c) for c in cols])
+    return g.select("request_id", "job_id", *[a[c].alias(c) for c in cols], *(["replied_at"] if with_time else []))
 
 
 def chunk_sessions(chunks: DataFrame, gap: str = SESSION_GAP, late_after: int = LATE_AFTER_MICROS) -> DataFrame:

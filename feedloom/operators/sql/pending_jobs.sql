@@ -1,37 +1,15 @@
 -- Jobs without a successful reply in the store their mode writes to; never_sent when no reply table has them.
-WITH live AS (
-    SELECT DISTINCT request_id, job_id, seq, ts, payload
-    FROM chunk_log
-    WHERE epoch_us(ingested_at) - epoch_us(ts) <= 900000000
-),
-gaps AS (
-    SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY request_id ORDER BY ts, seq) IS NULL
-                     OR ts - lag(ts) OVER (PARTITION BY request_id ORDER BY ts, seq) >= INTERVAL 5 MINUTE
-                   THEN 1 ELSE 0 END AS new_session
-    FROM live
-),
-sess AS (
-    SELECT *, sum(new_session) OVER (PARTITION BY request_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid
-    FROM gaps
-),
+WITH d AS (SELECT DISTINCT request_id, job_id, seq, payload FROM chunk_log),
 ev AS (
-    SELECT request_id, job_id, sid, seq, ts,
+    SELECT request_id, job_id, seq,
            payload = '[DONE]' AS done,
-           CASE WHEN payload <> '[DONE]' AND json_valid(payload) THEN json_extract_string(payload, '$.choices[0].delta.content') END AS delta,
-           CASE WHEN payload = '[DONE]' THEN NULL
-                WHEN NOT json_valid(payload) THEN 'invalid_json'
-                ELSE json_extract_string(payload, '$.error.message') END AS error
-    FROM sess
+           payload <> '[DONE]' AND (NOT json_valid(payload) OR try(json_extract_string(payload, '$.error.message')) IS NOT NULL) AS bad
+    FROM d
 ),
 s AS (
-    SELECT request_id, sid, any_value(job_id) AS job_id,
-           min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end,
-           string_agg(coalesce(delta, ''), '' ORDER BY seq) AS text,
-           count(DISTINCT seq)::INT AS n_chunks,
-           bool_or(done) AS done,
-           bool_or(done) AND min(seq) = 0 AND max(seq) = count(DISTINCT seq) - 1
-               AND NOT coalesce(bool_or(error IS NOT NULL), false) AS complete
-    FROM ev GROUP BY request_id, sid
+    SELECT any_value(job_id) AS job_id,
+           bool_or(done) AND min(seq) = 0 AND max(seq) = count(*) - 1 AND NOT bool_or(bad) AS complete
+    FROM ev GROUP BY request_id
 ),
 cp AS (
     SELECT job_id,

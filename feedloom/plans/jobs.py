@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat import batch_chat_inference, build_chat_requests, parse_completion
+from feedloom.operators.history import paper_history
 from feedloom.operators.papers import (
     PAPER_COLUMNS,
     PAPERS_SCHEMA,
@@ -22,6 +23,8 @@ from feedloom.operators.papers import (
 from feedloom.operators.remote import CallPolicy, chat_complete
 from feedloom.operators.replies import streamed_chat_inference
 from feedloom.sources.tables import SCHEMAS
+from feedloom.streaming.assembly import start_to_parquet
+from feedloom.streaming.requests import new_paper_requests, read_page_stream
 
 ENTRIES_SCHEMA = (
     "page_id bigint, category string, start bigint, fetched_at timestamp, position int, paper_id string, "
@@ -64,6 +67,26 @@ def run_harvest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict:
     }
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored as a new Parquet table at ``path`` and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def run_history(pages: DataFrame, out_dir: str) -> DataFrame:
+    """Raw pages to the stored ``entries`` and ``history`` tables under ``out_dir``; returns the history."""
+    entries = written(clean_entries(feed_entries(pages)), f"{out_dir}/entries")
+    return written(paper_history(entries), f"{out_dir}/history")
+
+
+def run_new_paper_requests(spark: SparkSession, pages_path: str, out_path: str, checkpoint_path: str) -> None:
+    """Turn the pages that arrived since the last run into requests appended at ``out_path``.
+
+    A run takes up where the checkpoint says that the last one ended, also if that one died.
+    """
+    start_to_parquet(new_paper_requests(read_page_stream(spark, pages_path)), out_path, checkpoint_path).awaitTermination()
+
+
 def run_batch_inference(
     spark: SparkSession,
     jobs: DataFrame,

@@ -17,8 +17,10 @@ from feedloom.operators import feed as FD
 from feedloom.operators import links as L
 from feedloom.operators import papers as P
 from feedloom.operators import replies as R
+from feedloom.operators import results as RS
+from feedloom.operators import search as S
 from feedloom.operators.papers import PAPERS_SCHEMA
-from feedloom.plans.jobs import run_harvest
+from feedloom.plans.jobs import run_harvest, run_history, written
 from feedloom.session import new_run_dir
 from feedloom.sources.jdbc import jdbc_roundtrip
 from feedloom.sources.raw_zone import raw_zone_roundtrip
@@ -113,6 +115,37 @@ def paper_version_history(spark, root):
     return P.paper_version_history(_t(spark, root, "feed_pages"))
 
 
+def paper_history(spark, root):
+    """Every state of each paper with the span of time in which it held, as stored."""
+    return run_history(_t(spark, root, "feed_pages"), new_run_dir(spark, "history"))
+
+
+def _stored_papers(spark, root, columns):
+    """Papers kept for jobs that read them several times, so that the pages are parsed once."""
+    return written(papers_table(spark, root, columns), new_run_dir(spark, "papers"))
+
+
+def paper_search(spark, root, text: str | None = None, n: int = 20):
+    """The ``n`` papers that match ``text`` (default: the newest paper's title) best."""
+    papers = _stored_papers(spark, root, ["paper_id", "title", "abstract", "published"])
+    if text is None:
+        newest = P.newest_papers(papers, 1).first()
+        text = newest["title"] if newest else ""
+    index = written(S.word_index(papers), new_run_dir(spark, "word_index"))
+    found = S.search_papers(index, spark.createDataFrame([(0, text)], "query_id int, text string"), n)
+    return found.join(papers.select("paper_id", "title"), "paper_id").select("rank", "paper_id", "title", "score")
+
+
+def category_key_terms(spark, root, n: int = 25):
+    """The words that set each category's abstracts apart from all others."""
+    return S.category_key_terms(_stored_papers(spark, root, ["primary_category", "abstract"]), n)
+
+
+def paper_topics(spark, root, topics: int = 20):
+    """The topic of each paper's abstract, named by its leading words."""
+    return S.paper_topics(_stored_papers(spark, root, ["paper_id", "abstract"]), topics)
+
+
 def latest_papers_in_category(spark, root, category: str | None = None, n: int = 1000):
     """The flagship: the newest ``n`` papers of ``category`` (default: the most fetched category)."""
     pages = _t(spark, root, "feed_pages")
@@ -221,6 +254,11 @@ def prompt_budget_check(spark, root):
     return C.prompt_budget_check(_t(spark, root, "prompt_jobs"), _t(spark, root, "chat_turns"))
 
 
+def requests_within_context(spark, root):
+    """Requests that fit the context, for the jobs whose own request is too long."""
+    return C.requests_within_context(_t(spark, root, "prompt_jobs"), _t(spark, root, "chat_turns"))
+
+
 def prompt_size_by_model(spark, root):
     return C.prompt_size_by_model(_t(spark, root, "prompt_jobs"), _t(spark, root, "chat_turns"))
 
@@ -321,6 +359,23 @@ def pending_jobs(spark, root):
     )
 
 
+def _replies(spark, root):
+    return RS.all_replies(*(_t(spark, root, name) for name in ("completion_log", "stream_bodies", "chunk_log")))
+
+
+def inference_results(spark, root):
+    """The final result of every job, buffered or streamed, as stored."""
+    results = RS.inference_results(_t(spark, root, "prompt_jobs"), _replies(spark, root))
+    return written(results, new_run_dir(spark, "results"))
+
+
+def paper_answers(spark, root):
+    """Every paper with the newest answer to each instruction about it, as stored."""
+    papers = papers_table(spark, root, ["paper_id", "title", "primary_category"])
+    answers = RS.paper_answers(papers, _t(spark, root, "prompt_jobs"), inference_results(spark, root))
+    return written(answers, new_run_dir(spark, "paper_answers"))
+
+
 def papers_without_reply(spark, root):
     return L.papers_without_reply(
         papers_table(spark, root, ["paper_id", "primary_category", "published"]),

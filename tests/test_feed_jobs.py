@@ -401,27 +401,26 @@ def test_short_pages(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_pages_to_repair(spark, folder):
+    """A fetch is whole if it holds as many entries as the plan asks for, or as the feed still had at that offset."""
     specs, pages = raw(folder, "feed_specs"), raw(folder, "feed_pages")
     fetched = collections.defaultdict(list)
     for p in pages:
         usable, _, root = R.page_status(p["status"], p["body"])
-        full = False
+        n = left = None
         if usable:
             el = root.find(R.OPENSEARCH + "totalResults")
-            total = int(el.text) if el is not None and el.text and el.text.strip().isdigit() else None
             n = len(root.findall(R.ATOM + "entry"))
-            judged = total is not None and p["max_results"] is not None and p["start"] is not None
-            full = not judged or n >= max(0, min(p["max_results"], total - p["start"]))
-        fetched[(p["category"], p["start"])].append((usable, full, p["fetched_at"]))
+            left = max(0, int(el.text) - p["start"]) if el is not None and el.text and el.text.strip().isdigit() else 0
+        fetched[(p["category"], p["start"])].append((usable, n, left, p["fetched_at"]))
     exp = []
     for p in plan_of(specs):
         got = fetched[(p["category"], p["start"])]
-        if any(full for _, full, _ in got):
+        if any(usable and n >= min(left, p["max_results"]) for usable, n, left, _ in got):
             continue
         exp.append(
             dict(
                 p, attempts=len(got), last_fetched_at=max((f for *_, f in got), default=None),
-                reason="short" if any(u for u, _, _ in got) else "missing",
+                reason="short" if any(u for u, *_ in got) else "missing",
             )
         )
     assert any(e["reason"] == "short" for e in exp) and any(e["reason"] == "missing" for e in exp)
