@@ -235,23 +235,18 @@ def latest_papers_in_category(papers: DataFrame, category: str, n: int = 1000) -
     )
 
 
-# Up to this many winning pages are named to the page scan as a pushed-down IN filter.
-PAGE_FILTER_LIMIT = 10_000
-
-
 def newest_with_full_text(pages: DataFrame, n: int, cols, category: str | None = None) -> DataFrame:
     """The ``n`` newest papers (of ``category`` when given) straight from raw pages, in two passes.
 
     The first pass parses only ids, dates (and categories when filtering), picks
     each paper's winning copy (as :func:`harvest_papers` does) with its page and
     position, and keeps the ``n`` newest. The second pass parses every field of
-    only the pages holding those winners: at most ``n`` pages. Up to
-    ``PAGE_FILTER_LIMIT`` the winners (rank, page, position) are collected and
-    the pages named to the scan as a pushed IN filter; beyond it the top-k is
-    checkpointed and joined. So the full text of the whole feed is neither
+    only the pages holding those winners: at most ``n`` pages. The winners (rank,
+    page, position) are stored in between, so Spark knows their size when it joins
+    them. So the full text of the whole feed is neither
     parsed nor shuffled for ``n`` rows. Returns ``rank`` and paper ``cols``.
     """
-    from feedloom.session import shared_dir
+    from feedloom.session import new_run_dir
 
     fields = ["id", "published", "updated"] + (["category"] if category is not None else [])
     narrow = clean_entries(feed_entries(pages, fields=fields))
@@ -269,15 +264,10 @@ def newest_with_full_text(pages: DataFrame, n: int, cols, category: str | None =
     if category is not None:
         winners = winners.where(F.array_contains("categories", F.lit(category)))
     top = _ranked_top(winners, n, ["page_id", "position"])
-    if n <= PAGE_FILTER_LIMIT:
-        # At most PAGE_FILTER_LIMIT small rows: kept on the driver, they name the pages to the scan.
-        rows = top.collect()
-        top = pages.sparkSession.createDataFrame(rows, "rank int, page_id bigint, position int")
-        wanted = pages.where(F.col("page_id").isin(sorted({r["page_id"] for r in rows})))
-    else:
-        shared_dir(pages.sparkSession)  # checkpoint() writes under the shared folder
-        top = top.checkpoint()
-        wanted = pages.join(top.select("page_id").distinct(), "page_id", "left_semi")
+    path = new_run_dir(pages.sparkSession, "newest")
+    top.write.parquet(path)
+    top = pages.sparkSession.read.schema("rank int, page_id bigint, position int").parquet(path)
+    wanted = pages.join(top.select("page_id").distinct(), "page_id", "left_semi")
     full = clean_entries(feed_entries(wanted))
     return full.join(top, ["page_id", "position"]).select("rank", *cols)
 
@@ -303,45 +293,29 @@ def newest_papers(papers: DataFrame, n: int = 1000) -> DataFrame:
     return _ranked_top(papers.select("paper_id", "published", "title"), n, ["paper_id", "published", "title"])
 
 
-DEEP_PAGE_ROWS = 100_000
-
-
-def papers_page(papers: DataFrame, start: int = 0, size: int = 100, top_k_limit: int = DEEP_PAGE_ROWS) -> DataFrame:
+def papers_page(papers: DataFrame, start: int = 0, size: int = 100) -> DataFrame:
     """Rows ``start`` to ``start + size - 1`` (0-based) of the newest-first order.
 
-    Near the top of the order this is a top-k of ``start + size`` rows. Deeper
-    pages would make every task keep that many rows, so beyond ``top_k_limit``
-    the papers are sorted across the cluster once, checkpointed, and each row's
-    position is its partition's offset (from per-partition counts, one small row
-    per partition) plus its place in the partition.
+    The papers of each day are counted first, which tells on which days the page lies and how many papers come
+    before them. Only those days' papers are ordered, so a deep page costs no more than one near the top. ``papers`` are
+    read twice: pass a stored table.
     """
     if start < 0 or size < 0:
         raise ValueError("start and size must not be negative")
-    narrow = papers.select("paper_id", "published", "title")
-    if start + size > top_k_limit:
-        return _deep_page(narrow, start, size)
-    top = narrow.orderBy(*newest_first()).limit(start + size)
-    pos = (F.row_number().over(Window.orderBy(*newest_first())) - 1).cast("bigint")
-    return top.select(pos.alias("position"), "paper_id", "published", "title").where(F.col("position") >= start)
-
-
-def _deep_page(narrow: DataFrame, start: int, size: int) -> DataFrame:
-    from feedloom.session import shared_dir
-
-    shared_dir(narrow.sparkSession)  # checkpoint() writes under the shared folder
-    local_bits = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
-    ordered = (
-        narrow.orderBy(*newest_first())
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(local_bits)))
-        .checkpoint()
-    )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition of the sorted table: a size bounded by the partition count.
-    placed = ordered.join(F.broadcast(offsets), "_part").withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
-    return placed.where(F.col("position").between(start, start + size - 1)).select("position", "paper_id", "published", "title")
+    day = utc_date("published")
+    counts = papers.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()  # a row for each day
+    before, skipped, days = 0, 0, []
+    for d, n in sorted(counts, key=lambda r: (r["day"] is None, r["day"] and -r["day"].toordinal())):
+        if before + n <= start:
+            skipped = before + n
+        elif before < start + size:
+            days.append(d)
+        before += n
+    on_page = day.isin([d for d in days if d is not None]) | (day.isNull() if None in days else F.lit(False))
+    top = papers.select("paper_id", "published", "title").where(F.coalesce(on_page, F.lit(False)))
+    top = top.orderBy(*newest_first()).limit(start + size - skipped if days else 0)
+    place = (F.row_number().over(Window.orderBy(*newest_first())) - 1 + skipped).cast("bigint")
+    return top.select(place.alias("position"), "paper_id", "published", "title").where(F.col("position") >= start)
 
 
 def papers_preview(papers: DataFrame, n: int = 5, width: int = 80) -> DataFrame:

@@ -6,6 +6,7 @@ and downstream reads do not depend on a long lineage."""
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ from feedloom.operators.papers import (
 )
 from feedloom.operators.remote import CallPolicy, chat_complete
 from feedloom.operators.replies import streamed_chat_inference
+from feedloom.session import new_run_dir
 from feedloom.sources.tables import SCHEMAS
 from feedloom.streaming.assembly import start_to_parquet
 from feedloom.streaming.requests import new_paper_requests, read_page_stream
@@ -87,6 +89,23 @@ def run_new_paper_requests(spark: SparkSession, pages_path: str, out_path: str,
     start_to_parquet(new_paper_requests(read_page_stream(spark, pages_path)), out_path, checkpoint_path).awaitTermination()
 
 
+#: Requests, or so, that are sent before their replies are stored: what a run that dies can lose.
+WAVE_CALLS, WAVE_PAGES = 1000, 200
+
+
+def _in_waves(requests: DataFrame, key: str, count: int, size: int) -> Iterator[DataFrame]:
+    """``requests`` (``count`` of them) in waves of about ``size``. They are stored first, so that each is built once."""
+    waves = -(-count // size)
+    if not waves:
+        return
+    path = new_run_dir(requests.sparkSession, "requests")
+    wave = F.pmod(F.xxhash64(key), F.lit(waves)).cast("int")
+    requests.withColumn("wave", wave).repartition("wave").write.partitionBy("wave").parquet(path)
+    stored = requests.sparkSession.read.schema(f"{requests._jdf.schema().toDDL()}, wave int").parquet(path)
+    for number in range(waves):
+        yield stored.where(F.col("wave") == number).drop("wave")
+
+
 def run_batch_inference(
     spark: SparkSession,
     jobs: DataFrame,
@@ -95,12 +114,12 @@ def run_batch_inference(
     store_path: str,
     parallelism: int = 1,
     policy: CallPolicy = CallPolicy(),
-    waves: int = 8,
+    wave_size: int = WAVE_CALLS,
 ) -> DataFrame:
     """Buffered inference: send every non-streamed job still lacking a success, append the
     raw replies to ``store_path`` and return the parsed replies read from the store.
 
-    Jobs are sent in ``waves``, each stored before the next starts, so a run that dies loses
+    Jobs are sent in waves of about ``wave_size``, each stored before the next starts, so a run that dies loses
     one wave at most; on restart only jobs without a successful stored reply are sent again.
     Every attempt is stored as a row of its own: jobs whose last reply may be retried are sent
     again once all waves are through, up to ``policy.retries`` times.
@@ -117,15 +136,14 @@ def run_batch_inference(
             if retry:
                 status = F.col("last_status")
                 pending = pending.where(status.isNull() | (status == 429) | status.between(500, 599))
-                if pending.isEmpty():
-                    break
-                time.sleep(policy.backoff_s * 2 ** (retry - 1))
         else:
             pending = pending.withColumn("prior_attempts", F.lit(None).cast("int"))
-        for wave in range(waves):
-            part = pending.where(F.pmod(F.xxhash64("job_id"), F.lit(waves)) == wave)
-            requests = build_chat_requests(part.select(jobs.columns), turns).join(part.select("job_id", "prior_attempts"), "job_id")
-            raw = chat_complete(requests.select("job_id", "request", "prior_attempts"), backend, parallelism, once)
+        count = pending.count()
+        if retry and count:
+            time.sleep(policy.backoff_s * 2 ** (retry - 1))
+        requests = build_chat_requests(pending.select(jobs.columns), turns).join(pending.select("job_id", "prior_attempts"), "job_id")
+        for wave in _in_waves(requests.select("job_id", "request", "prior_attempts"), "job_id", count, wave_size):
+            raw = chat_complete(wave, backend, parallelism, once)
             attempt = (F.coalesce(F.col("prior_attempts"), F.lit(0)) + 1).cast("int")
             (
                 raw.select(
@@ -140,8 +158,8 @@ def run_batch_inference(
                 .write.mode("append")
                 .parquet(store_path)
             )
-    stored = spark.read.schema(SCHEMAS["completion_log"]).parquet(store_path)
-    return batch_chat_inference(jobs, stored)
+    stored = _stored(spark, SCHEMAS["completion_log"], store_path)
+    return batch_chat_inference(jobs, spark.createDataFrame([], SCHEMAS["completion_log"]) if stored is None else stored)
 
 
 def run_streamed_inference(
@@ -153,24 +171,29 @@ def run_streamed_inference(
     replies_path: str,
     parallelism: int = 1,
     policy: CallPolicy = CallPolicy(),
+    wave_size: int = WAVE_CALLS,
 ) -> DataFrame:
     """Streamed inference: send streamed jobs without a complete reply, store the raw
-    event bodies first, then rebuild replies from the store into ``replies_path``."""
-    streamed = jobs.where(F.col("stream"))
-    requests = build_chat_requests(streamed, turns)
+    event bodies first, then rebuild replies from the store into ``replies_path``.
+
+    Bodies are stored wave by wave, as in :func:`run_batch_inference`.
+    """
+    pending = jobs.where(F.col("stream"))
     prior = _stored(spark, SCHEMAS["stream_bodies"], store_path)
     if prior is not None:
-        done = streamed_chat_inference(prior).where("complete").select("job_id").distinct()
-        requests = requests.join(done, "job_id", "left_anti")
-    raw = chat_complete(requests.select("job_id", "request"), backend, parallelism, policy)
-    (
-        raw.select(
-            F.xxhash64("job_id", "received_at").alias("response_id"), "job_id", "status", "received_at", "body", "error"
+        pending = pending.join(streamed_chat_inference(prior).where("complete").select("job_id").distinct(), "job_id", "left_anti")
+    requests = build_chat_requests(pending.select(jobs.columns), turns).select("job_id", "request")
+    for wave in _in_waves(requests, "job_id", pending.count(), wave_size):
+        raw = chat_complete(wave, backend, parallelism, policy)
+        (
+            raw.select(
+                F.xxhash64("job_id", "received_at").alias("response_id"), "job_id", "status", "received_at", "body", "error"
+            )
+            .write.mode("append")
+            .parquet(store_path)
         )
-        .write.mode("append")
-        .parquet(store_path)
-    )
-    stored = spark.read.schema(SCHEMAS["stream_bodies"]).parquet(store_path)
+    stored = _stored(spark, SCHEMAS["stream_bodies"], store_path)
+    stored = spark.createDataFrame([], SCHEMAS["stream_bodies"]) if stored is None else stored
     streamed_chat_inference(stored).write.mode("overwrite").parquet(replies_path)
     return spark.read.parquet(replies_path)
 
@@ -183,36 +206,28 @@ def run_refetch(
     parallelism: int = 1,
     policy: CallPolicy = CallPolicy(min_interval_s=3.0),
     base_url: str | None = None,
+    wave_size: int = WAVE_PAGES,
 ) -> DataFrame:
     """Restart a harvest: fetch the planned pages that have no usable fetch in the raw
     page store at ``store_path`` and append the new fetches to it.
 
     Pages already stored as usable are skipped, so reruns only send what is still
-    missing. New rows get page ids above the greatest stored one. Returns the
-    new fetches as stored.
+    missing. Pages are stored in waves of about ``wave_size``; a run that dies keeps those before. New rows get
+    page ids above the greatest stored one. Returns the new fetches as stored.
     """
     from feedloom.operators import feed as FD
     from feedloom.operators.remote import feed_fetch
 
-    stored = _stored(spark, SCHEMAS["feed_pages"], store_path)
-    if stored is None:
-        stored = spark.createDataFrame([], SCHEMAS["feed_pages"])
-    todo = FD.pages_to_refetch(specs, stored).select("category", "start", "max_results")
-    requests = FD.feed_request_urls(todo, base_url or FD.FEED_API_URL)
-    fetched = feed_fetch(requests, transport, parallelism, policy)
+    schema = SCHEMAS["feed_pages"]
+    prior = _stored(spark, schema, store_path)
+    stored = spark.createDataFrame([], schema) if prior is None else prior
     top = stored.agg(F.max("page_id")).first()[0]
     first_id = (top + 1) if top is not None else 0
-    new_rows = fetched.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).alias("page_id"),
-        "category",
-        "start",
-        "max_results",
-        "url",
-        "fetched_at",
-        "status",
-        "body",
-        "error",
-    )
-    marker = F.lit(first_id)
-    new_rows.write.mode("append").parquet(store_path)
-    return spark.read.schema(SCHEMAS["feed_pages"]).parquet(store_path).where(F.col("page_id") >= marker)
+    todo = FD.pages_to_refetch(specs, stored).select("category", "start", "max_results")
+    page_id = (F.lit(first_id) + F.monotonically_increasing_id()).alias("page_id")
+    requests = FD.feed_request_urls(todo, base_url or FD.FEED_API_URL).select(page_id, "*")
+    columns = ["page_id", "category", "start", "max_results", "url", "fetched_at", "status", "body", "error"]
+    for wave in _in_waves(requests, "page_id", todo.count(), wave_size):
+        feed_fetch(wave, transport, parallelism, policy).select(columns).write.mode("append").parquet(store_path)
+    stored = _stored(spark, schema, store_path)
+    return spark.createDataFrame([], schema) if stored is None else stored.where(F.col("page_id") >= F.lit(first_id))

@@ -166,7 +166,7 @@ def newest_papers(spark, root, n: int = 1000):
 
 
 def papers_page(spark, root, start: int = 0, size: int = 100):
-    return P.papers_page(papers_table(spark, root, ["paper_id", "published", "title"]), start, size)
+    return P.papers_page(_stored_papers(spark, root, ["paper_id", "published", "title"]), start, size)
 
 
 def papers_preview(spark, root, n: int = 5, width: int = 80):

@@ -44,7 +44,10 @@ XML_OPTIONS = {
 
 # Prolog: optional declaration, comments, processing instructions and a doctype, then the root tag.
 _PROLOG = r"^\s*(?:<\?[^>]*\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^>\[]*(?:\[(?s:.*?)\]\s*)?>\s*)*"
-_ROOT_TAG = _PROLOG + r"(<[A-Za-z_][\w.:-]*(?:\s[^>]*)?/?>)"
+# Attribute values may hold '>', so they are passed over as a whole.
+_ROOT_TAG = _PROLOG + r"""(<[A-Za-z_][\w.:-]*(?:\s+[^\s=>]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*/?>)"""
+# White space, comments and instructions at the end of a document.
+_EPILOG = r"(?:\s++|<!--[^-]*+(?:-(?!->)[^-]*+)*+-->|<\?[^?]*+(?:\?(?!>)[^?]*+)*+\?>)++$"
 
 
 def entry_schema(fields=None) -> str:
@@ -71,9 +74,9 @@ def _root_is_atom_feed(root_tag: Column) -> Column:
 
 def _text_after_root(text: Column, root_tag: Column) -> Column:
     """Whether anything but comments, instructions and white space follows the root element."""
-    close = F.concat(F.lit("</"), F.regexp_extract(root_tag, r"^<([\w.:-]+)", 1))
-    rest = F.call_function("substring_index", text, close, F.lit(-1))
-    return text.contains(close) & ~rest.rlike(r"^\s*>(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*$")
+    whole = F.regexp_replace(text, _EPILOG, "")
+    closed = F.regexp_extract(whole, r"</([\w.:-]+)\s*>$", 1) == F.regexp_extract(root_tag, r"^<([\w.:-]+)", 1)
+    return ~F.when(root_tag.endswith("/>"), F.regexp_extract(whole, _ROOT_TAG, 0) == whole).otherwise(closed)
 
 
 def _total_results(text: Column, root_tag: Column) -> Column:

@@ -48,8 +48,13 @@ def write_raw_zone(
         raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_raw_zone(spark: SparkSession, path: str, schema: T.StructType | str, partition_by: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a raw-zone table with its fixed schema (the partition key copy is dropped)."""
+def read_raw_zone(
+    spark: SparkSession, path: str, schema: T.StructType | str, partition_by: str | None = None, fmt: str = "parquet", only: list[str] | None = None
+) -> DataFrame:
+    """Read a raw-zone table with its fixed schema (the partition key copy is dropped).
+
+    ``only`` names the values of the partition column to read; the folders of others are not opened.
+    """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     full = schema
@@ -57,6 +62,10 @@ def read_raw_zone(spark: SparkSession, path: str, schema: T.StructType | str, pa
         full = T.StructType(schema.fields + [T.StructField(partition_by + PART_SUFFIX, T.StringType())])
     reader = spark.read.schema(full)
     df = reader.parquet(path) if fmt == "parquet" else reader.json(path)
+    if only is not None:
+        # The default folder holds empty texts and nulls alike, so rows are filtered as well.
+        key = F.col(partition_by + PART_SUFFIX)
+        df = df.where((key.isin(only) | key.isNull() if "" in only else key.isin(only)) & F.col(partition_by).isin(only))
     return df.select(*[f.name for f in schema.fields])
 
 

@@ -296,7 +296,7 @@ def test_chat_complete_one_row_per_request(spark):
 
 def test_raw_zone_and_database_keep_nulls_and_empty_arrays(spark, tmp_path):
     from feedloom.sources.jdbc import jdbc_roundtrip
-    from feedloom.sources.raw_zone import raw_zone_roundtrip
+    from feedloom.sources.raw_zone import raw_zone_roundtrip, read_raw_zone
 
     rows = [
         ("p1", None, "", None, None, None, [], [], None),
@@ -309,9 +309,18 @@ def test_raw_zone_and_database_keep_nulls_and_empty_arrays(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == expect
     again = raw_zone_roundtrip(df, str(tmp_path / "zone"), partition_by="primary_category")
     assert again.count() == 3
+    for only, ids in (([""], ["p2"]), (["c/1 x", "none"], ["p3"]), (["", "c/1 x"], ["p2", "p3"])):
+        some = read_raw_zone(spark, str(tmp_path / "zone"), df.schema, "primary_category", only=only)
+        assert sorted(r["paper_id"] for r in some.collect()) == ids
+    assert len(read_raw_zone(spark, str(tmp_path / "zone"), df.schema, "primary_category", only=["c/1 x"]).inputFiles()) <= 3
     db = jdbc_roundtrip(df, "jdbc:derby:memory:edges;create=true", "PAPERS", key="paper_id", num_partitions=3)
     assert sorted(tuple(r) for r in db.collect()) == expect
     assert jdbc_roundtrip(df, "jdbc:derby:memory:edges;create=true", "PAPERS", key="paper_id").count() == 3
+    indexes = spark.read.jdbc(
+        "jdbc:derby:memory:edges", "(SELECT conglomeratename AS n FROM sys.sysconglomerates WHERE isindex) AS t",
+        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+    )
+    assert "by_scan_bucket_PAPERS" in {r[0] for r in indexes.collect()}
 
 
 def test_generic_forms(spark):
@@ -375,13 +384,14 @@ def test_raw_zone_json_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
 
 
-def test_deep_pages_equal_top_k_pages(spark):
+def test_pages_anywhere_follow_the_order(spark):
     rows = [(f"p{i:04d}", None if i % 17 == 0 else T0 - dt.timedelta(hours=i % 50), f"t{i}") for i in range(700)]
     papers = spark.createDataFrame(rows, "paper_id string, published timestamp, title string").repartition(7)
-    for start, size in [(0, 10), (95, 30), (640, 100), (800, 5)]:
-        near = [tuple(r) for r in P.papers_page(papers, start, size).orderBy("position").collect()]
-        deep = [tuple(r) for r in P.papers_page(papers, start, size, top_k_limit=0).orderBy("position").collect()]
-        assert near == deep and len(near) == max(0, min(size, 700 - start))
+    order = sorted(rows, key=lambda r: (r[1] is None, r[1] and -r[1].timestamp(), r[0]))
+    for start, size in [(0, 10), (95, 30), (0, 0), (640, 100), (690, 5), (800, 5)]:
+        got = [tuple(r) for r in P.papers_page(papers, start, size).orderBy("position").collect()]
+        assert [(r[0], r[1], r[3]) for r in got] == [(start + i, r[0], r[2]) for i, r in enumerate(order[start : start + size])]
+    assert P.papers_page(papers.limit(0)).count() == 0
 
 
 def test_summary_prompt_budget_boundary(spark):
@@ -472,9 +482,7 @@ def test_short_pages_at_the_end_of_the_feed(spark):
     assert got == {(1, 25, 5), (2, 3, 1)}
 
 
-@pytest.mark.parametrize("page_filter_limit", [P.PAGE_FILTER_LIMIT, 0])
-def test_flagship_from_pages_follows_the_winning_copy(spark, monkeypatch, page_filter_limit):
-    monkeypatch.setattr(P, "PAGE_FILTER_LIMIT", page_filter_limit)
+def test_flagship_from_pages_follows_the_winning_copy(spark):
     d = "2024-01-0{}T00:00:00Z"
     # Paper 1 left x.A in its newer copy; paper 2's newer copy has a new title; paper 3 is only on the first page.
     first = ATOM_HEAD + entry("1v1", d.format(1), d.format(1)) + entry("2v1", d.format(2), d.format(2), title="Old") + entry("3v1", d.format(3), d.format(3)) + "</feed>"

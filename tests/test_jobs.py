@@ -101,7 +101,7 @@ class Busy(Counting):
 def test_every_attempt_is_stored(spark, tmp_path):
     jobs = jobs_df(spark, [(1, None, None, "p", "m", None, None, False, T0)])
     store = str(tmp_path / "replies")
-    got = run_batch_inference(spark, jobs, turns_df(spark, []), Busy(tmp_path), store, policy=CallPolicy(retries=2, backoff_s=0.0), waves=2).collect()
+    got = run_batch_inference(spark, jobs, turns_df(spark, []), Busy(tmp_path), store, policy=CallPolicy(retries=2, backoff_s=0.0), wave_size=1).collect()
     assert [(r["attempts"], r["content"]) for r in got] == [(3, "P")]
     assert sorted((r["attempt"], r["status"]) for r in spark.read.parquet(store).collect()) == [(1, 503), (2, 503), (3, 200)]
 
@@ -117,9 +117,38 @@ def test_a_run_that_dies_keeps_its_earlier_waves(spark, tmp_path):
             return (None, None, "gone") if request["job_id"] == last else super().__call__(request, timeout)
 
     with pytest.raises(Exception, match="call failed"):
-        run_batch_inference(spark, jobs, turns_df(spark, []), Dying(), store, policy=CallPolicy(retries=0, on_error="raise"), waves=4)
+        run_batch_inference(spark, jobs, turns_df(spark, []), Dying(), store, policy=CallPolicy(retries=0, on_error="raise"), wave_size=3)
     kept = spark.read.parquet(store).count()
     assert 0 < kept < 10
-    got = run_batch_inference(spark, jobs, turns_df(spark, []), Counting(), store, policy=FAST, waves=4).collect()
+    got = run_batch_inference(spark, jobs, turns_df(spark, []), Counting(), store, policy=FAST, wave_size=3).collect()
     assert all(r["attempts"] == 1 and r["error"] is None for r in got) and len(got) == 10
     assert spark.read.parquet(store).count() == 10
+
+
+def test_streamed_and_fetched_waves_survive_a_run_that_dies(spark, tmp_path):
+    jobs = jobs_df(spark, [(i, None, None, f"s{i}", "m", None, None, True, T0) for i in range(10)])
+    last = jobs.orderBy(F.pmod(F.xxhash64("job_id"), F.lit(4)).desc(), "job_id").first()["job_id"]
+    store, replies = str(tmp_path / "bodies"), str(tmp_path / "replies")
+    strict = CallPolicy(retries=0, on_error="raise", min_interval_s=0.0)
+
+    class Dying(Counting):
+        def __call__(self, request, timeout):
+            return (None, None, "gone") if request["job_id"] == last else super().__call__(request, timeout)
+
+    with pytest.raises(Exception, match="call failed"):
+        run_streamed_inference(spark, jobs, turns_df(spark, []), Dying(), store, replies, policy=strict, wave_size=3)
+    assert 0 < spark.read.parquet(store).count() < 10
+    out = run_streamed_inference(spark, jobs, turns_df(spark, []), Counting(), store, replies, policy=FAST, wave_size=3)
+    assert out.where("complete").count() == out.count() == 10
+
+    specs = spark.createDataFrame([("x.A", 50, 5, T0)], "category string, n_papers bigint, batch_size bigint, requested_at timestamp")
+    pages = str(tmp_path / "pages")
+
+    class DyingFeed(Feed):
+        def __call__(self, request, timeout):
+            return (None, None, "gone") if request["page_id"] % 10 == 9 else (200, b"<feed xmlns='http://www.w3.org/2005/Atom'/>", None)
+
+    with pytest.raises(Exception, match="call failed"):
+        run_refetch(spark, specs, pages, DyingFeed(), policy=strict, wave_size=1)
+    kept = spark.read.parquet(pages)
+    assert 0 < kept.count() < 10 and kept.select("page_id").distinct().count() == kept.count()

@@ -13,7 +13,10 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGro
 # Jobs whose work is a Python stage by design: counting tokens with a tokenizer file.
 PYTHON_JOBS = {"prompt_token_counts"}
 # Jobs that write and read back a stored table (their plan is a scan of what they wrote).
-STORING_JOBS = {"harvest_papers", "quarantined_entries", "papers_raw_zone_export", "papers_to_database"}
+STORING_JOBS = {
+    "harvest_papers", "quarantined_entries", "papers_raw_zone_export", "papers_to_database", "paper_history", "inference_results", "paper_answers",
+    "paper_topics",
+}
 JOBS = sorted(
     n for n in dir(Q)
     if not n.startswith("_") and callable(getattr(Q, n)) and getattr(Q, n).__module__ == Q.__name__
@@ -49,9 +52,8 @@ def test_top_k_has_no_global_sort(spark, name):
 @pytest.mark.parametrize("name", ["latest_papers_in_category", "papers_preview"])
 def test_newest_reports_parse_full_text_only_on_the_winning_pages(spark, name):
     plan = plan_of(getattr(Q, name)(spark, data_dir("sf0.001")))
-    # One winning page makes Spark write the IN list as an equality.
-    assert re.search(r"PushedFilters: \[[^\]]*(In\(page_id,|EqualTo\(page_id,)", plan), plan
-    assert not re.search(r"Sort \[[^\]]*\], true", plan), plan
+    # The pages are joined with the stored winners before they are parsed.
+    assert "LeftSemi" in plan and not re.search(r"Sort \[[^\]]*\], true", plan), plan
 
 
 def test_newest_reports_over_a_stored_table_are_top_k(spark):

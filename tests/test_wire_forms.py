@@ -19,6 +19,10 @@ def test_page_forms(spark):
         f'<feed xmlns="{ATOM}"><o:totalResults xmlns:o="{SEARCH}">8</o:totalResults></feed>': (None, 0, 8),
         f'<feed xmlns="{ATOM}"><totalResults xmlns="{SEARCH}">9</totalResults></feed>': (None, 0, 9),
         f'<feed xmlns="{ATOM}"/>': (None, 0, None),
+        f"{FEED}<!-- a comment with </feed> in it - --><?end?>\n": (None, 1, 7),
+        f'<feed xmlns="{ATOM}" note="a > b" other=\'"/>\'>{ENTRY}</feed>': (None, 1, None),
+        f'<feed xmlns="{ATOM}"/> text': ("not_xml", None, None),
+        f'<feed xmlns="{ATOM}"/><!-- end -->': (None, 0, None),
         FEED + " and more": ("not_xml", None, None),
         FEED + "<more/>": ("not_xml", None, None),
         FEED[:-9]: ("not_xml", None, None),
