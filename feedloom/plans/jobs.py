@@ -138,8 +138,12 @@ def run_batch_inference(
                 pending = pending.where(status.isNull() | (status == 429) | status.between(500, 599))
         else:
             pending = pending.withColumn("prior_attempts", F.lit(None).cast("int"))
+        # Stored, as both the count and the requests need it.
+        pending = written(pending, new_run_dir(spark, "pending"))
         count = pending.count()
-        if retry and count:
+        if not count:
+            break
+        if retry:
             time.sleep(policy.backoff_s * 2 ** (retry - 1))
         requests = build_chat_requests(pending.select(jobs.columns), turns).join(pending.select("job_id", "prior_attempts"), "job_id")
         for wave in _in_waves(requests.select("job_id", "request", "prior_attempts"), "job_id", count, wave_size):
@@ -182,7 +186,8 @@ def run_streamed_inference(
     prior = _stored(spark, SCHEMAS["stream_bodies"], store_path)
     if prior is not None:
         pending = pending.join(streamed_chat_inference(prior).where("complete").select("job_id").distinct(), "job_id", "left_anti")
-    requests = build_chat_requests(pending.select(jobs.columns), turns).select("job_id", "request")
+    pending = written(pending, new_run_dir(spark, "pending"))
+    requests = build_chat_requests(pending, turns).select("job_id", "request")
     for wave in _in_waves(requests, "job_id", pending.count(), wave_size):
         raw = chat_complete(wave, backend, parallelism, policy)
         (
