@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish and Russian. Prose in
+#: other languages needs rules of its own.
 STOP_WORDS = (
     "the of and to in is that it for was on with as be this by are at from "
     "der die und den das von zu mit des sich auf für nicht dem ist im ein eine "
     "de la le et les du un que une pour est qui dans par sur au pas avec "
-    "el en y los las del se no por con su para una es al"
+    "el en y los las del se no por con su para una es al "
+    "di che il per non sono del si come più ma della gli anche "
+    "que do da em um com não uma os na mais dos foi "
+    "van het een dat op te zijn met voor niet aan ook "
+    "na do nie się jest że jak od po przez ale są "
+    "и в не на что с по как это из за к но для от"
 ).split()
 
 #: A document is kept if each of its ratios lies within the limits, both included.

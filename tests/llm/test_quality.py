@@ -35,3 +35,14 @@ def test_rules_keep_prose_and_drop_junk(spark):
     assert kept.columns == docs.columns
     assert [r.text for r in kept.collect()] == [prose]
     assert good_documents(docs.limit(0)).count() == 0
+
+
+def test_prose_of_other_languages_stays(spark):
+    prose = [
+        "La gente del villaggio andava al mercato per comprare il pane e non sapeva che cosa dire.",
+        "Ludzie z miasta poszli na targ po chleb i nie wiedzieli, że sklep jest od dawna zamknięty.",
+        "Жители города пошли на рынок за хлебом и не знали, что магазин уже давно закрыт.",
+        "De mensen van het dorp gingen naar de markt om brood te kopen en het was al laat.",
+        "As pessoas da aldeia foram ao mercado para comprar pão e não sabiam o que dizer.",
+    ]
+    assert good_documents(documents(spark, prose)).count() == len(prose)
