@@ -196,7 +196,7 @@ def licences(files: DataFrame, templates: list[tuple[str, str]] | None = None, l
             yield pa.record_batch([batch.column("row"), pa.array(names, pa.string()), pa.array(cosine)], names=["row", "own", "cosine"])
 
     own = stored(rows.mapInArrow(compare, f"row {rows.schema['row'].dataType.simpleString()}, own string, cosine double"), "licences")
-    own = own.withColumn("parts", F.split("row.path", "/")).select(
+    own = own.withColumn("parts", F.split(F.regexp_replace("row.path", "/+", "/"), "/")).select(
         "*", F.array_join(F.expr("slice(parts, 1, size(parts) - 1)"), "/").alias("directory"), F.element_at("parts", -1).alias("name")
     )
     given = (
@@ -209,7 +209,7 @@ def licences(files: DataFrame, templates: list[tuple[str, str]] | None = None, l
     above = F.transform(F.sequence(F.lit(0), F.size("steps")), lambda n: F.array_join(F.slice("steps", F.lit(1), n), "/"))
     nearest = (
         own.select("directory").where("directory IS NOT NULL").distinct()
-        .withColumn("steps", F.array_remove(F.split("directory", "/"), ""))
+        .withColumn("steps", F.split("directory", "/"))
         .select("directory", F.explode(above).alias("above"))
         .join(given, "above")
         .groupBy("directory")

@@ -37,6 +37,13 @@ def test_own_notices_and_nearest_directory(spark):
     assert licences(table.limit(0)).count() == 0
 
 
+def test_absolute_paths_and_doubled_slashes_inherit(spark):
+    prose = "This is what the people of the town said\nwhen they went to the market for bread.\n"
+    rows = [("/a/LICENSE", MIT), ("/a/b/x.py", prose), ("d//LICENSE", APACHE), ("d//x.py", prose), ("d/e/y.py", prose), ("/z.py", prose)]
+    got = {r.row.path: r.licence for r in licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"/a/LICENSE": "MIT", "/a/b/x.py": "MIT", "d//LICENSE": "Apache-2.0", "d//x.py": "Apache-2.0", "d/e/y.py": "Apache-2.0", "/z.py": None}
+
+
 def test_notices_are_not_taken_for_their_neighbours():
     gnu = (
         " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License as published by\n"
