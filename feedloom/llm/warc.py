@@ -131,6 +131,7 @@ def derive(record: bytes | None) -> list[dict]:
         status, headers, body = http_body(block)
     except ValueError as problem:
         return [empty | {"error": str(problem)}]
+    payload = source.get("warc-payload-digest") or digest(body)  # as it was sent, codings included
     error, readable = None, True
     try:
         for coding in reversed(_values(headers, "content-encoding")):
@@ -144,7 +145,6 @@ def derive(record: bytes | None) -> list[dict]:
     except LookupError:
         page = body.decode("utf-8", "replace")
     title = re.search(r"(?is)<title[^>]*>(.*?)</title\s*>", page) if readable else None
-    payload = source.get("warc-payload-digest") or digest(body)
     about = [
         ("http-status", status),
         *((f"http-{k}", v) for k, v in headers),

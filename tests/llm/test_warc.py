@@ -47,6 +47,19 @@ def test_every_content_encoding_is_decoded_or_reported():
     assert text["error"] and b"One" in text["record"]
 
 
+def test_the_source_digest_is_that_of_the_body_as_sent():
+    packed = gzip.compress(PAGE.encode())
+    record = response(packed, "Content-Encoding: gzip")
+    line = f"WARC-Payload-Digest: {digest(packed)}\r\n".encode()
+    assert line in record
+    for some in (record, record.replace(line, b"")):
+        assert {r["source_digest"] for r in derive(some)} == {digest(packed)}
+
+
+def test_no_records(spark):
+    assert derivatives(spark.createDataFrame([], "record binary, x int")).count() == 0
+
+
 def test_derivatives_refer_to_their_response(spark, tmp_path):
     chunked = b"5\r\n" + PAGE.encode()[:5] + b"\r\n" + f"{len(PAGE.encode()) - 5:x}".encode() + b"\r\n" + PAGE.encode()[5:] + b"\r\n0\r\n\r\n"
     rows = [response(), response(gzip.compress(PAGE.encode()), "Content-Encoding: gzip"), response(chunked, "Transfer-Encoding: chunked")]
