@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions import clean_text
+from feedloom.functions import clean_text, search_words, utc_date
 from feedloom.operators.chat import parse_completion
 from feedloom.operators.replies import chunk_assemble_batch, streamed_chat_inference
 
@@ -117,3 +117,62 @@ def paper_answers(papers: DataFrame, jobs: DataFrame, results: DataFrame) -> Dat
             F.coalesce("answers", F.array().cast(ANSWER_TYPE)).alias("answers"),
         )
     )
+
+
+def serving_queue_replay(jobs: DataFrame, results: DataFrame) -> DataFrame:
+    """When each answered job would start and finish if every model served one request at a time, in order of submission.
+
+    A job takes as long as its reply really took. With s the running sum of these times, a job finishes at s plus the greatest of
+    (submission less the sum before it) over all jobs so far, so the queue is two running aggregates and no loop. Days are followed
+    apart, each from the moment at which the queue of the days before is empty: a model with most of the jobs isn't one task's work.
+    """
+    answered = results.where(F.col("outcome") == "answered").select("job_id", F.unix_micros("replied_at").alias("replied"))
+    submitted = F.col("submitted")
+    rows = (
+        jobs.select("job_id", "model", utc_date("submitted_at").alias("day"), F.unix_micros("submitted_at").alias("submitted"))
+        .join(answered, "job_id")
+        .withColumn("takes", F.greatest(F.col("replied") - submitted, F.lit(0)))
+    )
+    so_far = Window.partitionBy("model", "day").orderBy("submitted", "job_id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("sum", F.sum("takes").over(so_far))
+    rows = rows.withColumn("free", F.max(submitted - F.col("sum") + F.col("takes")).over(so_far))
+
+    days = rows.groupBy("model", "day").agg(F.sum("takes").alias("takes"), F.max("free").alias("free"))
+    until = Window.partitionBy("model").orderBy("day")
+    days = days.withColumn("sum", F.sum("takes").over(until.rowsBetween(Window.unboundedPreceding, 0)))
+    earliest = F.max(F.col("free") - F.col("sum") + F.col("takes")).over(until.rowsBetween(Window.unboundedPreceding, 0))
+    days = days.withColumn("empty", F.col("sum") + earliest).select("model", "day", F.lag("empty").over(until).alias("before"))
+
+    finished = F.col("sum") + F.greatest("free", "before")
+    started = finished - F.col("takes")
+    return rows.join(days, ["model", "day"]).select(
+        "job_id",
+        "model",
+        F.timestamp_micros(started).alias("started_at"),
+        F.timestamp_micros(finished).alias("finished_at"),
+        F.floor((started - submitted) / 1000).cast("bigint").alias("waited_ms"),
+    )
+
+
+def answer_support(papers: DataFrame, jobs: DataFrame, results: DataFrame, rare: float = 0.01) -> DataFrame:
+    """Words of each answer about a paper that neither the paper nor the prompt holds: likely made up.
+
+    ``figures`` are those with a number in them, ``terms`` the others that at most a share of ``rare`` of all papers have; more
+    common words may be mere paraphrase. ``supported`` answers have neither. ``papers`` (paper_id, title, abstract) must be a stored table.
+    """
+    answers = results.where((F.col("outcome") == "answered") & F.col("content").isNotNull()).select("job_id", "content")
+    about = jobs.where(F.col("paper_id").isNotNull()).select("job_id", "paper_id", "prompt").join(answers, "job_id")
+    missing = F.array_except(search_words("content"), search_words("title", "abstract", "prompt"))
+    checked = about.join(papers, "paper_id").select("job_id", "paper_id", missing.alias("missing"))
+    is_figure = lambda w: w.rlike(r"\p{N}")
+
+    words = checked.select("job_id", F.explode(F.filter("missing", lambda w: ~is_figure(w))).alias("word"))
+    used = papers.select(F.explode(F.array_distinct(search_words("title", "abstract"))).alias("word"))
+    common = used.groupBy("word").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > rare * papers.count())
+    terms = words.join(common, "word", "left_anti").groupBy("job_id").agg(F.array_sort(F.collect_list("word")).alias("terms"))
+    none = F.array().cast("array<string>")
+    return (
+        checked.join(terms, "job_id", "left")
+        .select("job_id", "paper_id", F.array_sort(F.filter("missing", is_figure)).alias("figures"), F.coalesce("terms", none).alias("terms"))
+        .withColumn("supported", (F.size("figures") == 0) & (F.size("terms") == 0))
+    )

@@ -376,6 +376,20 @@ def paper_answers(spark, root):
     return written(answers, new_run_dir(spark, "paper_answers"))
 
 
+def serving_queue_replay(spark, root):
+    """How long the answered jobs would wait on servers that take one request at a time."""
+    return RS.serving_queue_replay(_t(spark, root, "prompt_jobs"), inference_results(spark, root))
+
+
+def answer_support(spark, root):
+    """Words of the answers about papers that their sources lack; unsupported answers are also stored on their own, for review."""
+    run = new_run_dir(spark, "answer_support")
+    papers = _stored_papers(spark, root, ["paper_id", "title", "abstract"])
+    checked = written(RS.answer_support(papers, _t(spark, root, "prompt_jobs"), inference_results(spark, root)), f"{run}/answers")
+    written(checked.where(~F.col("supported")), f"{run}/unsupported")
+    return checked
+
+
 def papers_without_reply(spark, root):
     return L.papers_without_reply(
         papers_table(spark, root, ["paper_id", "primary_category", "published"]),

@@ -15,7 +15,7 @@ PYTHON_JOBS = {"prompt_token_counts"}
 # Jobs that write and read back a stored table (their plan is a scan of what they wrote).
 STORING_JOBS = {
     "harvest_papers", "quarantined_entries", "papers_raw_zone_export", "papers_to_database", "paper_history", "inference_results", "paper_answers",
-    "paper_topics",
+    "paper_topics", "answer_support",
 }
 JOBS = sorted(
     n for n in dir(Q)

@@ -6,6 +6,7 @@ All prompts, turns and replies are made up for the tests.
 import collections
 import datetime as dt
 import json
+import unicodedata
 
 import pytest
 
@@ -15,8 +16,10 @@ from feedloom.operators import results as RS
 from feedloom.plans import queries as Q
 from feedloom.sources.tables import SCHEMAS
 from tests import feed_bruteforce as R
+from tests.compare import norm
 from tests.conftest import data_dir
 from tests.test_feed_jobs import raw
+from tests.test_search import words
 
 START = dt.datetime(2025, 1, 6, 12)
 
@@ -161,3 +164,41 @@ def test_long_requests_are_cut_to_the_context(spark, folder, context):
             expected |= {(j["job_id"], i): p for i, p in enumerate(parts)}
     got = {(r["job_id"], r["part"]): (r["messages"] and [tuple(m) for m in r["messages"]], r["words"]) for r in C.requests_within_context(jobs, turns, context).collect()}
     assert got == expected and expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_server_takes_one_job_at_a_time(spark, folder):
+    root = data_dir(folder)
+    replied = {r["job_id"]: norm(r["replied_at"]) for r in Q.inference_results(spark, root).collect() if r["outcome"] == "answered"}
+    free, expected = {}, {}
+    for j in sorted(raw(folder, "prompt_jobs"), key=lambda j: (j["submitted_at"], j["job_id"])):
+        if j["job_id"] in replied:
+            started = max(j["submitted_at"], free.get(j["model"], j["submitted_at"]))
+            free[j["model"]] = started + max(replied[j["job_id"]] - j["submitted_at"], dt.timedelta(0))
+            expected[j["job_id"]] = (j["model"], started, free[j["model"]], (started - j["submitted_at"]) // dt.timedelta(milliseconds=1))
+    got = {r["job_id"]: tuple(norm(c) for c in r[1:]) for r in Q.serving_queue_replay(spark, root).collect()}
+    assert got == expected and expected
+
+
+def test_a_backlog_lasts_for_days(spark):
+    jobs = [(i, None, None, "", "m", None, None, False, at(60 * h)) for i, h in enumerate((0, 1, 30, 80))]
+    results = spark.createDataFrame([(i, "answered", at(60 * h)) for i, h in enumerate((40, 6, 29, 81))], "job_id long, outcome string, replied_at timestamp")
+    got = {r["job_id"]: r["waited_ms"] / 3_600_000 for r in RS.serving_queue_replay(spark.createDataFrame(jobs, SCHEMAS["prompt_jobs"]), results).collect()}
+    assert got == {0: 0, 1: 39, 2: 15, 3: 0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_answers_are_held_against_their_sources(spark, folder):
+    root = data_dir(folder)
+    papers = {p["paper_id"]: set(words(p["title"]) + words(p["abstract"])) for p in R.papers(raw(folder, "feed_pages"))}
+    used = collections.Counter(w for own in papers.values() for w in own)
+    jobs = {j["job_id"]: j for j in raw(folder, "prompt_jobs")}
+    expected = {}
+    for r in Q.inference_results(spark, root).collect():
+        job = jobs[r["job_id"]]
+        if r["outcome"] == "answered" and r["content"] is not None and job["paper_id"] in papers:
+            missing = sorted(set(words(r["content"])) - papers[job["paper_id"]] - set(words(job["prompt"])))
+            figures = [w for w in missing if any(unicodedata.category(c)[0] == "N" for c in w)]
+            terms = [w for w in missing if w not in figures and 100 * used[w] <= len(papers)]
+            expected[r["job_id"]] = (job["paper_id"], figures, terms, not figures and not terms)
+    assert {r["job_id"]: tuple(r)[1:] for r in Q.answer_support(spark, root).collect()} == expected and expected
