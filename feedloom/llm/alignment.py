@@ -37,6 +37,20 @@ _space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _wide = [[int.from_bytes(c.encode(), "big") for c in WIDE if len(c.encode()) == n] for n in (2, 3)]
 
 
+#: How byte-level tokenizers part texts before they merge: contractions, then words, numbers or signs with the space before them.
+SPLITTER = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves; the other bytes take, in order, those from U+0100 on.
+    """
+    shown = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    others = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 def runs_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """``texts`` cut before every space or line feed that follows other than white space, and each text's number of runs."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
@@ -64,27 +78,32 @@ class PairEncoder:
     """Encodes runs with a byte-level ``tokenizer.json`` and a SentencePiece model that keeps white space."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_file(byte_path)
-        self.first.encode_special_tokens = True
+        with open(byte_path, encoding="utf-8") as file:
+            first = json.load(file)
+        splitter, codes = first["pre_tokenizer"] or {}, byte_characters()
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex") or splitter.get("add_prefix_space") or first["normalizer"]:
+            raise ValueError("the first tokenizer must be byte-level, with the usual splitter and no space before texts")
+        # Special tokens are left out: in texts their strings are plain text.
+        special = {t["id"] for t in first["added_tokens"]}
+        ranks = {bytes(codes[c] for c in token): i for token, i in first["model"]["vocab"].items() if i not in special}
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in first["model"]["merges"])
+        merged = [first["model"]["vocab"][a + b] for a, b in pairs]
+        if any(a > b for a, b in zip(merged, merged[1:])):
+            raise ValueError("the first tokenizer must number its tokens in the order in which they were merged")
+        self.first = tiktoken.Encoding("bytes", pat_str=SPLITTER, mergeable_ranks=ranks, special_tokens={})
         with open(piece_path, "rb") as file:
             data = file.read()
         model = PieceModel.parse(data)
         self.second = SentencePieceProcessor(model_proto=data)
-        splitter = json.loads(self.first.to_str())["pre_tokenizer"] or {}
-        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex") or splitter.get("add_prefix_space"):
-            raise ValueError("the first tokenizer must be byte-level, with the usual splitter and no space before texts")
         joins = any(re.search(f".\n|[^{MARK}]{MARK}", p, re.S) for p, _, kind in model.pieces if kind not in (CONTROL, UNKNOWN))
         if joins or model.charsmap or not model.dummy_prefix or model.single_spaces:
             raise ValueError("the second tokenizer must keep texts as they are, put a space before them and join no words")
-        vocabulary = self.first.get_vocab(with_added_tokens=True)
-        first = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            first[i] = len(token)
-        #: Bytes of each token; in the first vocabulary every character stands for one.
+        first = np.zeros(max(ranks.values()) + 1, np.int64)
+        first[list(ranks.values())] = [len(token) for token in ranks]
+        #: Bytes of each token.
         self.lengths = [first, np.array([1 if kind == BYTE else len(p.replace(MARK, " ").encode()) for p, _, kind in model.pieces])]
         self.mark = self.second.piece_to_id(MARK)
         self.forget()
@@ -98,7 +117,7 @@ class PairEncoder:
     def _pieces(self, runs: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both tokenizers' ids of some runs, encoded as one text, and how many each run has."""
         text = "".join(runs)
-        first = self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        first = self.first.encode_ordinary(text)
         # The model puts a space before each text: the run's own, or one that is taken off again.
         second = [self.mark] if text == " " else self.second.encode(text[1:]) if text[0] == " " else self.second.encode(text)[1:]
         stops = np.cumsum([len(r.encode()) for r in runs])
@@ -191,7 +210,7 @@ class _Numerals:
         return out, stops
 
 
-def _aligned(paths: tuple[str, str], most: int = 1 << 20):
+def _aligned(paths: tuple[str, str], most: int = 2 << 20):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(paths)
         numerals = _Numerals(max(map(len, coder.lengths)))
