@@ -39,10 +39,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = _to_least(large)
         small = large.join(low, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         after = stored(_edges(small.unionByName(low.select("u", F.col("least").alias("v")))), "components")
-        chained = after.join(after.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
-        several = after.groupBy("u").count().where("count > 1")
+        ends = after.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            after.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        # Nodes that don't yet point at one least node which itself points nowhere.
+        unsettled = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 OR up = 1 AND down = 1")
         now = after
-        if chained.isEmpty() and several.isEmpty():
+        if unsettled.isEmpty():
             return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
