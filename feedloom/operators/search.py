@@ -95,12 +95,12 @@ def category_key_terms(papers: DataFrame, n: int = 25) -> DataFrame:
     return key_terms(rows.select("primary_category", search_words("abstract").alias("words")), "primary_category", n)
 
 
-def paper_topics(papers: DataFrame, topics: int = 20, named_by: int = 4, vocabulary: int = 1 << 15, seed: int = 1) -> DataFrame:
+def paper_topics(papers: DataFrame, topics: int = 20, named_by: int = 4, vocabulary: int = 1 << 15, seed: int = 1, starts: int = 5) -> DataFrame:
     """``paper_id``, ``topic`` and the topic's ``name``, by k-means over the weighted words of the abstracts.
 
     A word weighs more the more often the abstract has it and the fewer abstracts do; the ``vocabulary`` most frequent words count,
     but for those that only one abstract has or more than half of them. Abstracts are compared by direction, so their length
-    doesn't matter. Topics are numbered by size from 0 and named by the words that set them most apart from each other. Papers
+    doesn't matter. The clustering starts ``starts`` times from other centres, and the tightest result counts. Topics are numbered by size from 0 and named by the words that set them most apart from each other. Papers
     without a word that counts have a null topic. ``papers`` must be a stored table, as each round of the clustering reads it.
     """
     from pyspark.ml.clustering import KMeans
@@ -114,7 +114,9 @@ def paper_topics(papers: DataFrame, topics: int = 20, named_by: int = 4, vocabul
     # A vector without entries has no direction.
     counted = counted.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
     weighed = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    clusters = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="cluster").fit(weighed).transform(weighed)
+    means = KMeans(k=topics, distanceMeasure="cosine", predictionCol="cluster")
+    tries = (means.copy({means.seed: seed + i}).fit(weighed) for i in range(starts))
+    clusters = min(tries, key=lambda model: model.summary.trainingCost).transform(weighed)
     found = clusters.select("paper_id", "cluster", "words")
     number = F.row_number().over(Window.orderBy(F.desc("count"), "cluster")) - 1  # a row for each topic
     sizes = found.groupBy("cluster").count().select("cluster", number.alias("topic"))
