@@ -1,17 +1,15 @@
 """Collocations: phrases of two or three words that occur together far more often than their parts suggest.
 
-Counting goes level by level. Words are counted first; only pairs of frequent words can be frequent,
-and only triples of frequent pairs. What earlier levels allow is sent to the tasks as a bitmap of fixed size, and
-a phrase becomes a candidate once its counts, capped in each task, add up to the least count asked for. Candidates then
-stand in double-array tries of bounded size. Every task moves all positions of its texts through a trie at once,
-digit by digit, and counts the accepting states that they reach; the tasks' counts are summed.
+Words are counted first, as only phrases of frequent words can be frequent; which words those are is sent to the tasks as a
+bitmap of fixed size. Then the texts are read once more: the three words from every position on are dealt out by the first two.
+Each part of them is counted by a double-array trie of the phrases that may be frequent there. All its windows move through the
+trie at once, digit by digit, and the accepting states that they reach are counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from math import isqrt
 
 import numpy as np
@@ -22,8 +20,8 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.common import RollingHash, bitmap, in_map, mixed, stored, text_batches
 
-#: Phrases, at most, that one trie holds; further ones are counted by further tries.
-PHRASES = 1 << 20
+#: Phrases of the texts, or so, that one trie counts; further ones are counted by further tries.
+PHRASES = 1 << 19
 #: Parts of a language that are ranked on their own before the best of each are ranked together.
 PARTS = 64
 #: What stands in the place of a third word in phrases of two.
@@ -71,7 +69,7 @@ def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Positions, np.ndarray]]:
     """The words of all texts, some texts at a time, and the texts' languages."""
-    for batch in text_batches(batches, 2 << 20):
+    for batch in text_batches(batches, 1 << 20):
         langs = batch.column("lang_key").to_numpy()
         yield Positions.of(batch.column("text"), langs.view(np.uint64)), langs
 
@@ -90,30 +88,6 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "lang_key long, key long, word string, n long").groupBy("lang_key", "key", "word").agg(F.sum("n").alias("n"))
 
 
-def _candidates(docs: DataFrame, bits: np.ndarray, length: int, least: int) -> DataFrame:
-    """Phrases (``a``, ``b``, ``c``) of ``length`` words that occur ``least`` times and whose parts ``bits`` allows."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    names = ["key", "a", "b", "c", "n"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for at, _ in _positions(batches):
-            w, i = at.words, at.follows(length - 1)
-            parts = [w[i + k] if length == 2 else _pair_key(w[i + k], w[i + k + 1]) for k in range(2)]
-            i = i[in_map(shared.value, parts[0]) & in_map(shared.value, parts[1])]
-            key = _pair_key(w[i], w[i + 1])
-            if length == 3:
-                key = _pair_key(key, w[i + 2])
-            key, first, n = np.unique(key, return_index=True, return_counts=True)
-            i = i[first]
-            third = w[i + 2] if length == 3 else np.full(len(i), NONE, np.uint64)
-            columns = [*(c.view(np.int64) for c in (key, w[i], w[i + 1], third)), np.minimum(n, least)]
-            yield pa.record_batch([pa.array(c) for c in columns], names=names)
-
-    rows = docs.mapInArrow(run, ", ".join(f"{c} long" for c in names))
-    return rows.groupBy("key", "a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least).drop("n")
-
-
 def _ranges(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each ``begin`` on, ``sizes`` of them, one after another."""
     return np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
@@ -187,50 +161,99 @@ class Trie:
         phrase[slots[node]] = np.arange(len(phrases))
         return cls(vocabulary, radix, base, check, phrase)
 
-    def reached(self, at: Positions, longest: int = 3) -> np.ndarray:
-        """The number of the phrase of every occurrence in the texts, overlapping ones included."""
+    def _walks(self, words: np.ndarray, piece: np.ndarray, where: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1 to ``longest`` words from the positions ``where`` on: the positions at which phrases begin, and their numbers."""
         if not len(self.vocabulary):
-            return np.zeros(0, np.int64)
-        ids = np.minimum(np.searchsorted(self.vocabulary, at.words), len(self.vocabulary) - 1)
-        known = self.vocabulary[ids] == at.words
+            return
+        ids = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        known = self.vocabulary[ids] == words
         high, low = np.divmod(ids, self.radix)
-        where, state, out = np.arange(len(ids)), np.zeros(len(ids), np.int64), []
+        state = np.zeros(len(where), np.int64)
         for n in range(longest):
             inside = where + n < len(ids)
             where, state = where[inside], state[inside]
-            inside = known[where + n] & (at.piece[where + n] == at.piece[where])
+            inside = known[where + n] & (piece[where + n] == piece[where])
             where, state = where[inside], state[inside]
             for digit in (high, low):
                 after = self.base[state] + digit[where + n]
                 moves = self.check[after] == state
                 where, state = where[moves], after[moves]
             ends = self.phrase[state]
-            out.append(ends[ends >= 0])
-        return np.concatenate(out)
-
-
-def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``candidates`` (a, b, c) with their number ``n`` of occurrences, counted by one trie after another."""
-    tries = -(-candidates.count() // (PHRASES // 2)) or 1
-    part = F.pmod(F.xxhash64("a", "b", "c"), F.lit(tries))
-    out = []
-    for number in range(tries):
-        some = candidates.where(part == number).select("a", "b", "c").toArrow()
-        phrases = np.stack([some[c].to_numpy() for c in "abc"], axis=1).view(np.uint64)
-        shared = docs.sparkSession.sparkContext.broadcast((phrases.view(np.int64), Trie.build(phrases)))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            phrases, trie = shared.value
-            totals = np.zeros(len(phrases), np.int64)
-            for at, _ in _positions(batches):
-                totals += np.bincount(trie.reached(at), minlength=len(phrases))
-            met = np.flatnonzero(totals)
-            yield pa.record_batch([*(pa.array(phrases[met, k]) for k in range(3)), pa.array(totals[met])], names=["a", "b", "c", "n"])
-
-        counts = docs.mapInArrow(run, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
-        out.append(stored(counts, "phrase-counts"))
-        shared.unpersist()
-    return reduce(DataFrame.unionAll, out)
+            yield where[ends >= 0], ends[ends >= 0]
+
+    def reached(self, at: Positions, longest: int = 3) -> np.ndarray:
+        """The number of the phrase of every occurrence in the texts, overlapping ones included."""
+        found = [ends for _, ends in self._walks(at.words, at.piece, np.arange(len(at.words)), longest)]
+        return np.concatenate([np.zeros(0, np.int64), *found])
+
+    def totals(self, windows: np.ndarray, n: np.ndarray, phrases: int) -> np.ndarray:
+        """How often each of the ``phrases`` begins one of the ``windows`` (rows of words), which occur ``n`` times each."""
+        rows, width = windows.shape
+        out = np.zeros(phrases, np.int64)
+        for where, ends in self._walks(windows.ravel(), np.repeat(np.arange(rows), width), np.arange(rows) * width, width):
+            np.add.at(out, ends, n[where // width])
+        return out
+
+
+def _windows(docs: DataFrame, bits: np.ndarray, parts: int) -> DataFrame:
+    """The three words from every position on, with how often they occur, packed by ``part``.
+
+    Only words that ``bits`` allows count; ``NONE`` stands for a third one that is missing. All windows that begin with the same
+    two words have the same part, so that each phrase is counted in one place.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at, _ in _positions(batches):
+            w, common = at.words, in_map(shared.value, at.words)
+            i, follow = at.follows(1), at.follows(2)
+            i, follow = i[common[i] & common[i + 1]], follow[common[follow + 2]]
+            third = np.full(len(w), NONE, np.uint64)
+            third[follow] = w[follow + 2]
+            third = third[i]
+            pair = _pair_key(w[i], w[i + 1])
+            _, first, n = np.unique(_pair_key(pair, third), return_index=True, return_counts=True)
+            part = (pair[first] % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            i = i[first][order]
+            rows = np.stack([w[i], w[i + 1], third[first][order], n[order].astype(np.uint64)], axis=1)
+            stops = np.cumsum(np.bincount(part, minlength=parts))
+            some = np.flatnonzero(np.diff(np.r_[0, stops]))
+            packed = [rows[k:m].tobytes() for k, m in zip(np.r_[0, stops][some], stops[some])]
+            yield pa.record_batch([pa.array(some), pa.array(packed, pa.binary())], names=["part", "windows"])
+
+    return docs.mapInArrow(run, "part long, windows binary")
+
+
+def _frequent(keys: np.ndarray, n: np.ndarray, least: int) -> np.ndarray:
+    """One place of each key whose ``n`` may add up to ``least``. Keys share a few million sums, so some others are among them."""
+    slots = (keys % np.uint64(1 << 22)).astype(np.int64)
+    may = np.flatnonzero(np.bincount(slots, n)[slots] >= least) if len(keys) else slots
+    return may[np.unique(keys[may], return_index=True)[1]]
+
+
+def _counted(docs: DataFrame, common: DataFrame, least: int) -> DataFrame:
+    """Phrases (``a``, ``b``, ``c``) of two or three ``common`` words and their number ``n`` of occurrences, if that is ``least`` or more.
+
+    The texts are read once. Each part of their windows is counted by a trie of its own, and there are more parts where there are more words.
+    """
+    parts = common.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // PHRASES + 1
+
+    def count(table: pa.Table) -> pa.Table:
+        packed = b"".join(x.as_buffer() for x in table["windows"])
+        rows = np.frombuffer(packed, np.uint64).reshape(-1, 4)
+        windows, n = rows[:, :3], rows[:, 3].astype(np.int64)
+        pair = _pair_key(windows[:, 0], windows[:, 1])
+        pairs = windows[_frequent(pair, n, least)]
+        pairs[:, 2] = NONE
+        whole = np.flatnonzero(windows[:, 2] != NONE)
+        triples = windows[whole[_frequent(_pair_key(pair[whole], windows[whole, 2]), n[whole], least)]]
+        phrases = np.concatenate([pairs, triples])
+        totals = Trie.build(phrases).totals(windows, n, len(phrases))
+        met = np.flatnonzero(totals >= least)
+        return pa.table([*(pa.array(phrases[met, k].view(np.int64)) for k in range(3)), pa.array(totals[met])], names=["a", "b", "c", "n"])
+
+    return _windows(docs, bitmap(common), parts).groupBy("part").applyInArrow(count, "a long, b long, c long, n long")
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -255,9 +278,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, covered: int
     texts = texts.select("text", "lang_key")
     words = stored(_words(texts), "phrase-words")
     common = words.where(F.col("n") >= least)
-    pairs = stored(_candidates(texts, bitmap(common), 2, least), "phrase-pairs")
-    triples = stored(_candidates(texts, bitmap(pairs), 3, least), "phrase-triples")
-    found = _counted(texts, pairs.unionAll(triples))
+    found = stored(_counted(texts, common, least), "phrase-counts")
 
     pairs, triples = found.where(F.col("c") == NONE).drop("c"), found.where(F.col("c") != NONE)
     inside = triples.select(F.inline(F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("c").alias("b"), "n"))))

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import udf
 
 from feedloom.llm import phrases
 from feedloom.llm.phrases import Trie, collocations
@@ -85,3 +86,18 @@ def test_trie_holds_phrases_with_many_followers():
         if tuple(p[p != 0][i : i + n]) in known
     )
     assert met.tolist() == [expected[tuple(p[p != 0])] for p in listed]
+
+
+def test_texts_are_read_once_for_all_tries(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PHRASES", 300)
+    read = spark.sparkContext.accumulator(0)
+
+    @udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    rows = invented()
+    docs = spark.createDataFrame(rows, "text string, lang string").select(seen("text").alias("text"), "lang")
+    assert collocations(docs, 5, 2).count()
+    assert read.value == 2 * len(rows)  # for the words, then for the phrases
