@@ -2,13 +2,14 @@
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans import queries as Q
 from feedloom.plans.jobs import run_new_paper_requests
 from feedloom.sources.tables import read_table
-from feedloom.streaming.requests import REQUESTS_SCHEMA
+from feedloom.streaming.requests import REQUESTS_SCHEMA, _first_seen
 from tests import feed_bruteforce as R
 from tests.compare import norm
 from tests.conftest import data_dir
@@ -57,3 +58,21 @@ def test_new_papers_are_requested_once_across_restarts(spark, tmp_path, cuts):
         prompt = "Summarize the abstract below in two sentences.\n\n" + e["abstract"]
         assert (norm(r["first_seen"]), r["prompt"], r["words"]) == (e["fetched_at"], prompt, len(prompt.split()))
         assert json.loads(r["request"])["messages"] == [{"role": "user", "content": prompt}] and r["fits"] == (r["words"] <= 896)
+
+
+class KeptState:
+    """Stands for the state that Spark keeps for a group."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_papers_of_one_group_share_a_state():
+    """The papers are made up for the test."""
+    columns = ["fetched_us", "page_id", "position", "paper_id", "version", "abstract", "group"]
+    state, got = KeptState(), []
+    for rows in ([(2, 1, 0, "a", 1, "late", 0), (1, 9, 0, "a", 1, "early", 0), (2, 1, 1, "b", -1, "b", 0)], [(3, 2, 0, "a", 1, "again", 0), (3, 2, 1, "a", 2, "new", 0)]):
+        got.append([tuple(r) for part in _first_seen((0,), iter([pd.DataFrame(rows, columns=columns)]), state) for r in part.itertuples(index=False)])
+    assert got == [[("a", 1, 1, "early"), ("b", -1, 2, "b")], [("a", 2, 3, "new")]]
