@@ -5,6 +5,11 @@ Words are the runs of letters, marks and numbers of a text, lower-cased (``funct
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +28,31 @@ def _first(rows: DataFrame, group: list[str], n: int, order: list[Column], sprea
     return rows
 
 
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`word_index` for papers with their ``words``."""
+    for batch in batches:
+        lists = batch.column("words")
+        coded = lists.flatten().dictionary_encode()
+        size = max(len(coded.dictionary), 1)
+        keys = pc.list_parent_indices(lists).to_numpy().astype(np.int64) * size + coded.indices.to_numpy()
+        keys, f = np.unique(keys, return_counts=True)
+        lengths = pc.list_value_length(lists).to_numpy()
+        empty = np.flatnonzero(lengths == 0)
+        paper = np.r_[keys // size, empty]
+        words = pa.concat_arrays([coded.dictionary.take(pa.array(keys % size)), pa.nulls(len(empty), pa.string())])
+        columns = [batch.column("paper_id").take(pa.array(paper)), words, pa.array(np.r_[f, np.zeros(len(empty), np.int64)]), pa.array(lengths[paper])]
+        yield pa.record_batch(columns, names=["paper_id", "word", "f", "length"])
+
+
 def word_index(papers: DataFrame) -> DataFrame:
     """``paper_id``, ``word``, its occurrences ``f`` in title and abstract, and the paper's number of words ``length``.
 
-    Papers without words have one row with a null word, so that their number stays known. The count is grouped by paper first, so
-    papers that were just grouped by id aren't shuffled again.
+    ``papers`` has one row for each paper, so its words are counted where it lies and nothing is shuffled. Papers without words
+    have one row with a null word, so that their number stays known.
     """
     words = papers.select("paper_id", search_words("title", "abstract").alias("words"))
-    rows = words.select("paper_id", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
-    return rows.groupBy("paper_id", "word").agg(F.count("word").alias("f"), F.first("length").alias("length"))
+    kind = papers.schema["paper_id"].dataType.simpleString()
+    return words.mapInArrow(_counted_words, f"paper_id {kind}, word string, f long, length int")
 
 
 def relevance(papers: Column, holding: Column, f: Column, length: Column, mean_length: Column) -> Column:
@@ -49,10 +70,12 @@ def search_papers(index: DataFrame, queries: DataFrame, n: int = 20) -> DataFram
     lengths = index.groupBy("paper_id").agg(F.first("length").alias("length"))
     papers, mean_length = lengths.agg(F.count(F.lit(1)), F.avg("length")).first()
     asked = queries.select("query_id", F.explode(F.array_distinct(search_words("text"))).alias("word"))
-    hits = index.join(asked.select("word").distinct(), "word", "left_semi")
+    # The texts' words are few, and the index stays where it lies: common words would meet in one task.
+    asked = F.broadcast(asked)
+    hits = index.join(F.broadcast(asked.select("word").distinct()), "word", "left_semi")
     holding = hits.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
     score = relevance(F.lit(papers), F.col("d"), F.col("f"), F.col("length"), F.lit(mean_length))
-    weighed = hits.join(holding, "word").select("word", "paper_id", score.alias("weight"))
+    weighed = hits.join(F.broadcast(holding), "word").select("word", "paper_id", score.alias("weight"))
     scores = asked.join(weighed, "word").groupBy("query_id", "paper_id").agg(F.round(F.sum("weight"), 6).alias("score"))
     ranked = _first(scores, ["query_id"], n, [F.desc("score"), F.asc("paper_id")], "paper_id")
     return ranked.select("query_id", "rank", "paper_id", "score")

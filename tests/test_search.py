@@ -65,6 +65,13 @@ def test_search_of_several_texts_and_of_odd_papers(spark):
     assert sorted((r["query_id"], r["rank"], r["paper_id"]) for r in got) == expected
 
 
+def test_index_is_made_without_a_shuffle(spark):
+    papers = spark.createDataFrame([("a", "x y", "X", ""), ("b", None, "--", ""), (None, "z", None, "")], PAPERS)
+    index = S.word_index(papers)
+    assert "Exchange" not in index._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, index.collect()), key=str) == [("a", "x", 2, 3), ("a", "y", 1, 3), ("b", None, 0, 0), (None, "z", 1, 1)]
+
+
 def likelihood_ratio(table):
     total = sum(map(sum, table))
     rows, columns = [sum(r) for r in table], [sum(c) for c in zip(*table)]
