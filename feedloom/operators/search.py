@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import search_words
+from feedloom.session import new_run_dir
 
 #: Parts of a group that are ranked on their own before the best of each are ranked together.
 PARTS = 64
@@ -118,6 +119,13 @@ def category_key_terms(papers: DataFrame, n: int = 25) -> DataFrame:
     return key_terms(rows.select("primary_category", search_words("abstract").alias("words")), "primary_category", n)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, for steps that read it many times."""
+    path = new_run_dir(df.sparkSession, "topics")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def paper_topics(papers: DataFrame, topics: int = 20, named_by: int = 4, vocabulary: int = 1 << 15, seed: int = 1, starts: int = 5) -> DataFrame:
     """``paper_id``, ``topic`` and the topic's ``name``, by k-means over the weighted words of the abstracts.
 
@@ -129,7 +137,7 @@ def paper_topics(papers: DataFrame, topics: int = 20, named_by: int = 4, vocabul
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import IDF, CountVectorizer
 
-    words = papers.select("paper_id", search_words("abstract").alias("words"))
+    words = _stored(papers.select("paper_id", search_words("abstract").alias("words")))
     used = words.select("paper_id", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("d"))
     if used.where(F.col("d").between(2, words.count() // 2)).isEmpty():
         return words.select("paper_id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("string").alias("name"))
@@ -137,6 +145,7 @@ def paper_topics(papers: DataFrame, topics: int = 20, named_by: int = 4, vocabul
     # A vector without entries has no direction.
     counted = counted.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
     weighed = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    weighed = _stored(weighed.select("paper_id", "words", "features"))
     means = KMeans(k=topics, distanceMeasure="cosine", predictionCol="cluster")
     tries = (means.copy({means.seed: seed + i}).fit(weighed) for i in range(starts))
     clusters = min(tries, key=lambda model: model.summary.trainingCost).transform(weighed)

@@ -5,6 +5,7 @@ import math
 import unicodedata
 
 import pytest
+from pyspark.sql.functions import udf
 
 from feedloom.operators import search as S
 from feedloom.plans import queries as Q
@@ -118,3 +119,17 @@ def test_topics_part_texts_by_their_words(spark):
         own = {(r["topic"], r["name"]) for p, r in got.items() if p.startswith(kind)}
         assert len(own) == 1 and all(word.startswith(kind) for word in own.pop()[1].split(", "))
     assert {r["topic"] for r in S.paper_topics(papers.limit(0)).collect()} == set()
+
+
+def test_topics_take_the_words_of_each_abstract_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    rows = [(f"p{i}", f"{'sea' if i % 2 else 'sky'} word{i % 5} word{i % 3}") for i in range(30)]
+    papers = spark.createDataFrame(rows, "paper_id string, abstract string").select("paper_id", seen("abstract").alias("abstract"))
+    assert S.paper_topics(papers, topics=2).count() == len(rows)
+    assert read.value == len(rows)
