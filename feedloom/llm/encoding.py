@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ class Memory:
 
     def _add(self, words: list[str]) -> None:
         # A few at a time: the tokenizer's own results take about a kilobyte for each word.
-        ids = [each for i in range(0, len(words), 5000) for each in self.learn(words[i : i + 5000])]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for each in ids for i in each), np.uint32, int(sizes.sum()))
+        flat, sizes = [self.ids], []
+        for i in range(0, len(words), 5000):
+            ids = self.learn(words[i : i + 5000])
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
         self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
-        self.ids = np.concatenate([self.ids, flat])
-        self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate(flat)
+        self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode(self, words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``words`` one after another, and how many belong to each text of ``counts`` words."""
@@ -72,11 +75,9 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> list[list[int]]:
         plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
-        ids = {}
-        for tokenizer, kind in ((self.merger, True), (self.tokenizer, False)):
-            some = [w for w, p in zip(words, plain) if p is kind]
-            ids.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        return [ids[w] for w in words]
+        merged = iter(self.merger.encode_batch_fast([*compress(words, plain)], add_special_tokens=False))
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [next(merged if p else others).ids for p in plain]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many belong to each text."""
