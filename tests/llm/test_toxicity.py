@@ -59,3 +59,12 @@ def test_words_end_with_their_text():
     rows, counts = word_rows(pa.array(["ab", "cd. Ab", "", "..", "é"]))
     assert counts.tolist() == [1, 2, 0, 0, 1]
     assert rows[0][0] == rows[0][2] != rows[0][1]
+
+
+def test_long_texts_are_learnt_from_too(spark):
+    # Made-up texts, all of them long; only the toxic ones hold the stand-in for an insult.
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 2500) + (" gromp" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
+    assert min(len(t) for _, t, _ in rows) > 10_000
+    model = fit(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([r[::2] for r in rows], "doc_id long, toxic int"))
+    assert (model.scores(pa.array(["so gromp it is", "so it is"])) >= 0.5).tolist() == [True, False]
