@@ -210,50 +210,56 @@ class _Numerals:
         return out, stops
 
 
-def _aligned(paths: tuple[str, str], most: int = 2 << 20):
+def _links(coder: PairEncoder, numerals: _Numerals, batch: pa.RecordBatch, row: int) -> pa.RecordBatch:
+    """The columns of :func:`aligned` for some texts, numbered from ``row`` on."""
+    a, n_a, b, n_b = coder.encode(batch.column("text"))
+    in_a, in_b = coalesced(coder.lengths[0][a], coder.lengths[1][b])
+    groups = int(in_a[-1]) + 1 if len(a) else 0
+    size_a, size_b = np.bincount(in_a, minlength=groups), np.bincount(in_b, minlength=groups)
+    begin_b = np.cumsum(size_b) - size_b
+    text_of = np.repeat(np.arange(len(n_a)), n_a)
+
+    # Groups as text: the tokens of either tokenizer stand together.
+    ids, after = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[np.arange(len(a)) + begin_b[in_a]] = a
+    ids[np.arange(len(b)) + np.cumsum(size_a)[in_b]] = b
+    ends = np.cumsum(size_a + size_b)
+    after[ends - 1], after[ends - size_b - 1] = ord(";"), ord("|")
+    data, stops = numerals.written(ids, after)
+    bounds = np.r_[0, stops][np.r_[0, np.cumsum(n_a + n_b)]]
+    view = memoryview(data)
+    texts = [str(view[i : max(j - 1, i)], "ascii") for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+    # Distinct linked pairs of each text, and how often each occurs in it.
+    times = size_b[in_a]
+    width = len(coder.lengths[1])
+    link = np.repeat((text_of * len(coder.lengths[0]) + a) * width, times) + b[_ranges(begin_b[in_a], times)]
+    link, times = np.unique(link, return_counts=True)
+    owner, pair = np.divmod(link, width * len(coder.lengths[0]))
+    links = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (pair // width, pair % width, times)], names=["a", "b", "n"])
+    stops = np.searchsorted(owner, np.arange(len(n_a) + 1)).astype(np.int32)
+    last = np.r_[0, np.cumsum(n_a)]
+    columns = {
+        "row": pa.array(row + np.arange(len(n_a))),
+        "doc_id": batch.column("doc_id"),
+        "n_a": pa.array(n_a),
+        "n_b": pa.array(n_b),
+        "n_groups": pa.array(np.diff(np.r_[0, in_a + 1][last])),
+        "groups": pa.array(texts, pa.string()),
+        "links": pa.ListArray.from_arrays(pa.array(stops), links),
+    }
+    return pa.record_batch(list(columns.values()), names=list(columns))
+
+
+def _aligned(paths: tuple[str, str], most: int = 1 << 20):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(paths)
         numerals = _Numerals(max(map(len, coder.lengths)))
         row = TaskContext.get().partitionId() << 33
         for batch in text_batches(batches, most):
-            a, n_a, b, n_b = coder.encode(batch.column("text"))
-            in_a, in_b = coalesced(coder.lengths[0][a], coder.lengths[1][b])
-            groups = int(in_a[-1]) + 1 if len(a) else 0
-            size_a, size_b = np.bincount(in_a, minlength=groups), np.bincount(in_b, minlength=groups)
-            begin_b = np.cumsum(size_b) - size_b
-            text_of = np.repeat(np.arange(len(n_a)), n_a)
-
-            # Groups as text: the tokens of either tokenizer stand together.
-            ids, after = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
-            ids[np.arange(len(a)) + begin_b[in_a]] = a
-            ids[np.arange(len(b)) + np.cumsum(size_a)[in_b]] = b
-            ends = np.cumsum(size_a + size_b)
-            after[ends - 1], after[ends - size_b - 1] = ord(";"), ord("|")
-            data, stops = numerals.written(ids, after)
-            bounds = np.r_[0, stops][np.r_[0, np.cumsum(n_a + n_b)]]
-            view = memoryview(data)
-            texts = [str(view[i : max(j - 1, i)], "ascii") for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-
-            # Distinct linked pairs of each text, and how often each occurs in it.
-            times = size_b[in_a]
-            width = len(coder.lengths[1])
-            link = np.repeat((text_of * len(coder.lengths[0]) + a) * width, times) + b[_ranges(begin_b[in_a], times)]
-            link, times = np.unique(link, return_counts=True)
-            owner, pair = np.divmod(link, width * len(coder.lengths[0]))
-            links = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (pair // width, pair % width, times)], names=["a", "b", "n"])
-            stops = np.searchsorted(owner, np.arange(len(n_a) + 1)).astype(np.int32)
-            last = np.r_[0, np.cumsum(n_a)]
-            columns = {
-                "row": pa.array(row + np.arange(len(n_a))),
-                "doc_id": batch.column("doc_id"),
-                "n_a": pa.array(n_a),
-                "n_b": pa.array(n_b),
-                "n_groups": pa.array(np.diff(np.r_[0, in_a + 1][last])),
-                "groups": pa.array(texts, pa.string()),
-                "links": pa.ListArray.from_arrays(pa.array(stops), links),
-            }
-            yield pa.record_batch(list(columns.values()), names=list(columns))
-            row += len(n_a)
+            # All that a batch takes besides its result is free again before the next one.
+            yield _links(coder, numerals, batch, row)
+            row += batch.num_rows
         coder.forget()
 
     return run
