@@ -157,8 +157,10 @@ class AttentionModel:
     def score(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """log10 of the probability of every id of marked texts after those before it, but for the begin marks."""
         w, half = self.weights, WINDOW // 2
-        # What each id asks, offers and passes on, whatever the window it stands in.
-        asks, offers, passes = w["embed"] @ w["query"] * (SCALE / np.float32(SIZE**0.5)), w["embed"] @ w["key"], w["embed"] @ w["value"]
+        # What each id asks, offers and passes on, whatever the window it stands in. No product here is large, but for stacks of
+        # small ones: for large ones numpy takes several threads, which spend more time waiting than they save.
+        asks, offers, passes = (np.einsum("ij,jk->ik", w["embed"], w[k]) for k in ("query", "key", "value"))
+        asks *= SCALE / np.float32(SIZE**0.5)
         out_weights, bias = w["out"] * SCALE, w["bias"] * SCALE + SHIFT
         apart = np.arange(half, WINDOW)[:, None] - np.arange(WINDOW)
         near = np.where(apart >= 0, np.exp(w["near"])[np.maximum(apart, 0)], 0).astype(w["near"].dtype)
@@ -182,12 +184,13 @@ class AttentionModel:
             hidden = seen @ passes.take(context, axis=0)
             hidden /= seen.sum(axis=-1, keepdims=True)
             hidden += w["embed"].take(own, axis=0)
-            logits = hidden.reshape(-1, SIZE) @ out_weights
+            logits = hidden @ out_weights
             logits += bias
             targets, scored = windows[:, half + 1 :].ravel(), inside[:, half + 1 :].ravel()
             # The class and the sum come from the same powers, so the chances of all classes add up to one.
             powers = _raised(logits)
-            chance = self.shares[targets] + np.log10(powers[np.arange(len(targets)), self.classes[targets]] / (powers @ np.ones(CLASSES, powers.dtype)))
+            total = (powers @ np.ones(CLASSES, powers.dtype)).ravel()
+            chance = self.shares[targets] + np.log10(powers.reshape(-1, CLASSES)[np.arange(len(targets)), self.classes[targets]] / total)
             out[place[:, half + 1 :].ravel()[scored]] = chance[scored]
         return np.delete(out, begin)
 
