@@ -6,8 +6,8 @@ which the ids' counts in all training texts give the rest of the probability. Th
 with how often the id follows the one before it in all training texts. Texts are cut into overlapping
 windows; each window scores its second half, so that every id is scored once, with at least half a window before it.
 
-The weights start from excerpts of some texts. Tasks then train them further on windows drawn from
-all training texts, long ones too, and the mean of their weights is the model.
+The weights start from excerpts of some texts. Tasks then train them further on every id of
+all training texts, and the mean of their weights is the model.
 
 The counts of frequent words and pairs of ids are sent to every task; those of the others are joined,
 so no count is left out.
@@ -16,8 +16,9 @@ so no count is left out.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import RollingHash, mixed, stored, text_batches, words_of
+from feedloom.llm.common import RollingHash, small_batches, stored, text_batches, words_of
 from feedloom.llm.encoding import encoder
 
 WINDOW, SIZE, CLASSES, BANDS = 32, 16, 128, 16
 #: Words, and pairs of ids, whose counts are sent to every task; the others' are joined.
 FREQUENT = 300_000
-#: One in so many windows of the training texts is drawn, and about so many of them train in one task.
-DRAWN, GROUP = 16, 16_384
+#: Windows of one training step, ids that train in one task, and windows from which shares of the model are learnt at once.
+BATCH, TRAINED, GROUP = 128, 1 << 22, 16_384
 #: The hash that stands for the end of a text among the words.
 END = 0
 #: What stands in the place of the id before in the counts of words.
@@ -107,42 +108,75 @@ class AttentionModel:
 
     def gradients(self, ids: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy of the targets' classes."""
-        w = self.weights
-        logits, hidden, seen, q, k, v, x, apart = self.forward(ids)
-        wrong = _softmax(logits)
-        np.put_along_axis(wrong, self.classes[targets][..., None], np.take_along_axis(wrong, self.classes[targets][..., None], 2) - 1, 2)
-        wrong /= targets.size
+        return self.lessons(ids, targets)[1]
+
+    def lessons(self, ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The probability of each target's class, and the :meth:`gradients`."""
+        w, root = self.weights, np.float32(SIZE**0.5)
+        joint = np.concatenate([w["query"] / root, w["key"], w["value"]], axis=1)
+        apart = np.arange(ids.shape[1])[:, None] - np.arange(ids.shape[1])
+        near = np.where(apart >= 0, np.exp(w["near"])[np.maximum(apart, 0)], 0).astype(w["near"].dtype)
+        x = w["embed"].take(ids, axis=0)
+        q, k, v = np.split(x @ joint, 3, axis=2)
+        seen = q @ k.transpose(0, 2, 1)
+        np.exp(np.clip(seen, -80, 80, out=seen), out=seen)
+        seen *= near
+        seen /= seen.sum(axis=-1, keepdims=True)
+        passed = seen @ v
+        hidden = passed + x
+        wrong = hidden @ w["out"]
+        wrong += w["bias"]
+        np.exp(np.clip(wrong, -80, 80, out=wrong), out=wrong)
+        wrong *= 1 / (wrong @ np.ones(CLASSES, wrong.dtype))[..., None]
+        hit = np.arange(targets.size), self.classes[targets].ravel()
+        flat = wrong.reshape(targets.size, -1)
+        chance = flat[hit]
+        flat[hit] -= 1
         d_hidden = wrong @ w["out"].T
-        d_seen = d_hidden @ v.transpose(0, 2, 1)
-        d_score = seen * (d_seen - (d_seen * seen).sum(axis=-1, keepdims=True))
-        d_q, d_k = d_score @ k / SIZE**0.5, d_score.transpose(0, 2, 1) @ q / SIZE**0.5
-        d_v = seen.transpose(0, 2, 1) @ d_hidden
-        d_x = d_hidden + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
+        d_score = d_hidden @ v.transpose(0, 2, 1)
+        d_score -= (d_hidden * passed).sum(axis=-1, keepdims=True)
+        d_score *= seen
+        d_joint = np.concatenate([d_score @ k, d_score.transpose(0, 2, 1) @ q, seen.transpose(0, 2, 1) @ d_hidden], axis=2)
+        d_x = (d_hidden + d_joint @ joint.T).reshape(-1, SIZE)
+        order = np.argsort(ids, axis=None, kind="stable")
+        first = np.flatnonzero(np.diff(ids.ravel()[order], prepend=-1))
         embed = np.zeros_like(w["embed"])
-        np.add.at(embed, ids, d_x)
-        near = np.bincount(np.maximum(apart, 0).ravel(), (d_score.sum(axis=0) * (apart >= 0)).ravel(), WINDOW)
-        inner = lambda a, b: np.einsum("nwi,nwj->ij", a, b)
-        return {
-            "embed": embed, "near": near, "query": inner(x, d_q), "key": inner(x, d_k), "value": inner(x, d_v),
-            "out": inner(hidden, wrong), "bias": wrong.sum(axis=(0, 1)),
+        embed[ids.ravel()[order[first]]] = np.add.reduceat(d_x[order], first)
+        query, key, value = np.split((x.transpose(0, 2, 1) @ d_joint).sum(axis=0), 3, axis=1)
+        sums = {
+            "embed": embed, "near": np.bincount(np.maximum(apart, 0).ravel(), d_score.sum(axis=0).ravel(), WINDOW), "query": query / root,
+            "key": key, "value": value, "out": (hidden.transpose(0, 2, 1) @ wrong).sum(axis=0), "bias": (np.ones(ids.shape[1], wrong.dtype) @ wrong).sum(axis=0),
         }
+        return chance.reshape(targets.shape), {name: g / targets.size for name, g in sums.items()}
 
     def train(self, ids: np.ndarray, steps: int = 1200, batch: int = 64) -> None:
         """Fit the weights to marked texts, one after another, by Adam on random windows."""
         if len(ids) <= WINDOW + 1:
             return
         rng = np.random.default_rng(6)
-        self.fit(ids[rng.integers(0, len(ids) - WINDOW, batch)[:, None] + np.arange(WINDOW + 1)] for _ in range(steps))
+        drawn = (ids[rng.integers(0, len(ids) - WINDOW, batch)[:, None] + np.arange(WINDOW + 1)] for _ in range(steps))
+        for _ in self.fit(drawn):
+            pass
 
-    def fit(self, batches: Iterable[np.ndarray], rate: float = 0.01) -> None:
-        """Fit the weights to batches of windows, each with the id after it, by Adam."""
+    def fit(self, batches: Iterable[np.ndarray], rate: float = 0.01) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Fit the weights to batches of windows, each with the id after it, by Adam.
+
+        Of the ids' weights, a step changes those of the ids that it meets. After each step its windows follow, with the
+        probability that each id after another had before the weights learnt from it.
+        """
         means = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
         for step, windows in enumerate(batches, 1):
-            for name, g in self.gradients(windows[:, :-1], windows[:, 1:]).items():
-                m, v = means[name]
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                self.weights[name] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            met, ids = np.unique(windows[:, :-1], return_inverse=True)
+            some = AttentionModel(self.classes, self.shares, self.weights | {"embed": self.weights["embed"][met]})
+            chance, gradients = some.lessons(ids.reshape(len(windows), -1), windows[:, 1:])
+            for name, g in gradients.items():
+                at = met if name == "embed" else slice(None)
+                m, v = (mean[at] for mean in means[name])
+                m = m + 0.1 * (g - m)
+                v = v + 0.01 * (g * g - v)
+                means[name][0][at], means[name][1][at] = m, v
+                self.weights[name][at] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+            yield windows, chance * 10 ** self.shares[windows[:, 1:]]
 
     def rows(self) -> np.ndarray:
         """All weights in rows of ``SIZE``, those of the ids first."""
@@ -305,43 +339,60 @@ def _by_id(counts: DataFrame, column: str, size: int) -> np.ndarray:
     return np.bincount(found["id"].to_numpy(), found["n"].to_numpy(), size)
 
 
-def _drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One in ``DRAWN`` windows of the texts, each with the id after it; a text's end is followed by its begin."""
-    for batch, _, _, ids, sizes in _parts(batches):
-        blocks = -(-sizes // WINDOW)
-        text = np.repeat(np.arange(len(sizes)), blocks)
-        block = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        doc = pc.fill_null(batch.column("doc_id"), 0).to_numpy(zero_copy_only=False).view(np.uint64)
-        key = mixed(mixed(doc[text] + np.uint64(1)) + block.astype(np.uint64))
-        some = np.flatnonzero(key % np.uint64(DRAWN) == 0)
-        t = text[some][:, None]
-        windows = ids[(np.cumsum(sizes) - sizes)[t] + (block[some][:, None] * WINDOW + np.arange(WINDOW + 1)) % sizes[t]]
-        stops = pa.array(np.arange(len(some) + 1, dtype=np.int32) * (WINDOW + 1), pa.int32())
-        lists = pa.ListArray.from_arrays(stops, pa.array(windows.ravel().astype(np.int32)))
-        yield pa.record_batch([pa.array((key[some] // np.uint64(DRAWN)).view(np.int64)), lists], names=["key", "ids"])
+def _windows(ids: np.ndarray) -> np.ndarray:
+    """Every id of marked texts in one window, each window with the id after it; the last one is filled up from the begin."""
+    return ids[(np.arange(0, len(ids), WINDOW)[:, None] + np.arange(WINDOW + 1)) % len(ids)]
 
 
-def _means(windows: DataFrame, of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], rows: int, size: int) -> np.ndarray:
-    """Weighted means, over all groups of windows, of the ``rows`` of ``size`` values that ``of`` returns after their weights.
+def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All windows of the texts for one training step after another, in a mixed order."""
+    rng = np.random.default_rng(7)
+    for batch in batches:
+        ids = batch.column("ids").flatten().to_numpy(zero_copy_only=False)
+        if len(ids):
+            windows = _windows(ids)
+            order = rng.permutation(len(windows))
+            yield from (windows[order[i : i + BATCH]].astype(np.int64) for i in range(0, len(order), BATCH))
 
-    Rows without weight in any group are nan.
-    """
-    names = [f"v{i}" for i in range(size)]
 
-    def run(table: pa.Table) -> pa.Table:
-        group = table["ids"].combine_chunks().flatten().to_numpy().reshape(-1, WINDOW + 1).astype(np.int64)
-        # In an order that doesn't depend on how the windows arrived.
-        weight, values = of(group[np.lexsort((*group.T[:4], table["key"].to_numpy()))])
-        have = np.flatnonzero(weight)
-        total = (values[have] * weight[have, None]).astype(float)
-        return pa.table([have, weight[have].astype(float), *np.ascontiguousarray(total.T)], names=["row", "n", *names])
+def _trained(learnt: DataFrame, model: AttentionModel, pairs: Table, after: np.ndarray) -> tuple[AttentionModel, np.ndarray]:
+    """The model trained on all texts, and its share of the probability after each id, beside the counts of ``pairs``."""
+    width, names = len(after), [f"v{i}" for i in range(SIZE + 1)]
+    shared = learnt.sparkSession.sparkContext.broadcast((model, pairs, after))
 
-    schema = ", ".join(["row long", *(f"{c} double" for c in ("n", *names))])
-    sums = windows.groupBy("part").applyInArrow(run, schema).groupBy("row")
-    found = sums.agg(*((F.sum(c) / F.sum("n")).alias(c) for c in names)).toArrow()
-    out = np.full((rows, size), np.nan)
-    out[found["row"].to_numpy()] = np.stack([found[c].to_numpy() for c in names], axis=1)
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, pairs, after = shared.value
+        start = first.rows()
+        own = first.moved(np.zeros_like(start))
+        met, trust = np.zeros(width), np.zeros(width)
+        steps = own.fit(_lessons(batches), 0.003)
+        while some := list(islice(steps, GROUP // BATCH)):
+            windows, chance = (np.concatenate(c) for c in zip(*some))
+            # Nothing is asked of what follows the end of a text.
+            inside = windows[:, :-1] != width - 1
+            before, item = windows[:, :-1][inside], windows[:, 1:][inside]
+            # These texts were counted, so each pair is left out of its own count.
+            follows = np.maximum(pairs.get(before * width + item) - 1, 0) / np.maximum(after[before] - 1, 1)
+            n = np.bincount(windows[:, :-1].ravel(), minlength=width)
+            trust += n * _trust(before, chance[inside], follows, width)
+            met += n
+        weight = np.full(len(start), met.sum())
+        weight[:width] = met
+        have = np.flatnonzero(weight)
+        values = (own.rows() - start)[have] * weight[have, None]
+        columns = [*values.T, np.append(trust, np.zeros(len(start) - width))[have]]
+        yield pa.record_batch([have, weight[have], *(c.astype(np.float32) for c in columns)], names=["row", "n", *names])
+
+    schema = ", ".join(["row long, n double", *(f"{c} float" for c in names)])
+    tasks = int(after.sum() // TRAINED) + 1
+    sums = learnt.select("ids").coalesce(tasks).mapInArrow(run, schema).groupBy("row")
+    with small_batches(learnt.sparkSession):
+        found = sums.agg(*((F.sum(c) / F.sum("n")).alias(c) for c in names)).toArrow()
+    means = np.full((len(model.rows()), SIZE + 1), np.nan)
+    means[found["row"].to_numpy()] = np.stack([found[c].to_numpy() for c in names], axis=1)
+    trust = means[:width, SIZE]
+    met = np.isfinite(trust)
+    return model.moved(np.nan_to_num(means[:, :SIZE])), np.where(met, trust, trust[met].mean() if met.any() else 0.5)
 
 
 _OTHERS = "array<struct<before: bigint, item: bigint, own: double, scale: double>>"
@@ -353,7 +404,7 @@ def scored(docs: DataFrame, training: Column, tokenizer_path: str | None = None,
     Columns: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score``, ``score``. Rows where ``training`` is true are learnt from: all of them for the counts of words,
     subword ids and pairs of ids. The attention weights start from excerpts (at most ``max_ids``) of ``sample`` texts, in the
-    order of a hash of their id, and are then trained on windows drawn from all texts. Null texts count as empty: only their end is scored. Repeated rows are scored each.
+    order of a hash of their id, and are then trained on all texts. Null texts count as empty: only their end is scored. Repeated rows are scored each.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     width = encoder(path).tokenizer.get_vocab_size() + 2
@@ -387,34 +438,7 @@ def scored(docs: DataFrame, training: Column, tokenizer_path: str | None = None,
     some = learnt.orderBy(F.xxhash64("doc_id"), "row").limit(sample).select(F.slice("ids", start, max_ids).alias("ids")).toArrow()
     model.train(some["ids"].combine_chunks().flatten().to_numpy().astype(np.int64))
 
-    groups = int(after.sum() // (WINDOW * DRAWN * GROUP)) + 1
-    drawn = stored(learnt.select("doc_id", "words", "ids").mapInArrow(_drawn, "key long, ids array<int>"), "text-windows")
-    drawn = drawn.withColumn("part", F.pmod("key", F.lit(groups)))
-    first = docs.sparkSession.sparkContext.broadcast(model)
-
-    def trained(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before = first.value.rows()
-        own = first.value.moved(np.zeros_like(before))
-        own.fit((windows[i : i + 64] for i in range(0, len(windows), 64)), 0.003)
-        weight = np.full(len(before), len(windows))
-        weight[:width] = np.bincount(windows[:, :-1].ravel(), minlength=width)
-        return weight, own.rows() - before
-
-    model = model.moved(np.nan_to_num(_means(drawn, trained, len(model.rows()), SIZE)))
-    known = docs.sparkSession.sparkContext.broadcast((pairs, after, model))
-
-    def trusted(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs, after, model = known.value
-        ids, sizes = windows.ravel(), np.full(len(windows), WINDOW + 1)
-        before, item = _pairs(ids, sizes)
-        # These texts were counted, so each pair is left out of its own count.
-        follows = np.maximum(pairs.get(before * width + item) - 1, 0) / np.maximum(after[before] - 1, 1)
-        share = _trust(before, 10.0 ** model.score(ids, sizes), follows, width)
-        return np.bincount(before, minlength=width), share[:, None]
-
-    trust = _means(drawn, trusted, width, 1)[:, 0]
-    met = np.isfinite(trust)
-    trust = np.where(met, trust, trust[met].mean() if met.any() else 0.5)
+    model, trust = _trained(learnt, model, pairs, after)
     shared = docs.sparkSession.sparkContext.broadcast((words, pairs, after, model, trust))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

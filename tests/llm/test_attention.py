@@ -1,4 +1,5 @@
 import math
+import os
 import re
 from collections import Counter
 
@@ -6,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from feedloom.llm.attention import WINDOW, AttentionModel, _drawn, marked, scored
+from feedloom.llm import attention
+from feedloom.llm.attention import WINDOW, AttentionModel, _windows, marked, scored
+from feedloom.llm.encoding import encoder
 from tests.llm.samples import documents, texts
 
 
@@ -69,14 +72,33 @@ def test_model_beats_word_counts_on_unseen_texts_and_scores_repeated_rows_each(s
 
 
 def test_windows_are_drawn_from_long_texts_and_grow_with_them():
-    def drawn(length, texts):
-        columns = [pa.array(range(texts), pa.int64()), pa.array([[0]] * texts, pa.list_(pa.int64())), pa.array([np.arange(length, dtype=np.int32)] * texts)]
-        batch = pa.record_batch(columns, names=["doc_id", "words", "ids"])
-        return np.array([w for b in _drawn(iter([batch])) for w in b.column("ids").to_pylist()])
-
-    few, many = drawn(20_000, 4), drawn(20_000, 40)
-    assert few.shape[1] == WINDOW + 1 and 50 < len(few) < 300 and 8 * len(few) < len(many) < 13 * len(few)
-    assert many.max() > 19_000 and len(drawn(5, 1000)) > 30
+    for length, texts in ((20_000, 4), (20_000, 40), (5, 1000), (2, 1)):
+        ids = np.arange(length * texts)
+        windows = _windows(ids)
+        assert windows.shape == (-(-len(ids) // WINDOW), WINDOW + 1)
+        assert (windows[:, :-1].ravel()[: len(ids)] == ids).all() and (windows[:, 1:] == (windows[:, :-1] + 1) % len(ids)).all()
+
+
+def test_every_id_of_all_texts_trains(spark, monkeypatch):
+    # Made-up texts: a pair of words that only one of them holds, far from its begin.
+    monkeypatch.setattr(AttentionModel, "train", lambda self, ids: None)
+    rows = [" ".join(["one", "two", "three"] * 400) for _ in range(30)]
+    rows[7] += " zebra giraffe" * 40
+    docs = documents(spark, [*rows, "zebra giraffe zebra giraffe", "giraffe giraffe zebra zebra"])
+    learnt = []
+    trained = attention._trained
+
+    def watched(texts, model, *counts):
+        found = trained(texts, model, *counts)
+        learnt.append((model, found[0]))
+        return found
+
+    monkeypatch.setattr(attention, "_trained", watched)
+    assert scored(docs, F.col("doc_id") < 7 * 30).count() == 32
+    before, after = (m.weights["embed"] for m in learnt[0])
+    coder = encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    met = np.unique(coder.encode(pa.array(rows))[0])
+    assert (before[met] != after[met]).any(axis=1).all()
 
 
 def test_long_texts_train_the_weights(spark, monkeypatch):
