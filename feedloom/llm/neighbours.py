@@ -1,9 +1,8 @@
 """Nearest vectors by largest inner product, with collision-counting hashing.
 
-Each vector is projected on random lines and every line keeps its projections
-sorted. A query opens a window around its own projection on each line and widens
-all of them step by step (virtual rehashing: no bucket is ever built anew). Vectors that
-lie in enough windows at once are verified with their exact inner product.
+Each vector is projected on random lines. A query opens a window around its own projection on
+each line and widens all of them with the distance of the nearest vectors found so far (virtual rehashing: no bucket is
+ever built anew). Vectors that lie in enough windows at once are verified with their exact inner product.
 
 Vectors are first lifted to unit length by one more dimension, so that the largest inner
 product is the smallest distance. The index is cut into shards and the queries into
@@ -12,68 +11,71 @@ blocks; each pair of them is one task of bounded size.
 
 from __future__ import annotations
 
+from math import erf, sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINES = 64
-#: Share of the lines on which a vector must collide with the query to be verified.
-COLLISIONS = 0.5
-#: Half widths of the windows, one after another, as distances between unit vectors.
-RADII = (0.3, 0.8, 1.15, 1.6, 2.3)
+#: Half width of the first windows, and of the last ones as a multiple of the k-th distance found, between unit vectors.
+FIRST, WIDTH = 0.8, 1.5
+#: For each vector asked for, so many with the most collisions are verified to find that distance.
+TRIED = 40
+#: A vector at that distance is verified unless it collides so many standard errors less often than it should.
+ERRORS = 2.5
 SHARD, BLOCK = 16_384, 4_096
 
 
+def _cells(projected: np.ndarray) -> np.ndarray:
+    """Projections of unit vectors in steps of 1/32; the outermost cells hold all beyond them."""
+    return np.clip(np.floor(projected * 32 + 128), 0, 255).astype(np.uint8)
+
+
 class CollisionIndex:
-    """Sorted projections of some vectors (rows of ``vectors``), none longer than ``longest``."""
+    """Projections of some vectors (rows of ``vectors``), none longer than ``longest``."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
         self.ids, self.vectors = ids, vectors
         unit = vectors / longest
         lift = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", unit, unit)))
         self.lines = np.random.default_rng(11).standard_normal((vectors.shape[1] + 1, LINES))
-        projected = np.column_stack([unit, lift]) @ self.lines
-        self.order = np.ascontiguousarray(projected.argsort(axis=0).T)
-        self.sorted = np.take_along_axis(projected.T, self.order, axis=1)
+        self.cells = np.ascontiguousarray(_cells(np.column_stack([unit, lift]) @ self.lines).T)
         self.longest = longest
 
+    def collisions(self, at: np.ndarray, radius: float) -> np.ndarray:
+        """On how many lines each vector lies within ``radius`` of the projections ``at``."""
+        low, high = _cells(at - radius)[:, None], _cells(at + radius)[:, None]
+        return (self.cells - low <= high - low).view(np.int8).sum(axis=0, dtype=np.int8)
+
     def search(self, own: np.ndarray, queries: np.ndarray, k: int):
         """For each query the ids and scores of its ``k`` nearest found, leaving out its own id."""
         length = np.sqrt(np.einsum("ij,ij->i", queries, queries))
         at = (queries / length[:, None]) @ self.lines[:-1]
-        edges = [
-            np.stack([np.searchsorted(line, q + sign * r) for line, q in zip(self.sorted, at.T)], axis=1)
-            for r in RADII
-            for sign in (-1, 1)
-        ]
-        need = int(np.ceil(COLLISIONS * LINES))
         for i, query in enumerate(queries):
-            counts = np.zeros(len(self.ids), np.uint8)
-            low = high = None
-            for step, radius in enumerate(RADII):
-                left, right = edges[2 * step][i].tolist(), edges[2 * step + 1][i].tolist()
-                for j, order in enumerate(self.order):
-                    if low is None:
-                        counts[order[left[j] : right[j]]] += 1
-                    else:
-                        counts[order[left[j] : low[j]]] += 1
-                        counts[order[high[j] : right[j]]] += 1
-                low, high = left, right
-                found = np.flatnonzero((counts >= need) & (self.ids != own[i]))
-                if len(found) < k:
-                    continue
-                products = self.vectors[found] @ query
-                least = np.partition(products, len(found) - k)[len(found) - k]
-                distance = np.sqrt(max(0.0, 2 - 2 * least / (self.longest * length[i])))
-                if distance <= radius:
+            radius, distance, itself = FIRST, np.inf, self.ids == own[i]
+            while True:
+                counts = self.collisions(at[i], radius)
+                counts[itself] = -1
+                with_more = np.bincount(counts + 1, minlength=LINES + 2)[:0:-1].cumsum()
+                need = max(0, LINES - int(np.searchsorted(with_more, TRIED * k)))
+                found = np.flatnonzero(counts >= need)
+                if len(found) <= k:
+                    break
+                least = np.partition(self.vectors[found] @ query, len(found) - k)[len(found) - k]
+                distance = min(distance, sqrt(max(0.0, 2 - 2 * least / (self.longest * length[i]))))
+                if radius >= WIDTH * distance:
+                    share = erf(radius / max(distance, 1e-9) / sqrt(2))
+                    need = min(need, max(0, share * LINES - ERRORS * sqrt(share * (1 - share) * LINES)))
+                    found = np.flatnonzero(counts >= need)
                     break
-            else:
-                found = np.flatnonzero(self.ids != own[i])
-                products = self.vectors[found] @ query
-                least = np.partition(products, len(found) - k)[len(found) - k] if len(found) > k else -np.inf
-            # Summed row by row, so that equal vectors get equal scores.
-            found = found[products >= least - 1e-9 * max(1.0, abs(least))] if np.isfinite(least) else found
+                radius = WIDTH * distance
+            products = self.vectors[found] @ query
+            if len(found) > k:
+                # Summed row by row below, so that equal vectors get equal scores.
+                least = np.partition(products, len(found) - k)[len(found) - k]
+                found = found[products >= least - 1e-9 * max(1.0, abs(least))]
             scores = (self.vectors[found] * query).sum(axis=1)
             best = np.lexsort((self.ids[found], -scores))[:k]
             yield own[i], self.ids[found[best]], scores[best]

@@ -44,3 +44,26 @@ def test_ties_and_odd_vectors(spark):
         assert [tuple(r) for r in nearest(table, table, k).orderBy("query_id", "rank").collect()] == sorted(plain(good, good, k))
     assert nearest(table.limit(0), table, 3).count() == 0
     assert nearest(table, table.limit(0), 3).count() == 0
+
+
+def test_vectors_far_from_a_query_are_not_all_verified():
+    rng = np.random.default_rng(2)
+    data = rng.standard_normal((8000, 64))
+    data[:600] += np.repeat(rng.standard_normal((20, 64)), 30, axis=0)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    verified = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, rows):
+            verified.append(len(rows))
+            return np.asarray(self)[rows]
+
+    index = CollisionIndex(np.arange(8000), data, 1.0)
+    index.vectors = data.view(Watched)
+    asked = np.arange(0, 600, 10)
+    products = data[asked] @ data.T
+    products[np.arange(60), asked] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    found = [ids for _, ids, _ in index.search(asked, data[asked], 20)]
+    assert sum(len(np.intersect1d(a, b)) for a, b in zip(found, best)) >= 0.95 * best.size
+    assert sum(verified) < 0.8 * len(data) * len(asked)
