@@ -33,6 +33,8 @@ ANCHOR = 48
 #: Different segments of one anchor that are sorted in one task; those of a more common anchor
 #: are dealt out window by window.
 CROWD = 50_000
+#: Segments that are sorted at once, but for those of one anchor, which stay together.
+SORTED = 8_192
 
 _KEY = ["doc_id", "version"]
 _PLACE = "doc_id long, version int, start long, span int, windows int, lead int, anchor long, body long"
@@ -196,7 +198,7 @@ def _sorted_buckets(length: int) -> Callable:
         for batch in batches:
             if batch.num_rows:
                 kept.append(batch)
-            if sum(b.num_rows for b in kept) < CROWD:
+            if sum(b.num_rows for b in kept) < SORTED:
                 continue
             table = pa.Table.from_batches(kept)
             head = table["head"]
@@ -289,25 +291,32 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     return whole.unionByName(partly).unionByName(crowded)
 
 
-def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        texts, out = batch.column("text"), []
-        for i, spans in enumerate(batch.column("spans").to_pylist()):
-            data = texts[i].as_buffer().to_pybytes()
-            kept, at, removed, runs = [], 0, 0, 0
-            for start, stop in sorted((s["start"], s["stop"]) for s in spans or []):
-                if start > at or not runs:
-                    kept.append(data[at:start])
-                    runs += 1
-                removed += max(0, stop - max(start, at))
-                at = max(at, stop)
-            kept.append(data[at:])
-            out.append((len(data), removed, runs, b"".join(kept)))
-        columns = zip(*out)
-        yield pa.record_batch(
-            [batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
-            names=["row", "n_bytes", "n_removed", "n_spans", "kept"],
-        )
+def _cut_rows(decode: bool) -> Callable:
+    """Cuts the listed spans out of the texts; what is left is text again if ``decode``, without characters cut in two."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            texts, out = batch.column("text"), []
+            for i, spans in enumerate(batch.column("spans").to_pylist()):
+                data = texts[i].as_buffer().to_pybytes()
+                kept, at, removed, runs = [], 0, 0, 0
+                for start, stop in sorted((s["start"], s["stop"]) for s in spans or []):
+                    if start > at or not runs:
+                        kept.append(data[at:start])
+                        runs += 1
+                    removed += max(0, stop - max(start, at))
+                    at = max(at, stop)
+                kept.append(data[at:])
+                left = b"".join(kept)
+                out.append((len(data), removed, runs, left.decode(errors="ignore") if decode else left))
+            columns = zip(*out)
+            types = pa.int64(), pa.int64(), pa.int64(), pa.string() if decode else pa.binary()
+            yield pa.record_batch(
+                [batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, types))],
+                names=["row", "n_bytes", "n_removed", "n_spans", "kept"],
+            )
+
+    return run
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -318,23 +327,22 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     so every copy of a repeated string goes. Null texts count as empty; matches
     never cross documents.
     """
+    return _without_repeats(docs, length, decode=False)
+
+
+def _without_repeats(docs: DataFrame, length: int, decode: bool) -> DataFrame:
     spans = repeated_spans(docs, length)
     spans = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     rest = [F.col(c) for c in docs.columns if c != "text"]
     texts = docs.select(F.struct(*rest).alias("row"), F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
     joined = texts.join(spans, _same(texts, spans), "left").select("row", "text", "spans")
     row = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(_cut_rows, f"row {row}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.mapInArrow(
+        _cut_rows(decode), f"row {row}, n_bytes long, n_removed long, n_spans long, kept {'string' if decode else 'binary'}"
+    )
 
 
 def cut_texts(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with every repeated string cut out of its texts; characters cut in two are dropped."""
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = pa.array([b.decode(errors="ignore") for b in batch.column("kept").to_pylist()], pa.string())
-            yield pa.record_batch([batch.column("row"), text], names=["row", "text"])
-
-    cut = without_repeats(docs, length).select("row", "kept")
-    cut = cut.mapInArrow(decoded, f"row {cut.schema['row'].dataType.simpleString()}, text string")
-    return cut.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    cut = _without_repeats(docs, length, decode=True)
+    return cut.select(*(F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
