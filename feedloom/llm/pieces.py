@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.common import text_batches
-from feedloom.llm.encoding import Memory
+from feedloom.llm.encoding import Learnt, Memory, each
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
@@ -131,7 +131,7 @@ class PieceCodec:
         self.stops = np.r_[0, np.cumsum([len(t) for t in texts])]
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
 
-    def _learn(self, runs: list[str]) -> list[list[int]]:
+    def _learn(self, runs: list[str]) -> list[Learnt]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
         plain = [r[1:] for r in runs] if self.model.dummy_prefix else runs
         expected = self.original.encode(plain, num_threads=1)
@@ -139,7 +139,7 @@ class PieceCodec:
         lead = len(self.original.encode("x"))
         expected = [e if r != " " else self.original.encode("x ")[lead:] for r, e in zip(runs, expected)]
         self.differing.update(r for r, a, b in zip(runs, ids, expected) if a != b)
-        return ids
+        return [each(runs, ids)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
         """All ids, how many each text has, and whether both libraries agree on each text."""
