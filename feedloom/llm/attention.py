@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -254,12 +255,33 @@ class Table:
         order = np.argsort(keys)
         return cls(keys[order], counts[order])
 
+    @cached_property
+    def slots(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """How far hashes are shifted to give a slot, a key's place for each slot, and whether several keys share it."""
+        shift = 64 - (4 * len(self.keys)).bit_length()
+        at = _slot(self.keys, shift)
+        places = np.zeros(1 << 64 - shift, np.int32)
+        places[at] = np.arange(len(at))
+        return shift, places, np.bincount(at, minlength=len(places)) > 1
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key; -1 for those that the table lacks."""
         if not len(self.keys):
             return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.counts[at], -1)
+        shift, places, shared = self.slots
+        slot = _slot(keys, shift)
+        at = places.take(slot)
+        found = np.where(self.keys.take(at) == keys, self.counts.take(at), -1)
+        # Only where keys share a slot does it take a search, which costs four times as much.
+        rest = np.flatnonzero((found < 0) & shared.take(slot))
+        at = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
+        found[rest] = np.where(self.keys[at] == keys[rest], self.counts[at], -1)
+        return found
+
+
+def _slot(keys: np.ndarray, shift: int) -> np.ndarray:
+    """The upper bits of a hash of each key."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(shift)).view(np.int64)
 
 
 def _trust(before: np.ndarray, attention: np.ndarray, follows: np.ndarray, size: int) -> np.ndarray:

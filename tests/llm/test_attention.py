@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedloom.llm import attention
-from feedloom.llm.attention import WINDOW, AttentionModel, _windows, marked, scored
+from feedloom.llm.attention import WINDOW, AttentionModel, Table, _windows, marked, scored
 from feedloom.llm.encoding import encoder
 from tests.llm.samples import documents, texts
 
@@ -28,6 +28,21 @@ def test_base_equals_word_counts(spark, monkeypatch):
     assert scored(documents(spark).limit(0), F.lit(True)).count() == 0
 
 
+def test_counts_are_found_without_searching_for_every_key(monkeypatch):
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 5000):
+        keys = np.unique(rng.integers(-(2**62), 2**62, size))
+        table = Table.of(rng.permutation(keys), np.arange(1, len(keys) + 1))
+        counts = dict(zip(table.keys.tolist(), table.counts.tolist()))
+        asked = np.r_[rng.permutation(keys), keys + 1, 0]
+        searched, search = [], np.searchsorted
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "searchsorted", lambda a, v: (searched.append(len(v)), search(a, v))[1])
+            got = table.get(asked)
+        assert got.tolist() == [counts.get(k, -1) for k in asked.tolist()]
+        assert sum(searched) <= len(asked) // 4
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(1)
     model = AttentionModel.start(rng.integers(1, 50, 300).astype(float))
